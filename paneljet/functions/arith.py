@@ -72,3 +72,32 @@ def erfc(col: Column | str) -> Column:
 def chi_square_p_value(chi2: Column | str) -> Column:
     """Upper tail probability of a chi-square statistic with one degree of freedom."""
     return erfc(F.sqrt(_c(chi2) / 2.0))
+
+
+# --- the same rules as DuckDB SQL, for exact cross-checks of the Spark plans ---
+
+
+def ieee_divide_sql(num: str, den: str) -> str:
+    """SQL of :func:`ieee_divide`."""
+    return (
+        f"(CASE WHEN ({num}) IS NULL OR ({den}) IS NULL THEN NULL "
+        f"WHEN ({den}) = 0 THEN CASE WHEN ({num}) > 0 THEN 'inf'::DOUBLE WHEN ({num}) < 0 THEN '-inf'::DOUBLE END "
+        f"WHEN isnan(({num}) / ({den})) THEN NULL ELSE ({num}) / ({den}) END)"
+    )
+
+
+def erfc_sql(x: str) -> str:
+    """Complementary error function for DuckDB, which has none.
+
+    Chebyshev fit of Press et al., Numerical Recipes (erfcc), fractional error
+    below 1.2e-7 everywhere; good for comparisons with a relative tolerance.
+    """
+    # Coefficients of the published fit, in order.
+    coefs = [-1.26551223, 1.00002368, 0.37409196, 0.09678418, -0.18628806,
+             0.27886807, -1.13520398, 1.48851587, -0.82215223, 0.17087277]
+    t = f"(1.0 / (1.0 + 0.5 * abs({x})))"
+    poly = f"{coefs[-1]}"
+    for c in reversed(coefs[1:-1]):
+        poly = f"({c} + {t} * {poly})"
+    ans = f"({t} * exp(-abs({x}) * abs({x}) + {coefs[0]} + {t} * {poly}))"
+    return f"(CASE WHEN ({x}) >= 0 THEN {ans} ELSE 2.0 - {ans} END)"

@@ -8,7 +8,10 @@ from pyspark.sql import functions as F
 # English month abbreviations, case-sensitive, in calendar order (Jan = 1).
 MONTH_ABBREVIATIONS = ("Jan", "Feb", "Mar", "Apr", "May", "Jun", "Jul", "Aug", "Sep", "Oct", "Nov", "Dec")
 
-_MONTH_MAP = F.create_map(*[x for i, name in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(name), F.lit(i))])
+
+
+def _month_map() -> Column:
+    return F.create_map(*[x for i, name in enumerate(MONTH_ABBREVIATIONS, 1) for x in (F.lit(name), F.lit(i))])
 
 
 def _c(col: Column | str) -> Column:
@@ -22,7 +25,7 @@ def month_number(col: Column | str, allow_numeric: bool = False) -> Column:
     as in hand-kept event lists.
     """
     text = _c(col)
-    named = F.try_element_at(_MONTH_MAP, text)
+    named = F.try_element_at(_month_map(), text)
     if not allow_numeric:
         return named.cast("int")
     digits = F.when(text.rlike("^[0-9]+$"), text.try_cast("int"))
@@ -60,3 +63,24 @@ def week_monday(year: Column | str, week: Column | str) -> Column:
 def month_end_exclusive(year: Column | str, month: Column | str) -> Column:
     """Midnight of the first day after the month ends, as a timestamp without zone."""
     return F.add_months(month_start(year, month), 1).cast("timestamp_ntz")
+
+
+# --- the same rules as DuckDB SQL, for exact cross-checks of the Spark plans ---
+
+
+def month_number_sql(col: str) -> str:
+    """SQL CASE mapping the exact abbreviations to 1..12 (else null)."""
+    whens = " ".join(f"WHEN '{m}' THEN {i}" for i, m in enumerate(MONTH_ABBREVIATIONS, 1))
+    return f"(CASE {col} {whens} END)"
+
+
+VALID_MONTH_SQL = "(" + ", ".join(f"'{m}'" for m in MONTH_ABBREVIATIONS) + ")"
+
+
+def week_monday_sql(year: str, week: str) -> str:
+    """SQL of :func:`week_monday` with ISO weekday arithmetic."""
+    jan1 = f"make_date({year}, 1, 1)"
+    return (
+        f"(CASE WHEN {week} = 0 THEN {jan1} - CAST(isodow({jan1}) - 1 AS INTEGER) "
+        f"WHEN {week} BETWEEN 1 AND 53 THEN {jan1} + CAST((8 - isodow({jan1})) % 7 + 7 * ({week} - 1) AS INTEGER) END)"
+    )

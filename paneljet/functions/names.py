@@ -23,6 +23,7 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
 
 # Ship this module's UDF code to Python workers by value, so executors need
@@ -78,12 +79,12 @@ def _map_unique(values: pd.Series, fn) -> pd.Series:
     return values.map(lookup).astype(object).where(values.notna(), None)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _canonical_udf(values: pd.Series) -> pd.Series:
     return _map_unique(values, canonical_name)
 
 
-@pandas_udf("string")
+@pandas_udf(T.StringType())
 def _fold_accents_udf(values: pd.Series) -> pd.Series:
     return _map_unique(values, fold_accents_text)
 
@@ -139,3 +140,27 @@ def with_canonical_province(
     if out_col not in df.columns:
         cols.append(F.col("__canonical").alias(out_col))
     return joined.select(*cols)
+
+
+# --- the same rules as DuckDB SQL, for exact cross-checks of the Spark plans ---
+
+# Code points of the white space characters listed in WHITESPACE_CLASS.
+_WHITESPACE_CODEPOINTS = (
+    [9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760]
+    + list(range(8192, 8203))
+    + [8232, 8233, 8239, 8287, 12288]
+)
+WHITESPACE_SQL = "||".join(f"chr({c})" for c in _WHITESPACE_CODEPOINTS)
+
+
+def lower_trim_sql(col: str) -> str:
+    """SQL of :func:`lower_trim` for DuckDB."""
+    return f"lower(trim({col}, {WHITESPACE_SQL}))"
+
+
+def canonical_name_sql(col: str) -> str:
+    """SQL of the canonical province rule for DuckDB (accents via strip_accents)."""
+    out = f"strip_accents({lower_trim_sql(col)})"
+    for old, new in PROVINCE_ALIASES:
+        out = f"replace({out}, '{old}', '{new}')"
+    return out

@@ -16,9 +16,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paneljet.functions.arith import ieee_divide
-from paneljet.functions.dates import is_valid_month_text, month_end_exclusive, month_number, month_start
-from paneljet.functions.names import WHITESPACE_CLASS, normalize_name, with_canonical_province
+from paneljet.functions.arith import ieee_divide, ieee_divide_sql
+from paneljet.functions.dates import (
+    VALID_MONTH_SQL,
+    is_valid_month_text,
+    month_end_exclusive,
+    month_number,
+    month_number_sql,
+    month_start,
+)
+from paneljet.functions.names import (
+    WHITESPACE_CLASS,
+    WHITESPACE_SQL,
+    canonical_name_sql,
+    normalize_name,
+    with_canonical_province,
+)
 from paneljet.operators.spec import FACILITY_MONTH, PROVINCE_MONTH, PanelSpec
 from paneljet.operators.windows import add_lags, completion_rate, drop_label, pct_change
 
@@ -34,6 +47,7 @@ SERIES_COLUMNS = [
     "rota_data_missing",
 ]
 
+
 def rule_violations(df: DataFrame) -> Column:
     """Array of reasons why a raw dose report row is not usable (empty when valid)."""
     checks = [
@@ -318,3 +332,170 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
         for name, is_num, is_text in specs
     ]
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
+
+
+# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+
+_MONTH = month_number_sql("month")
+
+# Current submission per facility-month (latest reported_at, then report_id).
+CURRENT_SUBMISSIONS_SQL_CTE = f"""
+valid AS (
+  SELECT DISTINCT report_id, facility_id, province, year, {_MONTH} AS month, rota1, rota2, reported_at
+  FROM dose_reports
+  WHERE year IS NOT NULL AND facility_id IS NOT NULL AND month IN {VALID_MONTH_SQL}
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY facility_id, year, month ORDER BY reported_at DESC, report_id DESC) AS rn,
+         count(*) OVER (PARTITION BY facility_id, year, month) AS ids
+  FROM valid
+),
+current AS (SELECT * FROM ranked WHERE rn = 1)"""
+
+DEDUPE_DOSE_REPORTS_SQL = f"""
+WITH {CURRENT_SUBMISSIONS_SQL_CTE}
+SELECT facility_id, year, month, report_id, rota1, rota2, reported_at, CAST(ids - 1 AS INTEGER) AS superseded
+FROM current"""
+
+
+def series_sql_ctes(source: str, entity: str) -> str:
+    """Lags, rate, change, label and missing flag over rows of ``source``."""
+    w = f"PARTITION BY {entity} ORDER BY year, month"
+    return f"""
+s1 AS (
+  SELECT *, lag(rota1, 2) OVER (w) AS rota1_lag2, lag(rota2, 1) OVER (w) AS rota2_lag1
+  FROM {source} WINDOW w AS ({w})
+),
+s2 AS (SELECT *, {ieee_divide_sql('rota2', 'rota1_lag2')} AS completion_rate FROM s1),
+s3 AS (SELECT *, lag(completion_rate, 1) OVER (w) AS prev_rate FROM s2 WINDOW w AS ({w})),
+s4 AS (SELECT *, {ieee_divide_sql('completion_rate', 'prev_rate')} - 1.0 AS completion_rate_pct_change FROM s3)"""
+
+
+def series_select_sql(entity: str, missing: str) -> str:
+    return f"""
+SELECT {entity}, year, month, make_date(year, month, 1) AS date,
+       coalesce(rota1, 0.0) AS rota1, coalesce(rota2, 0.0) AS rota2, rota1_lag2, rota2_lag1,
+       completion_rate, completion_rate_pct_change,
+       CASE WHEN completion_rate_pct_change <= -0.10 THEN 1 ELSE 0 END AS vaccine_drop_flag,
+       {missing} AS rota_data_missing
+FROM s4"""
+
+
+CLEAN_DOSE_SERIES_SQL = f"""
+WITH {CURRENT_SUBMISSIONS_SQL_CTE},
+{series_sql_ctes('current', 'facility_id')}
+{series_select_sql('facility_id', 'CASE WHEN rota1 IS NULL OR rota2 IS NULL THEN 1 ELSE 0 END')}"""
+
+_FACILITY_CHANGE_SQL = f"""
+WITH {CURRENT_SUBMISSIONS_SQL_CTE},
+{series_sql_ctes('current', 'facility_id')}"""
+
+DOSE_LAGS_SQL = _FACILITY_CHANGE_SQL + "\nSELECT facility_id, year, month, rota1_lag2, rota2_lag1 FROM s4"
+COMPLETION_RATE_SQL = _FACILITY_CHANGE_SQL + "\nSELECT facility_id, year, month, completion_rate FROM s4"
+COMPLETION_PCT_CHANGE_SQL = (
+    _FACILITY_CHANGE_SQL + "\nSELECT facility_id, year, month, completion_rate_pct_change AS pct_change FROM s4"
+)
+DROP_LABELS_MULTI_SQL = _FACILITY_CHANGE_SQL + "\nSELECT facility_id, year, month, " + ", ".join(
+    f"CASE WHEN completion_rate_pct_change <= -{t} THEN 1 ELSE 0 END AS drop_{n}"
+    for n, t in (("5", "0.05"), ("10", "0.10"), ("15", "0.15"), ("20", "0.20"))
+) + " FROM s4"
+
+# Canonical province-month totals of current submissions (rows without a
+# facility count once per report_id).
+PROVINCE_TOTALS_SQL_CTE = f"""
+pvalid AS (
+  SELECT DISTINCT report_id, facility_id, province, year, {_MONTH} AS month, rota1, rota2, reported_at
+  FROM dose_reports
+  WHERE year IS NOT NULL AND province IS NOT NULL AND month IN {VALID_MONTH_SQL}
+),
+pranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY facility_id, year, month, CASE WHEN facility_id IS NULL THEN report_id END
+    ORDER BY reported_at DESC, report_id DESC) AS rn
+  FROM pvalid
+),
+ptotals AS (
+  SELECT {canonical_name_sql('province')} AS province, year, month,
+         sum(rota1) AS rota1, sum(rota2) AS rota2,
+         max(CASE WHEN rota1 IS NULL OR rota2 IS NULL THEN 1 ELSE 0 END) AS missing,
+         count(*) AS reports
+  FROM pranked WHERE rn = 1
+  GROUP BY 1, 2, 3
+)"""
+
+PROVINCE_DOSE_SERIES_SQL = f"""
+WITH {PROVINCE_TOTALS_SQL_CTE},
+{series_sql_ctes('ptotals', 'province')}
+{series_select_sql('province', 'missing')}"""
+
+LOAD_CLEAN_REPORTS_SQL = f"""
+SELECT DISTINCT report_id, facility_id, {canonical_name_sql('province')} AS province, year, {_MONTH} AS month,
+       make_date(year, {_MONTH}, 1) AS period, rota1, rota2, reported_at
+FROM dose_reports
+WHERE year IS NOT NULL AND month IN {VALID_MONTH_SQL} AND province IS NOT NULL AND facility_id IS NOT NULL"""
+
+MONTH_NUMBER_PARSE_SQL = f"""
+SELECT month AS month_text, {_MONTH} AS month_num, count(*) AS rows FROM dose_reports GROUP BY month"""
+
+MONTH_START_DATES_SQL = f"""
+SELECT report_id, make_date(year, {_MONTH}, 1) AS date
+FROM (SELECT DISTINCT report_id, year, month FROM dose_reports)"""
+
+IEEE_COMPLETION_RATIO_SQL = f"""
+SELECT report_id, {ieee_divide_sql('rota2', 'rota1')} AS ratio,
+       CASE WHEN isinf({ieee_divide_sql('rota2', 'rota1')}) THEN 1 ELSE 0 END AS is_infinite
+FROM (SELECT DISTINCT report_id, rota1, rota2 FROM dose_reports)"""
+
+FLAG_MISSING_DOSES_SQL = """
+SELECT report_id, CASE WHEN rota1 IS NULL OR rota2 IS NULL THEN 1 ELSE 0 END AS rota_data_missing,
+       coalesce(rota1, 0.0) AS rota1_filled, coalesce(rota2, 0.0) AS rota2_filled
+FROM (SELECT DISTINCT report_id, rota1, rota2 FROM dose_reports)"""
+
+STRICT_KEY_VALIDATION_SQL = f"""
+SELECT report_id, 'year_null' AS reason FROM dose_reports WHERE year IS NULL
+UNION ALL SELECT report_id, 'month_null' FROM dose_reports WHERE month IS NULL
+UNION ALL SELECT report_id, 'month_invalid' FROM dose_reports WHERE month IS NOT NULL AND month NOT IN {VALID_MONTH_SQL}
+UNION ALL SELECT report_id, 'facility_null' FROM dose_reports WHERE facility_id IS NULL
+UNION ALL SELECT report_id, 'province_null' FROM dose_reports WHERE province IS NULL"""
+
+PROVINCE_SHARE_SQL = """
+SELECT province, count(*) AS rows,
+       CAST(round_even(CAST(100.0 * count(*) / (SELECT count(*) FROM dose_reports) AS DECIMAL(18, 12)), 2) AS DOUBLE)
+         AS share_pct
+FROM dose_reports GROUP BY province"""
+
+LATE_REPORT_AUDIT_SQL = f"""
+WITH r AS (
+  SELECT DISTINCT report_id, year, {_MONTH} AS month, reported_at FROM dose_reports
+  WHERE year IS NOT NULL AND month IN {VALID_MONTH_SQL}
+),
+d AS (
+  SELECT year, month, CAST(floor((epoch_us(reported_at)
+         - epoch_us(CAST(make_date(year, month, 1) + INTERVAL 1 MONTH AS TIMESTAMP))) / 86400000000.0) AS INTEGER)
+         AS delay_days
+  FROM r
+)
+SELECT year, month, count(*) AS n, count_if(delay_days < 0) AS early,
+       count_if(delay_days BETWEEN 0 AND 60) AS on_time, count_if(delay_days BETWEEN 61 AND 90) AS late,
+       count_if(delay_days > 90) AS very_late,
+       CAST(round_even(CAST(100.0 * count_if(delay_days > 90) / count(*) AS DECIMAL(18, 12)), 2) AS DOUBLE)
+         AS very_late_pct,
+       max(delay_days) AS max_delay_days
+FROM d GROUP BY year, month"""
+
+
+def _profile_sql() -> str:
+    numeric = ["report_id", "facility_id", "year", "rota1", "rota2"]
+    text = ["province", "district", "month", "source_file", "notes"]
+    parts = []
+    for col in ["report_id", "facility_id", "province", "district", "year", "month", "rota1", "rota2",
+                "reported_at", "source_file", "notes"]:
+        neg = f"count_if({col} < 0)" if col in numeric else "CAST(NULL AS BIGINT)"
+        blank = f"count_if(trim({col}, {WHITESPACE_SQL}) = '')" if col in text else "CAST(NULL AS BIGINT)"
+        parts.append(
+            f"SELECT '{col}' AS column_name, count(*) AS rows, count(*) - count({col}) AS nulls, "
+            f"count(DISTINCT {col}) AS distinct_values, {neg} AS negatives, {blank} AS blank FROM dose_reports"
+        )
+    return "\nUNION ALL ".join(parts)
+
+DATA_QUALITY_PROFILE_SQL = _profile_sql()

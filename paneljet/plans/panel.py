@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paneljet.functions.names import canonical_province_map, normalize_name
+from paneljet.functions.names import canonical_name_sql, canonical_province_map, normalize_name
 from paneljet.operators.columns import any_null, drop_contemporaneous
 from paneljet.operators.joins import attach_exposure, calendar_spine, entity_union, join_panel
 from paneljet.operators.spec import PROVINCE_MONTH
@@ -27,9 +27,9 @@ from paneljet.operators.windows import (
     group_mean_impute,
     neighbor_impute,
 )
-from paneljet.plans.doses import province_dose_series
-from paneljet.plans.storms import storm_flags
-from paneljet.plans.weather import clean_weather_monthly
+from paneljet.plans.doses import PROVINCE_TOTALS_SQL_CTE, series_select_sql, series_sql_ctes, province_dose_series
+from paneljet.plans.storms import STORM_FLAGS_SQL_CTE, storm_flags
+from paneljet.plans.weather import CLEAN_WEATHER_MONTHLY_SQL_CTE, clean_weather_monthly
 
 FIRST_YEAR = 2015
 LAST_YEAR = 2024
@@ -154,4 +154,175 @@ def name_map(doses_raw: DataFrame, weather_raw: DataFrame, storms_raw: DataFrame
     """Every distinct raw province spelling of the three tables and its canonical form."""
     return canonical_province_map(
         [doses_raw.select("province"), weather_raw.select("province"), storms_raw.select("affected_area")]
-    ).withColumnRenamed("canonical", "canonical")
+    )
+
+
+# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+
+NAME_MAP_SQL = f"""
+SELECT raw, {canonical_name_sql('raw')} AS canonical FROM (
+  SELECT province AS raw FROM dose_reports UNION SELECT province FROM weather_readings
+  UNION SELECT affected_area FROM storm_events
+) WHERE raw IS NOT NULL"""
+
+ENTITY_SOURCES_SQL = f"""
+WITH src AS (
+  SELECT DISTINCT province AS raw, 0 AS s FROM dose_reports
+  UNION SELECT DISTINCT province, 1 FROM weather_readings
+  UNION SELECT DISTINCT affected_area, 2 FROM storm_events
+)
+SELECT {canonical_name_sql('raw')} AS province, max(CASE WHEN s = 0 THEN 1 ELSE 0 END) AS in_doses,
+       max(CASE WHEN s = 1 THEN 1 ELSE 0 END) AS in_weather, max(CASE WHEN s = 2 THEN 1 ELSE 0 END) AS in_storms
+FROM src WHERE raw IS NOT NULL GROUP BY 1"""
+
+CALENDAR_SPINE_SQL = f"""
+WITH ents AS (SELECT province FROM ({ENTITY_SOURCES_SQL}))
+SELECT province, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month, make_date(y, m, 1) AS month_start
+FROM ents, range({FIRST_YEAR}, {LAST_YEAR + 1}) AS ty(y), range(1, 13) AS tm(m)"""
+
+_PANEL_CTES = f"""
+{PROVINCE_TOTALS_SQL_CTE},
+{series_sql_ctes('ptotals', 'province')},
+doses AS ({series_select_sql('province', 'missing')}),
+{CLEAN_WEATHER_MONTHLY_SQL_CTE},
+weather AS (
+  SELECT {canonical_name_sql('province')} AS province, year, month, tp, temperature_avg, rh, weather_data_missing
+  FROM weather_monthly
+),
+{STORM_FLAGS_SQL_CTE},
+ents AS (
+  SELECT province FROM doses UNION SELECT province FROM weather UNION SELECT province FROM storms
+),
+spine AS (
+  SELECT province, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month
+  FROM ents, range({FIRST_YEAR}, {LAST_YEAR + 1}) AS ty(y), range(1, 13) AS tm(m)
+),
+joined AS (
+  SELECT sp.province, sp.year, sp.month, d.date, d.rota1, d.rota2, d.rota1_lag2, d.rota2_lag1, d.completion_rate,
+         d.completion_rate_pct_change, d.vaccine_drop_flag, d.rota_data_missing,
+         w.tp, w.temperature_avg, w.rh, w.weather_data_missing, coalesce(st.cyclone_exposure, 0) AS cyclone_exposure
+  FROM spine sp
+  LEFT JOIN doses d ON d.province = sp.province AND d.year = sp.year AND d.month = sp.month
+  LEFT JOIN weather w ON w.province = sp.province AND w.year = sp.year AND w.month = sp.month
+  LEFT JOIN storms st ON st.province = sp.province AND st.year = sp.year AND st.month = sp.month
+),
+panel AS (
+  SELECT *, {", ".join(f"coalesce(lag(cyclone_exposure, {k}) OVER (PARTITION BY province ORDER BY year, month), 0) AS cyclone_lag{k}" for k in range(1, 5))}
+  FROM joined
+)"""
+
+BUILD_PANEL_SQL = f"""
+WITH {_PANEL_CTES}
+SELECT {", ".join(PANEL_COLUMNS)} FROM panel"""
+
+_PW = "PARTITION BY province ORDER BY year, month"
+
+
+def _impute_sql(src: str, cols, tag: str) -> str:
+    """Neighbour, province-mean and table-mean steps of each column, as CTEs."""
+    nb = ", ".join(
+        f"coalesce({c}, CASE WHEN lag({c}) OVER (w) IS NOT NULL AND lead({c}) OVER (w) IS NOT NULL "
+        f"THEN (lag({c}) OVER (w) + lead({c}) OVER (w)) / 2 ELSE coalesce(lag({c}) OVER (w), lead({c}) OVER (w)) END) AS {c}_n"
+        for c in cols
+    )
+    gm = ", ".join(f"coalesce({c}_n, avg({c}_n) OVER (PARTITION BY province)) AS {c}_g" for c in cols)
+    tm = ", ".join(f"coalesce({c}_g, avg({c}_g) OVER ()) AS {c}_t" for c in cols)
+    return f"""
+{tag}1 AS (SELECT *, {nb} FROM {src} WINDOW w AS ({_PW})),
+{tag}2 AS (SELECT *, {gm} FROM {tag}1),
+{tag}3 AS (SELECT *, {tm} FROM {tag}2)"""
+
+
+_FEATURE_CTES = f"""
+{_PANEL_CTES},
+flagged AS (
+  SELECT * REPLACE (CASE WHEN tp IS NULL OR temperature_avg IS NULL OR rh IS NULL THEN 1 ELSE 0 END
+                    AS weather_data_missing)
+  FROM panel
+),
+{_impute_sql('flagged', WEATHER_COLUMNS, 'imp')},
+lagged AS (
+  SELECT *, {", ".join(f"lag({c}_t, {k}) OVER (w) AS {c}_lag{k}" for c in WEATHER_COLUMNS for k in (1, 2))}
+  FROM imp3 WINDOW w AS ({_PW})
+),
+lagfill AS (
+  SELECT * REPLACE ({", ".join(f"coalesce({c}_lag{k}, avg({c}_lag{k}) OVER (PARTITION BY province)) AS {c}_lag{k}" for c in WEATHER_COLUMNS for k in (1, 2))})
+  FROM lagged
+),
+features AS (
+  SELECT * REPLACE ({", ".join(f"coalesce({c}_lag{k}, avg({c}_lag{k}) OVER ()) AS {c}_lag{k}" for c in WEATHER_COLUMNS for k in (1, 2))})
+  FROM lagfill
+)"""
+
+BUILD_FEATURES_SQL = f"""
+WITH {_FEATURE_CTES}
+SELECT {", ".join(FEATURE_COLUMNS)} FROM features"""
+
+PANEL_RUN_SUMMARY_SQL = f"""
+WITH {_PANEL_CTES}
+SELECT list_sort(list(DISTINCT province)) AS provinces, count(*) AS rows,
+       sum(cyclone_exposure) AS cyclone_months, sum(cyclone_lag1) AS cyclone_months_lag1
+FROM panel"""
+
+PROVINCE_DROP_ALERTS_SQL = f"""
+WITH {_PANEL_CTES}
+SELECT province, year, month, completion_rate_pct_change, cyclone_exposure, cyclone_lag1 FROM panel
+WHERE vaccine_drop_flag = 1 AND (cyclone_exposure = 1 OR cyclone_lag1 = 1)"""
+
+NEIGHBOR_IMPUTE_WEATHER_SQL = f"""
+WITH {_PANEL_CTES}, {_impute_sql('panel', WEATHER_COLUMNS, 'imp')}
+SELECT province, year, month, tp_n AS tp, temperature_avg_n AS temperature_avg, rh_n AS rh FROM imp3"""
+
+GROUP_MEAN_IMPUTE_SQL = f"""
+WITH {_PANEL_CTES}, {_impute_sql('panel', WEATHER_COLUMNS, 'imp')}
+SELECT province, year, month, tp_g AS tp, temperature_avg_g AS temperature_avg, rh_g AS rh FROM imp3"""
+
+GLOBAL_MEAN_IMPUTE_SQL = f"""
+WITH {_PANEL_CTES}, {_impute_sql('panel', WEATHER_COLUMNS, 'imp')}
+SELECT province, year, month, tp_t AS tp, temperature_avg_t AS temperature_avg, rh_t AS rh FROM imp3"""
+
+WEATHER_GAP_REPORT_SQL = f"""
+WITH {_PANEL_CTES}, {_impute_sql('panel', WEATHER_COLUMNS, 'imp')}
+SELECT province, count(*) AS months,
+       count_if(tp IS NULL OR temperature_avg IS NULL OR rh IS NULL) AS missing_weather,
+       count_if(tp IS NULL AND tp_n IS NOT NULL) AS filled_by_neighbour,
+       count_if(tp_n IS NULL AND tp_g IS NOT NULL) AS filled_by_province,
+       count_if(tp_g IS NULL AND tp_t IS NOT NULL) AS filled_by_global
+FROM imp3 GROUP BY province"""
+
+_STORM_PANEL_CTES = f"""
+{STORM_FLAGS_SQL_CTE},
+ents AS (SELECT province FROM ({ENTITY_SOURCES_SQL})),
+spine AS (
+  SELECT province, CAST(y AS INTEGER) AS year, CAST(m AS INTEGER) AS month
+  FROM ents, range({FIRST_YEAR}, {LAST_YEAR + 1}) AS ty(y), range(1, 13) AS tm(m)
+),
+sp AS (
+  SELECT s.province, s.year, s.month, coalesce(st.cyclone_exposure, 0) AS cyclone_exposure
+  FROM spine s LEFT JOIN storms st ON st.province = s.province AND st.year = s.year AND st.month = s.month
+),
+sw AS (
+  SELECT *, {", ".join(f"coalesce(lag(cyclone_exposure, {k}) OVER (w), 0) AS cyclone_lag{k}" for k in range(1, 5))},
+         coalesce(lead(cyclone_exposure, 1) OVER (w), 0) AS cyclone_lead1
+  FROM sp WINDOW w AS ({_PW})
+)"""
+
+EVENT_LAGS_SQL = f"""
+WITH {_STORM_PANEL_CTES}
+SELECT province, year, month, cyclone_exposure, cyclone_lag1, cyclone_lag2, cyclone_lag3, cyclone_lag4 FROM sw"""
+
+EVENT_LEAD_SQL = f"""
+WITH {_STORM_PANEL_CTES}
+SELECT province, year, month, cyclone_lead1 FROM sw"""
+
+EXPOSURE_WINDOWS_SQL = f"""
+WITH {_STORM_PANEL_CTES}
+SELECT province, year, month, greatest(cyclone_exposure, cyclone_lag1) AS cyclone_conc_or_lag1,
+       greatest(cyclone_exposure, cyclone_lag1, cyclone_lead1) AS cyclone_pm1 FROM sw"""
+
+ATTACH_EXPOSURE_SQL = f"""
+WITH {PROVINCE_TOTALS_SQL_CTE}, {STORM_FLAGS_SQL_CTE}
+SELECT t.province, t.year, t.month, coalesce(s.cyclone_exposure, 0) AS cyclone_exposure
+FROM ptotals t LEFT JOIN storms s ON s.province = t.province AND s.year = t.year AND s.month = t.month"""
+
+FEATURE_TABLE_SQL_CTES = _FEATURE_CTES

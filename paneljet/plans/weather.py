@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import midpoint
-from paneljet.functions.dates import week_monday
-from paneljet.functions.names import lower_trim
+from paneljet.functions.dates import week_monday, week_monday_sql
+from paneljet.functions.names import lower_trim, lower_trim_sql
 from paneljet.operators.aggregates import monthly_rollup
 from paneljet.operators.columns import any_null
 
@@ -70,3 +70,41 @@ def week_monday_dates(raw: DataFrame) -> DataFrame:
 def weekly_temperature_midpoint(raw: DataFrame) -> DataFrame:
     """Temperature midpoint of each reading (copies kept, no range check)."""
     return raw.select("reading_id", midpoint("tmin", "tmax").alias("temperature_avg"))
+
+
+# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+
+_WEEK_START = week_monday_sql("year", "week")
+
+WEEK_MONDAY_DATES_SQL = f"""
+SELECT reading_id, year, week, {_WEEK_START} AS week_start,
+       CAST(year({_WEEK_START}) AS INTEGER) AS cal_year, CAST(month({_WEEK_START}) AS INTEGER) AS cal_month
+FROM weather_readings"""
+
+WEEKLY_TEMPERATURE_MIDPOINT_SQL = """
+SELECT reading_id, (tmin + tmax) / 2 AS temperature_avg FROM weather_readings"""
+
+WEEKLY_READINGS_SQL = f"""
+SELECT reading_id, station_code, {lower_trim_sql("province")} AS province, {_WEEK_START} AS week_start,
+       tmin, tmax, tp, rh
+FROM (SELECT DISTINCT * FROM weather_readings)
+WHERE {_WEEK_START} IS NOT NULL"""
+
+CLEAN_WEATHER_MONTHLY_SQL_CTE = f"""
+wk AS (
+  SELECT {lower_trim_sql("province")} AS province, {_WEEK_START} AS ws, tp, (tmin + tmax) / 2 AS t, rh
+  FROM (SELECT DISTINCT * FROM weather_readings)
+),
+wm AS (
+  SELECT province, CAST(year(ws) AS INTEGER) AS year, CAST(month(ws) AS INTEGER) AS month,
+         coalesce(sum(tp), 0.0) AS tp, avg(t) AS temperature_avg, avg(rh) AS rh
+  FROM wk WHERE ws IS NOT NULL GROUP BY 1, 2, 3
+),
+weather_monthly AS (
+  SELECT *, CASE WHEN tp IS NULL OR temperature_avg IS NULL OR rh IS NULL THEN 1 ELSE 0 END AS weather_data_missing
+  FROM wm
+)"""
+
+CLEAN_WEATHER_MONTHLY_SQL = f"""
+WITH {CLEAN_WEATHER_MONTHLY_SQL_CTE}
+SELECT province, year, month, tp, temperature_avg, rh, weather_data_missing FROM weather_monthly"""
