@@ -124,15 +124,18 @@ def canonical_province_map(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def with_canonical_province(
-    df: DataFrame, raw_col: str = "province", out_col: str = "province"
+    df: DataFrame, raw_col: str = "province", out_col: str = "province", spellings: DataFrame | None = None
 ) -> DataFrame:
     """Replace (or add) ``out_col`` with the canonical form of ``raw_col``.
 
-    The fact table is joined to the map of its distinct spellings; adaptive
-    execution broadcasts the map when its measured size is small and falls
-    back to a shuffled join (with skew splitting) when it is not.
+    The fact table is joined to the map of its distinct spellings (taken from
+    ``spellings``, a one-column frame, when given - e.g. the raw column, so the
+    map does not re-run ``df``'s plan); adaptive execution broadcasts the map
+    when its measured size is small and falls back to a shuffled join (with
+    skew splitting) when it is not.
     """
-    mapping = canonical_province_map([df.select(raw_col)]).select(
+    source = spellings if spellings is not None else df.select(raw_col)
+    mapping = canonical_province_map([source]).select(
         F.col("raw").alias("__raw"), F.col("canonical").alias("__canonical")
     )
     joined = df.join(mapping, df[raw_col] == mapping["__raw"], "left")

@@ -150,6 +150,13 @@ def province_month_totals(raw: DataFrame) -> DataFrame:
     """
     valid = valid_reports(raw, require_facility=False, require_province=True)
     latest = latest_submissions(valid, payload=("province", "rota1", "rota2"), keep_unkeyed=True)
+    return canonical_province_totals(latest)
+
+
+def canonical_province_totals(latest: DataFrame) -> DataFrame:
+    """Canonical province-month totals of current submissions (province, year,
+    month, rota1, rota2 per row): sums by raw spelling first, then names made
+    canonical on that small table, then sums by canonical name."""
     per_spelling = latest.groupBy("province", "year", "month").agg(
         F.sum("rota1").alias("rota1"),
         F.sum("rota2").alias("rota2"),
@@ -180,8 +187,11 @@ def quarantine_reason(raw: DataFrame) -> DataFrame:
 def load_clean_reports(raw: DataFrame) -> DataFrame:
     """Valid rows, one per report_id, typed, with canonical province and period."""
     valid = valid_reports(raw, require_facility=True, require_province=True)
-    distinct = valid.dropDuplicates(["report_id"])
-    canonical = with_canonical_province(distinct)
+    # Rows that share a report_id are identical copies, so a distinct over the
+    # kept columns (a hash aggregate, combined map-side) removes them.
+    cols = ["report_id", "facility_id", "province", "year", "month", "rota1", "rota2", "reported_at"]
+    distinct = valid.select(*cols).distinct()
+    canonical = with_canonical_province(distinct, spellings=raw.select("province"))
     return canonical.select(
         "report_id",
         "facility_id",
@@ -210,13 +220,13 @@ def month_number_parse(raw: DataFrame) -> DataFrame:
 
 def month_start_dates(raw: DataFrame) -> DataFrame:
     """First day of each report's period (null if year or month is unusable)."""
-    distinct = raw.select("report_id", "year", "month").dropDuplicates(["report_id"])
+    distinct = raw.select("report_id", "year", "month").distinct()
     return distinct.select("report_id", month_start("year", month_number("month")).alias("date"))
 
 
 def ieee_completion_ratio(raw: DataFrame) -> DataFrame:
     """rota2 / rota1 per report with IEEE semantics and an infinity flag."""
-    distinct = raw.select("report_id", "rota1", "rota2").dropDuplicates(["report_id"])
+    distinct = raw.select("report_id", "rota1", "rota2").distinct()
     ratio = ieee_divide("rota2", "rota1")
     return distinct.select(
         "report_id",
@@ -227,7 +237,7 @@ def ieee_completion_ratio(raw: DataFrame) -> DataFrame:
 
 def flag_missing_doses(raw: DataFrame) -> DataFrame:
     """Missing first/second dose flag before zero-filling, and the filled counts."""
-    distinct = raw.select("report_id", "rota1", "rota2").dropDuplicates(["report_id"])
+    distinct = raw.select("report_id", "rota1", "rota2").distinct()
     return distinct.select(
         "report_id",
         (F.col("rota1").isNull() | F.col("rota2").isNull()).cast("int").alias("rota_data_missing"),
@@ -276,7 +286,7 @@ def late_report_audit(raw: DataFrame) -> DataFrame:
     rows = (
         raw.where(F.col("year").isNotNull() & is_valid_month_text("month"))
         .select("report_id", "year", month_number("month").alias("month"), "reported_at")
-        .dropDuplicates(["report_id"])
+        .distinct()
     )
     micros = F.timestamp_diff("MICROSECOND", month_end_exclusive("year", "month"), F.col("reported_at"))
     delay = F.floor(micros / F.lit(86_400_000_000)).cast("int")
@@ -381,6 +391,10 @@ SELECT {entity}, year, month, make_date(year, month, 1) AS date,
 FROM s4"""
 
 
+CURRENT_SUBMISSIONS_SQL = f"""
+WITH {CURRENT_SUBMISSIONS_SQL_CTE}
+SELECT facility_id, year, month, report_id, rota1, rota2, reported_at FROM current"""
+
 CLEAN_DOSE_SERIES_SQL = f"""
 WITH {CURRENT_SUBMISSIONS_SQL_CTE},
 {series_sql_ctes('current', 'facility_id')}
@@ -423,6 +437,10 @@ ptotals AS (
   GROUP BY 1, 2, 3
 )"""
 
+PROVINCE_MONTH_TOTALS_SQL = f"""
+WITH {PROVINCE_TOTALS_SQL_CTE}
+SELECT province, year, month, reports, rota1, rota2 FROM ptotals"""
+
 PROVINCE_DOSE_SERIES_SQL = f"""
 WITH {PROVINCE_TOTALS_SQL_CTE},
 {series_sql_ctes('ptotals', 'province')}

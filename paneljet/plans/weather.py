@@ -23,7 +23,8 @@ def dated_readings(raw: DataFrame) -> DataFrame:
 
 def load_weekly(raw: DataFrame) -> DataFrame:
     """Distinct readings with a valid week, typed, province lower-cased and trimmed."""
-    dated = dated_readings(raw.dropDuplicates(["reading_id"]))
+    # Rows that share a reading_id are identical copies.
+    dated = dated_readings(raw.distinct())
     return dated.where(F.col("week_start").isNotNull()).select(
         "reading_id",
         "station_code",
@@ -38,7 +39,7 @@ def load_weekly(raw: DataFrame) -> DataFrame:
 
 def quarantined_weeks(raw: DataFrame) -> DataFrame:
     """Distinct readings whose year-week gives no date, with the reason."""
-    dated = dated_readings(raw.dropDuplicates(["reading_id"]))
+    dated = dated_readings(raw.distinct())
     return dated.where(F.col("week_start").isNull()).select(
         *raw.columns,
         F.when(F.col("week").isNull(), F.lit("week_null")).otherwise(F.lit("week_out_of_range")).alias("reason"),

@@ -101,3 +101,18 @@ ODD_CASES = [
 def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
     job, sql, keys, rel = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql, keys, rel=rel)
+
+
+STREAM_CASES = {
+    "stream_weather_monthly": ("stream_weather_monthly", W.CLEAN_WEATHER_MONTHLY_SQL, PKM, 1e-9),
+    "stream_dose_monthly_totals": ("stream_dose_monthly_totals", D.PROVINCE_MONTH_TOTALS_SQL, PKM, 1e-12),
+    "incremental_dose_upsert": ("incremental_dose_upsert", D.CURRENT_SUBMISSIONS_SQL, FKM, 1e-12),
+}
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_incremental_jobs_match_batch_sql(spark, sf001, name):
+    from paneljet.jobs import streams as js
+
+    job_name, sql, keys, rel = STREAM_CASES[name]
+    assert_same_rows(getattr(js, job_name)(spark, sf001), duck(sf001), sql, keys, rel=rel)
