@@ -64,9 +64,11 @@ def round_percent(col: Column | str, digits: int = 2) -> Column:
 
 
 def erfc(col: Column | str) -> Column:
-    """Complementary error function, evaluated on the JVM by commons-math3."""
-    text = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), _c(col).cast("double"))
-    return text.cast("double")
+    """Complementary error function, evaluated on the JVM by commons-math3
+    (null in, null out: the reflective call itself rejects a null argument)."""
+    x = _c(col).cast("double")
+    text = F.reflect(F.lit("org.apache.commons.math3.special.Erf"), F.lit("erfc"), x)
+    return F.when(x.isNotNull() & ~F.isnan(x), text.cast("double"))
 
 
 def chi_square_p_value(chi2: Column | str) -> Column:
