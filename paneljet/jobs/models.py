@@ -330,3 +330,18 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         part = cv_means(cross_validate(spark, data_dir, "full", label)).select(F.lit(label).alias("label"), "metric", "value")
         out = part if out is None else out.unionByName(part)
     return out
+
+
+def select_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The full and weather-only feature lists restricted to the feature table's
+    columns, in their defined order, with 1-based positions among present names."""
+    feats = feature_table(spark, data_dir)
+    rows = F.array(
+        *[
+            F.struct(F.lit(set_name).alias("feature_set"), F.lit(i + 1).alias("position"), F.lit(name).alias("feature"))
+            for set_name, wanted in FEATURE_SETS.items()
+            for i, name in enumerate(present_features(feats, wanted))
+        ]
+    )
+    # The rows come from the feature table's schema, one per present feature.
+    return spark.range(1).select(F.explode(rows).alias("r")).select("r.*")
