@@ -52,7 +52,12 @@ FINAL_SEED = 42
 CV_SEEDS = (0, 1, 2, 3, 4)
 CV_FOLDS = 5
 CV_PROFILE = REFERENCE_PROFILE.lighter(
-    forest_trees=10, forest_depth=5, boost_rounds=5, boost_depth=3, logistic_iterations=100
+    forest_trees=10,
+    forest_depth=5,
+    boost_rounds=5,
+    boost_depth=3,
+    logistic_iterations=100,
+    logistic_tolerance=1e-6,
 )
 THRESHOLD_LABELS = {"drop_5": 0.05, "drop_10": None, "drop_15": 0.15, "drop_20": 0.20}
 
