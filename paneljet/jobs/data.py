@@ -345,3 +345,10 @@ def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "province", "year", "month", "vaccine_drop_flag", "completion_rate", "weather_data_missing", "cyclone_exposure", "tp_lag1"
     )
 
+
+
+def facility_reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months reported, months missing and the longest unreported run per facility-year."""
+    raw, facilities = tables(spark, data_dir, "dose_reports", "facilities")
+    current = D.dedupe_dose_reports(raw)
+    return D.facility_reporting_completeness(current, facilities, P.FIRST_YEAR, P.LAST_YEAR)

@@ -517,3 +517,57 @@ def _profile_sql() -> str:
     return "\nUNION ALL ".join(parts)
 
 DATA_QUALITY_PROFILE_SQL = _profile_sql()
+
+
+def facility_reporting_completeness(current: DataFrame, facilities: DataFrame, first_year: int, last_year: int) -> DataFrame:
+    """Per facility and calendar year: months with a current submission, months
+    without one, and the longest run of consecutive unreported months.
+
+    ``current`` holds one row per reported facility-month. Every facility gets
+    every year of the range, so a silent year shows 0 reported and a run of 12.
+    Runs are computed per facility-year from the reported months alone (gaps
+    between consecutive reports and at both ends of the year), so no dense
+    calendar is materialised.
+    """
+    years = F.sequence(F.lit(first_year), F.lit(last_year))
+    spine = facilities.select("facility_id", "province", F.explode(years).alias("year"))
+    reported = current.where(F.col("year").between(first_year, last_year)).select("facility_id", "year", "month")
+    within_year = PanelSpec(("facility_id", "year"), ("month",)).window()
+    gaps = reported.select(
+        "facility_id",
+        "year",
+        "month",
+        (F.col("month") - F.coalesce(F.lag("month", 1).over(within_year), F.lit(0)) - 1).alias("gap_before"),
+        F.when(F.lead("month", 1).over(within_year).isNull(), 12 - F.col("month")).otherwise(0).alias("gap_after"),
+    )
+    per_year = gaps.groupBy("facility_id", "year").agg(
+        F.count(F.lit(1)).alias("months_reported"),
+        F.greatest(F.max("gap_before"), F.max("gap_after")).alias("longest_gap"),
+    )
+    out = spine.join(per_year, ["facility_id", "year"], "left")
+    reported_n = F.coalesce(F.col("months_reported"), F.lit(0))
+    return out.select(
+        "facility_id",
+        "province",
+        F.col("year").cast("int"),
+        reported_n.cast("int").alias("months_reported"),
+        (F.lit(12) - reported_n).cast("int").alias("months_missing"),
+        F.coalesce(F.col("longest_gap"), F.lit(12)).cast("int").alias("longest_gap"),
+    )
+
+
+FACILITY_REPORTING_COMPLETENESS_SQL = f"""
+WITH {CURRENT_SUBMISSIONS_SQL_CTE},
+rep AS (SELECT DISTINCT facility_id, year, month FROM current WHERE year BETWEEN 2015 AND 2024),
+g AS (
+  SELECT facility_id, year,
+         month - coalesce(lag(month) OVER (PARTITION BY facility_id, year ORDER BY month), 0) - 1 AS gap_before,
+         CASE WHEN lead(month) OVER (PARTITION BY facility_id, year ORDER BY month) IS NULL THEN 12 - month ELSE 0 END
+           AS gap_after
+  FROM rep
+),
+py AS (SELECT facility_id, year, count(*) AS n, greatest(max(gap_before), max(gap_after)) AS longest FROM g GROUP BY 1, 2),
+spine AS (SELECT facility_id, province, CAST(y AS INTEGER) AS year FROM facilities, range(2015, 2025) AS t(y))
+SELECT s.facility_id, s.province, s.year, CAST(coalesce(py.n, 0) AS INTEGER) AS months_reported,
+       CAST(12 - coalesce(py.n, 0) AS INTEGER) AS months_missing, CAST(coalesce(py.longest, 12) AS INTEGER) AS longest_gap
+FROM spine s LEFT JOIN py ON py.facility_id = s.facility_id AND py.year = s.year"""

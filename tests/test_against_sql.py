@@ -34,6 +34,12 @@ CASES = {
     "strict_key_validation": (jd.strict_key_validation, D.STRICT_KEY_VALIDATION_SQL, ["report_id", "reason"], 1e-12),
     "round_percent_half_even": (jd.round_percent_half_even, D.PROVINCE_SHARE_SQL, ["province"], 1e-12),
     "late_report_audit": (jd.late_report_audit, D.LATE_REPORT_AUDIT_SQL, ["year", "month"], 1e-12),
+    "facility_reporting_completeness": (
+        jd.facility_reporting_completeness,
+        D.FACILITY_REPORTING_COMPLETENESS_SQL,
+        ["facility_id", "year"],
+        1e-12,
+    ),
     "data_quality_profile": (jd.data_quality_profile, D.DATA_QUALITY_PROFILE_SQL, ["column_name"], 1e-12),
     "week_monday_dates": (jd.week_monday_dates, W.WEEK_MONDAY_DATES_SQL, None, 1e-12),
     "weekly_temperature_midpoint": (jd.weekly_temperature_midpoint, W.WEEKLY_TEMPERATURE_MIDPOINT_SQL, None, 1e-12),
