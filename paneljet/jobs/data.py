@@ -21,7 +21,7 @@ from paneljet.operators.spec import PROVINCE_MONTH, PanelSpec
 from paneljet.plans import doses as D
 from paneljet.plans import panel as P
 from paneljet.plans import weather as W
-from paneljet.plans.storms import storm_flags
+from paneljet.plans.storms import AREA_COLUMNS, storm_flags
 from paneljet.session import run_dir
 from paneljet.sources.tables import read_any
 
@@ -199,6 +199,7 @@ def weekly_temperature_midpoint(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def load_storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One exposure flag per canonical province-month of the storm list."""
     return storm_flags(read_any(spark, data_dir, "storm_events"))
 
 
@@ -206,8 +207,10 @@ def load_storm_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _three(spark: SparkSession, data_dir: str):
+    """Dose reports, weather readings and the storm list (area column resolved)."""
     doses, weather = tables(spark, data_dir, "dose_reports", "weather_readings")
-    return doses, weather, read_any(spark, data_dir, "storm_events")
+    storms = C.resolve_column(read_any(spark, data_dir, "storm_events"), AREA_COLUMNS, "affected_area")
+    return doses, weather, storms
 
 
 def normalize_province_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,3 +131,15 @@ def test_completion_rate_and_change_on_own_spec(spark):
     df = spark.createDataFrame([("a", 0, 10.0, 1.0), ("a", 1, 10.0, 1.0), ("a", 2, 10.0, 5.0)], "e string, t int, rota1 double, rota2 double")
     out = pct_change(completion_rate(df, ONE), ONE, "completion_rate")
     assert [r.completion_rate for r in out.orderBy("t").collect()] == [None, None, 0.5]
+
+
+def test_storm_list_with_province_header(spark):
+    from paneljet.plans.storms import storm_flags
+
+    # A hand-kept list whose area column is headed "province"; values made up for the test.
+    rows = [("Cassuba\t", "Feb", 2019), ("cassuba", "2", 2019), ("Dunavó", "13", 2019), (None, "Mar", 2019), ("Lurimbo", None, 2020)]
+    df = spark.createDataFrame(rows, "province string, month string, year int")
+    got = sorted(tuple(r) for r in storm_flags(df).collect())
+    assert got == [("cassuba", 2019, 2, 1)]
+    with pytest.raises(ValueError):
+        storm_flags(df.withColumnRenamed("province", "area"))
