@@ -314,28 +314,34 @@ def late_report_audit(raw: DataFrame) -> DataFrame:
 
 def data_quality_profile(raw: DataFrame) -> DataFrame:
     """Per column: rows, nulls, distinct non-null values, negatives (numeric) and
-    blanks (text), in one aggregation pass over the table."""
+    blanks (text).
+
+    Two scans: one aggregation for the row, null, negative and blank counts,
+    and one for all distinct counts (a struct-valued scalar subquery), so the
+    per-distinct-column row copies Spark makes carry only the distinct inputs.
+    """
     numeric = {"byte", "short", "int", "bigint", "long", "float", "double", "decimal"}
+    blank_pattern = f"^[{WHITESPACE_CLASS}]*$"
     aggs = [F.count(F.lit(1)).alias("__rows")]
     specs = []
     for name, dtype in raw.dtypes:
         c = F.col(name)
         aggs.append(F.count_if(c.isNull()).alias(f"{name}__nulls"))
-        aggs.append(F.count_distinct(c).alias(f"{name}__distinct"))
         is_num = dtype.split("(")[0] in numeric
         is_text = dtype == "string"
         if is_num:
             aggs.append(F.count_if(c < 0).alias(f"{name}__neg"))
         if is_text:
-            aggs.append(F.count_if(F.regexp_replace(c, f"^[{WHITESPACE_CLASS}]+$", "") == "").alias(f"{name}__blank"))
+            aggs.append(F.count_if(c.rlike(blank_pattern)).alias(f"{name}__blank"))
         specs.append((name, is_num, is_text))
-    wide = raw.agg(*aggs)
+    distinct = raw.agg(F.struct(*[F.count_distinct(name).alias(name) for name, _, _ in specs])).scalar()
+    wide = raw.agg(*aggs).withColumn("__distinct", distinct)
     rows = [
         F.struct(
             F.lit(name).alias("column_name"),
             F.col("__rows").alias("rows"),
             F.col(f"{name}__nulls").cast("bigint").alias("nulls"),
-            F.col(f"{name}__distinct").cast("bigint").alias("distinct_values"),
+            F.col("__distinct").getField(name).cast("bigint").alias("distinct_values"),
             (F.col(f"{name}__neg") if is_num else F.lit(None)).cast("bigint").alias("negatives"),
             (F.col(f"{name}__blank") if is_text else F.lit(None)).cast("bigint").alias("blank"),
         )
