@@ -53,71 +53,85 @@ def dedupe_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_dose_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-facility series of current submissions: lags, completion rate, change, 10% drop label, missing flag."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.clean_dose_series(raw)
 
 
 def province_dose_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical province-month sums of current submissions, then the same series columns per province."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.province_dose_series(raw)
 
 
 def month_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct month text with its month number (exact abbreviations only) and row count."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.month_number_parse(raw)
 
 
 def month_start_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First day of each report's period (null when year or month text is unusable)."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.month_start_dates(raw)
 
 
 def ieee_completion_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
+    """rota2 / rota1 per report with IEEE results (signed infinity, null for 0/0) and an infinity flag."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.ieee_completion_ratio(raw)
 
 
 def flag_missing_doses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-count flag per report before zero-filling, with the zero-filled counts."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.flag_missing_doses(raw)
 
 
 def strict_key_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per report and violated key rule, instead of a late cast failure."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.strict_key_validation(raw)
 
 
 def round_percent_half_even(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of rows per raw province value in percent, rounded half to even."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.province_share(raw)
 
 
 def dose_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First doses two reports back and second doses one report back per facility."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.facility_series_lags(raw)
 
 
 def completion_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Second doses over first doses two reports earlier, per facility-month."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.facility_completion(raw).select("facility_id", "year", "month", "completion_rate")
 
 
 def completion_pct_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Relative change of the completion rate from the previous report, per facility-month."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.facility_completion(raw).select("facility_id", "year", "month", "pct_change")
 
 
 def drop_labels_multi(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Drop labels at 5, 10, 15 and 20 percent per facility-month."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.facility_completion(raw).select("facility_id", "year", "month", "drop_5", "drop_10", "drop_15", "drop_20")
 
 
 def late_report_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay of reports per period: counts by delay band, share very late, maximum delay."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.late_report_audit(raw)
 
 
 def data_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the dose reports: rows, nulls, distinct values, negatives and blanks."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     return D.data_quality_profile(raw)
 
@@ -184,16 +198,19 @@ def load_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province-month weather rollup: rainfall total, mean temperature midpoint, mean humidity, missing flag."""
     (raw,) = tables(spark, data_dir, "weather_readings")
     return W.clean_weather_monthly(raw)
 
 
 def week_monday_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monday of each reading's %W week and its calendar year and month."""
     (raw,) = tables(spark, data_dir, "weather_readings")
     return W.week_monday_dates(raw)
 
 
 def weekly_temperature_midpoint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature midpoint of each weekly reading."""
     (raw,) = tables(spark, data_dir, "weather_readings")
     return W.weekly_temperature_midpoint(raw)
 
@@ -214,19 +231,23 @@ def _three(spark: SparkSession, data_dir: str):
 
 
 def normalize_province_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw province spelling of the three tables with its canonical name."""
     return P.name_map(*_three(spark, data_dir))
 
 
 def entity_union(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical provinces of all three tables, with the sources each appears in."""
     return P.entity_sources(*_three(spark, data_dir))
 
 
 def calendar_spine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every canonical province crossed with every month of the calendar range."""
     entities = P.entity_sources(*_three(spark, data_dir)).select("province")
     return J.calendar_spine(entities, P.FIRST_YEAR, P.LAST_YEAR)
 
 
 def attach_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province dose series rows marked with the storm flag of their month."""
     doses, _, storms = _three(spark, data_dir)
     series = D.province_dose_series(doses).select("province", "year", "month")
     return J.attach_exposure(series, storm_flags(storms), ["province", "year", "month"])
@@ -246,41 +267,49 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dense province x month panel (written once per process)."""
     return panel_table(spark, data_dir)
 
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table (written once per process)."""
     return feature_table(spark, data_dir)
 
 
 def panel_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Provinces present, row count and storm months (concurrent and lag 1) of the panel."""
     return panel_summary(
         panel_table(spark, data_dir), "province", {"cyclone_months": "cyclone_exposure", "cyclone_months_lag1": "cyclone_lag1"}
     )
 
 
 def province_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Province-months with a 10% completion drop while a storm hit that or the previous month."""
     panel = panel_table(spark, data_dir)
     hit = (F.col("vaccine_drop_flag") == 1) & ((F.col("cyclone_exposure") == 1) | (F.col("cyclone_lag1") == 1))
     return panel.where(hit).select("province", "year", "month", "completion_rate_pct_change", "cyclone_exposure", "cyclone_lag1")
 
 
 def weather_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: months, months missing weather, and which step filled rainfall gaps."""
     return P.weather_gap_report(panel_table(spark, data_dir))
 
 
 def neighbor_impute_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly weather with gaps filled from adjacent months (one pass over original values)."""
     panel = panel_table(spark, data_dir).select("province", "year", "month", *P.WEATHER_COLUMNS)
     return Wn.neighbor_impute(panel, PROVINCE_MONTH, P.WEATHER_COLUMNS)
 
 
 def group_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather after neighbour filling, remaining gaps filled with the province mean."""
     panel = panel_table(spark, data_dir).select("province", "year", "month", *P.WEATHER_COLUMNS)
     filled = Wn.neighbor_impute(panel, PROVINCE_MONTH, P.WEATHER_COLUMNS)
     return Wn.group_mean_impute(filled, PROVINCE_MONTH, P.WEATHER_COLUMNS)
 
 
 def global_mean_impute(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Weather after province means, remaining gaps filled with the table mean."""
     panel = panel_table(spark, data_dir).select("province", "year", "month", *P.WEATHER_COLUMNS)
     return P.impute_weather(panel)
 
@@ -292,14 +321,17 @@ def _storm_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm flag one to four months earlier on the dense calendar."""
     return _storm_panel(spark, data_dir).select("province", "year", "month", "cyclone_exposure", *P.STORM_LAG_COLUMNS)
 
 
 def event_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Storm flag of the following month on the dense calendar."""
     return _storm_panel(spark, data_dir).select("province", "year", "month", "cyclone_lead1")
 
 
 def exposure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current-or-previous and previous-current-or-next storm windows on the dense calendar."""
     return _storm_panel(spark, data_dir).select("province", "year", "month", "cyclone_conc_or_lag1", "cyclone_pm1")
 
 
@@ -314,6 +346,7 @@ def drop_contemporaneous(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensure_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The storm flags the evaluation needs, added as 0 when absent and null-filled."""
     feats = feature_table(spark, data_dir)
     flags = {"cyclone_exposure": 0, "cyclone_lag1": 0, "cyclone_lag2": 0}
     return C.ensure_columns(feats, flags).select(
@@ -322,10 +355,12 @@ def ensure_feature_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_flag_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missing-data flag of the association test, with its fallbacks."""
     return C.missing_flag(feature_table(spark, data_dir)).select("province", "year", "month", "vaccine_missing_flag")
 
 
 def drop_unlabelled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows that carry the 10% drop label, with the storm flags null-filled."""
     feats = feature_table(spark, data_dir).where(F.col("vaccine_drop_flag").isNotNull())
     return feats.select(
         "province",

@@ -99,16 +99,19 @@ def final_model(spark: SparkSession, data_dir: str) -> StackedModel:
 
 
 def feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled rows with the present full-set features as a zero-filled array and an int label."""
     feats, names = _features(spark, data_dir)
     return matrix_of(feats, names)
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """70/30 train/test parts that keep each class's share (seed 42)."""
     m = feature_matrix(spark, data_dir)
     return split_of(m, "label", KEY, 0.3, FINAL_SEED).select(*KEY, "label", "part")
 
 
 def stratified_kfold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five stratified folds per seed 0..4."""
     m = feature_matrix(spark, data_dir)
     return fold_table(m, "label", KEY, CV_SEEDS, CV_FOLDS).select("seed", *KEY, "label", "fold")
 
@@ -156,10 +159,12 @@ def _holdout_single(spark: SparkSession, data_dir: str, make) -> DataFrame:
 
 
 def random_forest_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-part metrics of the 200-tree forest trained on the holdout train part."""
     return _holdout_single(spark, data_dir, lambda: forest_learner(FINAL_SEED))
 
 
 def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-part metrics of the boosted trees trained on the holdout train part."""
     return _holdout_single(spark, data_dir, lambda: boosted_learner(FINAL_SEED))
 
 
@@ -167,11 +172,13 @@ def boosted_trees_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def out_of_fold_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each base learner's out-of-fold class-1 probability per labelled row (seed-42 folds)."""
     oof = final_model(spark, data_dir).oof
     return oof.select(*KEY, F.col("fold").cast("int").alias("fold"), "p_logistic", "p_forest", "p_boosted", "p_bayes")
 
 
 def stacked_classifier_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficients of the final stacked model's logistic meta-model."""
     return final_model(spark, data_dir).coefficients(spark)
 
 
@@ -248,6 +255,7 @@ def true_positive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of a stacked model fitted on the 70% part, on the 30% part (inclusive threshold)."""
     train, names = _train(spark, data_dir)
     return holdout_evaluate(train, stacked_fit(names, REFERENCE_PROFILE), FINAL_SEED, 0.3, inclusive=True)
 
@@ -274,6 +282,7 @@ def final_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def attribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Features ranked by mean absolute attribution of the final boosted-tree learner."""
     return A.attribution_ranking(final_model_attributions(spark, data_dir)).select("feature", "mean_abs_phi", "rank")
 
 
@@ -318,10 +327,12 @@ def cross_validate(
 
 
 def repeated_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-fold and mean metrics of repeated stratified CV of the stacked classifier."""
     return cross_validate(spark, data_dir, "full", "drop_10")
 
 
 def evaluate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CV metrics of the stacked classifier on the full and weather-only feature sets."""
     parts = [
         cv_means(cross_validate(spark, data_dir, name, "drop_10")).select(F.lit(name).alias("feature_set"), "metric", "value")
         for name in ("full", "weather_only")
@@ -330,6 +341,7 @@ def evaluate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean CV metrics of the stacked classifier for drop labels at 5, 10, 15 and 20 percent."""
     out = None
     for label in THRESHOLD_LABELS:
         part = cv_means(cross_validate(spark, data_dir, "full", label)).select(F.lit(label).alias("label"), "metric", "value")

@@ -17,28 +17,35 @@ def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crosstab_missing_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """2x2 counts of missing data against each storm flag and lag."""
     return R.crosstab_missing_exposure(feature_table(spark, data_dir))
 
 
 def exposure_rates_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing-data rates among exposed and unexposed months per province."""
     return R.exposure_rates_by_province(feature_table(spark, data_dir))
 
 
 def chi_square_yates_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yates chi-square test of missing data against concurrent exposure per province."""
     return R.chi_square_yates_by_province(feature_table(spark, data_dir))
 
 
 def metric_table_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The missingness report as long (window, measure, value) rows."""
     return R.metric_table_pivot(R.missingness_report(feature_table(spark, data_dir)))
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts of the fixed completion-rate score per province."""
     return R.confusion_counts_by_province(feature_table(spark, data_dir))
 
 
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Class-1 metrics of the fixed score per province and overall."""
     return R.classification_metrics_by_province(feature_table(spark, data_dir))
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact ROC AUC of the fixed score per province and overall."""
     return R.roc_auc_by_province(feature_table(spark, data_dir))
