@@ -1,14 +1,14 @@
 """Model jobs: training matrix, splits, base learners, the stacked classifier,
 its evaluation, scoring and attributions.
 
-The final stacked model (seed 42, all labelled rows, reference learner sizes)
+The final stacked model (seed 42, all labelled rows, full learner sizes)
 is fitted once per process and data folder, saved below the checkpoint folder
 and reused by every job that scores or explains with it.
 
 Repeated cross-validation fits 25 stacked models per experiment (5 seeds x 5
 folds), each of them 24 base fits and a meta fit. Those jobs run with
 ``CV_PROFILE`` - the same learners with fewer and shallower trees - so a grid
-finishes in minutes on a small cluster; pass ``profile=REFERENCE_PROFILE`` to
+finishes in minutes on a small cluster; pass ``profile=FULL_PROFILE`` to
 the evaluation functions for the full sizes.
 """
 
@@ -35,7 +35,7 @@ from paneljet.models.features import (
     training_frame,
 )
 from paneljet.models.learners import (
-    REFERENCE_PROFILE,
+    FULL_PROFILE,
     LearnerProfile,
     bayes_learner,
     boosted_learner,
@@ -51,7 +51,7 @@ from paneljet.session import checkpoint_dir, run_dir
 FINAL_SEED = 42
 CV_SEEDS = (0, 1, 2, 3, 4)
 CV_FOLDS = 5
-CV_PROFILE = REFERENCE_PROFILE.lighter(
+CV_PROFILE = FULL_PROFILE.lighter(
     forest_trees=10,
     forest_depth=5,
     boost_rounds=5,
@@ -88,7 +88,7 @@ def final_model(spark: SparkSession, data_dir: str) -> StackedModel:
         model = _MODELS.get(key)
     if model is None:
         train, names = _train(spark, data_dir)
-        model = StackedClassifier(FINAL_SEED, 5, REFERENCE_PROFILE).fit(train, names)
+        model = StackedClassifier(FINAL_SEED, 5, FULL_PROFILE).fit(train, names)
         model.save(run_dir(spark, "final_model"))
         with _LOCK:
             _MODELS[key] = model
@@ -257,7 +257,7 @@ def true_positive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of a stacked model fitted on the 70% part, on the 30% part (inclusive threshold)."""
     train, names = _train(spark, data_dir)
-    return holdout_evaluate(train, stacked_fit(names, REFERENCE_PROFILE), FINAL_SEED, 0.3, inclusive=True)
+    return holdout_evaluate(train, stacked_fit(names, FULL_PROFILE), FINAL_SEED, 0.3, inclusive=True)
 
 
 # --- attributions ------------------------------------------------------------------------------

@@ -350,7 +350,7 @@ def data_quality_profile(raw: DataFrame) -> DataFrame:
     return wide.select(F.explode(F.array(*rows)).alias("r")).select("r.*")
 
 
-# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+# --- DuckDB SQL of the same rules (raw tables as views), to cross-check the plans ---
 
 _MONTH = month_number_sql("month")
 

@@ -157,7 +157,7 @@ def name_map(doses_raw: DataFrame, weather_raw: DataFrame, storms_raw: DataFrame
     )
 
 
-# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+# --- DuckDB SQL of the same rules (raw tables as views), to cross-check the plans ---
 
 NAME_MAP_SQL = f"""
 SELECT raw, {canonical_name_sql('raw')} AS canonical FROM (

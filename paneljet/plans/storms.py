@@ -33,7 +33,7 @@ def storm_flags(events: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+# --- DuckDB SQL of the same rules (raw tables as views), to cross-check the plans ---
 
 _STORM_MONTH = (
     f"coalesce({month_number_sql('month')}, CASE WHEN regexp_full_match(month, '[0-9]+') "

@@ -73,7 +73,7 @@ def weekly_temperature_midpoint(raw: DataFrame) -> DataFrame:
     return raw.select("reading_id", midpoint("tmin", "tmax").alias("temperature_avg"))
 
 
-# --- reference SQL (DuckDB, raw tables as views) used to cross-check the plans -----
+# --- DuckDB SQL of the same rules (raw tables as views), to cross-check the plans ---
 
 _WEEK_START = week_monday_sql("year", "week")
 

@@ -1,4 +1,4 @@
-"""Row-set comparison of a Spark result with a DuckDB reference query."""
+"""Row-set comparison of a Spark result with a DuckDB query of the same rules."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Each deterministic job equals its DuckDB reference query, on the sf0.01 tables
+"""Each deterministic job equals its DuckDB query of the same rules, on the sf0.01 tables
 and on the small copy with nulls, repeated rows and repeated keys."""
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from paneljet.plans import weather as W
 PKM = ["province", "year", "month"]
 FKM = ["facility_id", "year", "month"]
 
-# job, reference SQL, sort keys, relative tolerance
+# job, DuckDB SQL, sort keys, relative tolerance
 CASES = {
     "dedupe_dose_reports": (jd.dedupe_dose_reports, D.DEDUPE_DOSE_REPORTS_SQL, FKM, 1e-12),
     "clean_dose_series": (jd.clean_dose_series, D.CLEAN_DOSE_SERIES_SQL, FKM, 1e-12),
@@ -83,7 +83,7 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_duckdb_sql(spark, sf001, name):
     job, sql, keys, rel = CASES[name]
     assert_same_rows(job(spark, sf001), duck(sf001), sql, keys, rel=rel)
 
@@ -104,7 +104,7 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+def test_matches_duckdb_sql_on_odd_rows(spark, odd_dir, name):
     job, sql, keys, rel = CASES[name]
     assert_same_rows(job(spark, odd_dir), duck(odd_dir), sql, keys, rel=rel)
 

@@ -14,7 +14,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from paneljet.models import attributions as A
-from paneljet.models.learners import REFERENCE_PROFILE, bayes_learner, boosted_learner, logistic_learner
+from paneljet.models.learners import FULL_PROFILE, bayes_learner, boosted_learner, logistic_learner
 from paneljet.models.metrics import roc_auc
 from paneljet.models.splits import stratified_kfold, stratified_split
 from paneljet.models.stacking import StackedClassifier
@@ -121,7 +121,7 @@ def _path_value(nodes, node_id, x, subset):
 
 
 def test_tree_attributions_equal_brute_force_shapley(spark, labelled):
-    profile = REFERENCE_PROFILE.lighter(boost_rounds=3, boost_depth=3)
+    profile = FULL_PROFILE.lighter(boost_rounds=3, boost_depth=3)
     model = boosted_learner(1, profile).fit(labelled)
     path = os.path.join(tempfile.mkdtemp(prefix="paneljet-test-gbt-"), "m")
     ensemble, base = A.tree_ensemble(spark, model, path)
@@ -153,7 +153,7 @@ def test_tree_attributions_equal_brute_force_shapley(spark, labelled):
 
 
 def test_stacked_classifier_probabilities_and_out_of_fold(labelled):
-    profile = REFERENCE_PROFILE.lighter(forest_trees=5, forest_depth=4, boost_rounds=3, boost_depth=2, logistic_iterations=50)
+    profile = FULL_PROFILE.lighter(forest_trees=5, forest_depth=4, boost_rounds=3, boost_depth=2, logistic_iterations=50)
     model = StackedClassifier(seed=5, k=3, profile=profile, keys=["id"]).fit(labelled, ["x1", "x2", "x3"])
     scored = model.transform(labelled).select("proba").toPandas()["proba"]
     assert scored.between(0, 1).all()
