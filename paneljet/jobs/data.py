@@ -390,3 +390,10 @@ def facility_reporting_completeness(spark: SparkSession, data_dir: str) -> DataF
     raw, facilities = tables(spark, data_dir, "dose_reports", "facilities")
     current = D.dedupe_dose_reports(raw)
     return D.facility_reporting_completeness(current, facilities, P.FIRST_YEAR, P.LAST_YEAR)
+
+
+def province_completion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per province: least-squares slope of the completion rate per year, mean rate,
+    months rated and months with missing dose counts."""
+    (raw,) = tables(spark, data_dir, "dose_reports")
+    return D.province_completion_trend(D.province_dose_series(raw), P.FIRST_YEAR)

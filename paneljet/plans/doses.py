@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paneljet.functions.arith import ieee_divide, ieee_divide_sql
+from paneljet.functions.arith import ieee_divide, ieee_divide_sql, is_finite
 from paneljet.functions.dates import (
     VALID_MONTH_SQL,
     is_valid_month_text,
@@ -577,3 +577,39 @@ spine AS (SELECT facility_id, province, CAST(y AS INTEGER) AS year FROM faciliti
 SELECT s.facility_id, s.province, s.year, CAST(coalesce(py.n, 0) AS INTEGER) AS months_reported,
        CAST(12 - coalesce(py.n, 0) AS INTEGER) AS months_missing, CAST(coalesce(py.longest, 12) AS INTEGER) AS longest_gap
 FROM spine s LEFT JOIN py ON py.facility_id = s.facility_id AND py.year = s.year"""
+
+
+def province_completion_trend(series: DataFrame, first_year: int) -> DataFrame:
+    """Long-run trend of each province's completion rate.
+
+    ``series`` is the province dose series. Over the months with a finite
+    rate: the least-squares slope of the rate per year of calendar time, the
+    mean rate and their count; plus the months in the series and those with
+    missing dose counts. Slopes come from one aggregation of regression sums,
+    so no province's series is gathered in one place.
+    """
+    t = (F.col("year") - F.lit(first_year)) + (F.col("month") - F.lit(1)) / F.lit(12.0)
+    rate = F.when(is_finite("completion_rate"), F.col("completion_rate"))
+    return series.groupBy("province").agg(
+        F.count(F.lit(1)).alias("months"),
+        F.count(rate).alias("rated_months"),
+        F.avg(rate).alias("mean_rate"),
+        F.regr_slope(rate, F.when(rate.isNotNull(), t)).alias("slope_per_year"),
+        F.sum("rota_data_missing").cast("bigint").alias("missing_months"),
+    )
+
+
+PROVINCE_COMPLETION_TREND_SQL = f"""
+WITH {PROVINCE_TOTALS_SQL_CTE},
+{series_sql_ctes('ptotals', 'province')},
+series AS ({series_select_sql('province', 'missing')}),
+r AS (
+  SELECT province, rota_data_missing,
+         CASE WHEN isfinite(completion_rate) THEN completion_rate END AS rate,
+         (year - 2015) + (month - 1) / 12.0 AS t
+  FROM series
+)
+SELECT province, count(*) AS months, count(rate) AS rated_months, avg(rate) AS mean_rate,
+       regr_slope(rate, CASE WHEN rate IS NOT NULL THEN t END) AS slope_per_year,
+       CAST(sum(rota_data_missing) AS BIGINT) AS missing_months
+FROM r GROUP BY province"""

@@ -34,6 +34,7 @@ CASES = {
     "strict_key_validation": (jd.strict_key_validation, D.STRICT_KEY_VALIDATION_SQL, ["report_id", "reason"], 1e-12),
     "round_percent_half_even": (jd.round_percent_half_even, D.PROVINCE_SHARE_SQL, ["province"], 1e-12),
     "late_report_audit": (jd.late_report_audit, D.LATE_REPORT_AUDIT_SQL, ["year", "month"], 1e-12),
+    "province_completion_trend": (jd.province_completion_trend, D.PROVINCE_COMPLETION_TREND_SQL, ["province"], 1e-9),
     "facility_reporting_completeness": (
         jd.facility_reporting_completeness,
         D.FACILITY_REPORTING_COMPLETENESS_SQL,
