@@ -143,3 +143,24 @@ def test_storm_list_with_province_header(spark):
     assert got == [("cassuba", 2019, 2, 1)]
     with pytest.raises(ValueError):
         storm_flags(df.withColumnRenamed("province", "area"))
+
+
+def test_exposure_rates_match_saved_report(spark):
+    from paneljet.operators.aggregates import exposure_rates
+
+    counts = spark.createDataFrame([(6845, 223, 70, 2), (6809, 259, 70, 2)], "a long, b long, c long, d long")
+    got = [
+        (r.n_exposed, r.n_unexposed, r.missing_rate_exposed_pct, r.missing_rate_unexposed_pct, r.diff_pct)
+        for r in exposure_rates(counts).collect()
+    ]
+    assert got == [(225, 6915, 0.89, 1.01, -0.12), (261, 6879, 0.77, 1.02, -0.25)]
+
+
+def test_series_survive_repartitioning(spark, sf001):
+    from paneljet.plans.doses import province_dose_series
+    from paneljet.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "dose_reports")
+    a = province_dose_series(raw)
+    b = province_dose_series(raw.repartition(13, "report_id"))
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
