@@ -291,6 +291,8 @@ def attribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_threshold_labels(feats: DataFrame) -> DataFrame:
     """drop_5/15/20 from the change of completion rate over all rows; drop_10 is the label."""
+    if "completion_rate" not in feats.columns:
+        return feats.withColumn("drop_10", F.col(LABEL))
     prev = F.lag("completion_rate", 1).over(PROVINCE_MONTH.window())
     change = ieee_divide(F.col("completion_rate"), prev) - F.lit(1.0)
     out = feats.withColumn("__change", change)
@@ -341,9 +343,19 @@ def evaluate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mean CV metrics of the stacked classifier for drop labels at 5, 10, 15 and 20 percent."""
+    """Mean CV metrics of the stacked classifier for drop labels at 5, 10, 15 and 20 percent.
+
+    A label that cannot be computed (no completion rate to derive it from) is
+    left out rather than evaluated on nulls.
+    """
+    columns = set(feature_table(spark, data_dir).columns)
+    usable = [
+        label
+        for label, t in THRESHOLD_LABELS.items()
+        if LABEL in columns and (t is None or "completion_rate" in columns)
+    ]
     out = None
-    for label in THRESHOLD_LABELS:
+    for label in usable:
         part = cv_means(cross_validate(spark, data_dir, "full", label)).select(F.lit(label).alias("label"), "metric", "value")
         out = part if out is None else out.unionByName(part)
     return out
