@@ -94,10 +94,9 @@ STATE_SCHEMA = T.StructType(
 
 
 def _ieee(num: np.ndarray, den: np.ndarray) -> np.ndarray:
+    """IEEE division; NaN (0/0, inf/inf, missing operands) stands for null."""
     with np.errstate(divide="ignore", invalid="ignore"):
-        out = num / den
-    out[np.isnan(out)] = np.nan
-    return out
+        return num / den
 
 
 def facility_labels(periods: np.ndarray, rota1: np.ndarray, rota2: np.ndarray):
