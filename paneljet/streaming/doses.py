@@ -178,7 +178,10 @@ def run_drop_alert_stream(reports: DataFrame, work_dir: str, available_now: bool
         "year",
         "month",
         "report_id",
-        F.unix_micros(F.col("reported_at").cast("timestamp")).alias("arrived"),
+        # Microseconds since the epoch without any time zone (reported_at has none).
+        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("reported_at")).alias(
+            "arrived"
+        ),
         "rota1",
         "rota2",
     )
