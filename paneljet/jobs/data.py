@@ -337,9 +337,8 @@ def exposure_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_contemporaneous(spark: SparkSession, data_dir: str) -> DataFrame:
     """Column names left after same-month weather is dropped, with their positions."""
-    panel = panel_table(spark, data_dir)
-    imputed = P.impute_weather(P.recompute_weather_flag(panel))
-    names = C.drop_contemporaneous(imputed, list(P.WEATHER_COLUMNS)).columns
+    before = P.imputed_with_lags(panel_table(spark, data_dir))
+    names = C.drop_contemporaneous(before, list(P.WEATHER_COLUMNS)).columns
     rows = F.array(*[F.struct(F.lit(i + 1).alias("position"), F.lit(n).alias("column_name")) for i, n in enumerate(names)])
     # One row per remaining column; the names come from the imputed plan's schema.
     return spark.range(1).select(F.explode(rows).alias("c")).select("c.*")

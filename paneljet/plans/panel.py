@@ -92,15 +92,20 @@ def impute_weather(panel: DataFrame, cols: Sequence[str] = WEATHER_COLUMNS) -> D
     return global_mean_impute(step2, cols)
 
 
-def build_features(panel: DataFrame) -> DataFrame:
-    """Weather flag, three-step imputation, weather lags 1 and 2 filled from their
-    own province and table means, and same-month weather removed."""
+def imputed_with_lags(panel: DataFrame) -> DataFrame:
+    """Weather flag, three-step imputation, and weather lags 1 and 2 filled from
+    their own province and table means; same-month weather still present."""
     flagged = recompute_weather_flag(panel)
     imputed = impute_weather(flagged)
     lagged = add_lags(imputed, PROVINCE_MONTH, {c: [1, 2] for c in WEATHER_COLUMNS})
     lag_cols = [f"{c}_lag{k}" for c in WEATHER_COLUMNS for k in (1, 2)]
-    filled = global_mean_impute(group_mean_impute(lagged, PROVINCE_MONTH, lag_cols), lag_cols)
-    return drop_contemporaneous(filled, list(WEATHER_COLUMNS)).select(*FEATURE_COLUMNS)
+    return global_mean_impute(group_mean_impute(lagged, PROVINCE_MONTH, lag_cols), lag_cols)
+
+
+def build_features(panel: DataFrame) -> DataFrame:
+    """:func:`imputed_with_lags` with same-month weather removed, so that only
+    lagged weather reaches the models."""
+    return drop_contemporaneous(imputed_with_lags(panel), list(WEATHER_COLUMNS)).select(*FEATURE_COLUMNS)
 
 
 def weather_gap_report(panel: DataFrame, col: str = "tp") -> DataFrame:

@@ -39,3 +39,14 @@ def test_resolve_and_rename(spark):
         resolve_column(df, ["affected_area"], "area")
     assert rename_columns(df, {"province": "p", "absent": "z"}).columns == ["k", "p"]
     assert select_features(["b", "a", "c"], ["a", "x", "b"]) == ["a", "b"]
+
+
+def test_feature_table_keeps_only_lagged_weather(spark, sf001):
+    from paneljet.jobs import data as jd
+    from paneljet.plans.panel import FEATURE_COLUMNS
+
+    rows = jd.drop_contemporaneous(spark, sf001).orderBy("position").collect()
+    names = [r.column_name for r in rows]
+    assert [r.position for r in rows] == list(range(1, len(names) + 1))
+    assert names == FEATURE_COLUMNS and not {"tp", "temperature_avg", "rh"} & set(names)
+    assert jd.build_features(spark, sf001).columns == names
