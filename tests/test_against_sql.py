@@ -123,3 +123,11 @@ def test_incremental_jobs_match_batch_sql(spark, sf001, name):
 
     job_name, sql, keys, rel = STREAM_CASES[name]
     assert_same_rows(getattr(js, job_name)(spark, sf001), duck(sf001), sql, keys, rel=rel)
+
+
+@pytest.mark.parametrize("name", sorted(STREAM_CASES))
+def test_incremental_jobs_match_batch_sql_on_odd_rows(spark, odd_dir, name):
+    from paneljet.jobs import streams as js
+
+    job_name, sql, keys, rel = STREAM_CASES[name]
+    assert_same_rows(getattr(js, job_name)(spark, odd_dir), duck(odd_dir), sql, keys, rel=rel)
