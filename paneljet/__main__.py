@@ -6,7 +6,7 @@
 
 The session comes from the launcher's settings (``spark-submit`` options or
 ``spark-defaults.conf``); set ``spark.checkpoint.dir`` to shared storage on a
-cluster. OUTPUT is replaced if it exists.
+cluster. OUTPUT must not exist yet; the runner never replaces existing data.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def main(argv: list[str] | None = None) -> int:
         parser.error("give a known job, a data folder and an output path (see --list)")
     spark = SparkSession.builder.appName(f"paneljet-{args.job}").getOrCreate()
     result = jobs[args.job](spark, args.data_dir)
-    writer = result.write.mode("overwrite")
+    writer = result.write.mode("errorifexists")
     if args.format == "csv":
         writer.option("header", "true").csv(args.output)
     else:
