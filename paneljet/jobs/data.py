@@ -376,7 +376,8 @@ def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
     feats = feature_table(spark, data_dir)
     path = run_dir(spark, "features_csv")
-    write_csv_table(feats, path, sort_by=["province", "year", "month"])
+    # The folder belongs to this run; a repeated export replaces it, never appends.
+    write_csv_table(feats, path, sort_by=["province", "year", "month"], mode="overwrite")
     back = read_features_csv(spark, path, feats.schema)
     return back.select(
         "province", "year", "month", "vaccine_drop_flag", "completion_rate", "weather_data_missing", "cyclone_exposure", "tp_lag1"

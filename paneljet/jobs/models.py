@@ -15,6 +15,7 @@ the evaluation functions for the full sizes.
 from __future__ import annotations
 
 import threading
+import uuid
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -89,7 +90,7 @@ def final_model(spark: SparkSession, data_dir: str) -> StackedModel:
     if model is None:
         train, names = _train(spark, data_dir)
         model = StackedClassifier(FINAL_SEED, 5, FULL_PROFILE).fit(train, names)
-        model.save(run_dir(spark, "final_model"))
+        model.save(run_dir(spark, f"final_model-{uuid.uuid4().hex[:8]}"))
         with _LOCK:
             _MODELS[key] = model
     return model
@@ -270,7 +271,8 @@ def final_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
         path = _MODELS.get(key)
     if path is None:
         model = final_model(spark, data_dir)
-        ensemble, base = A.tree_ensemble(spark, model.base["boosted"], run_dir(spark, "final_model_boosted_trees"))
+        trees_path = run_dir(spark, f"final_model_boosted_trees-{uuid.uuid4().hex[:8]}")
+        ensemble, base = A.tree_ensemble(spark, model.base["boosted"], trees_path)
         if not ensemble:
             raise RuntimeError("the boosted-tree learner has no trees to explain")
         train, names = _train(spark, data_dir)

@@ -78,12 +78,13 @@ def _leaves_of_tree(nodes: dict[int, dict]) -> tuple[list[Leaf], float]:
 
 
 def tree_ensemble(spark: SparkSession, model, path: str) -> tuple[list[tuple[float, list[Leaf]]], float]:
-    """Save a GBT classification model and read back its trees.
+    """Save a GBT classification model to ``path`` (which must be new) and read
+    back its trees.
 
     Returns [(scale, leaves)] with scale = 2 x tree weight (MLlib's log-odds are
     twice its weighted tree sum) and the base value on the log-odds scale.
     """
-    model.write().overwrite().save(path)
+    model.write().save(path)
     weights = list(model.treeWeights)
     rows = spark.read.parquet(os.path.join(path, "data")).select("treeID", "nodeData").collect()
     by_tree: dict[int, dict[int, dict]] = {}

@@ -36,9 +36,11 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
     return reader.csv(path)
 
 
-def write_csv_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> str:
-    """Write ``df`` as CSV with a header, replacing the folder's earlier content.
+def write_csv_table(df: DataFrame, path: str, sort_by: Sequence[str] = (), mode: str = "errorifexists") -> str:
+    """Write ``df`` as CSV with a header.
 
+    ``mode`` is Spark's save mode; the default refuses an existing folder, and
+    ``"overwrite"`` replaces it (for folders the caller's own run created).
     With ``sort_by`` the rows are range-partitioned and sorted, so the part
     files, read in name order, list the rows in ascending key order; the sort
     is distributed and no single task holds the whole table.
@@ -46,7 +48,7 @@ def write_csv_table(df: DataFrame, path: str, sort_by: Sequence[str] = ()) -> st
     out = df
     if sort_by:
         out = df.orderBy(*[F.col(c).asc_nulls_last() for c in sort_by])
-    out.write.mode("overwrite").options(**_OPTIONS).csv(path)
+    out.write.mode(mode).options(**_OPTIONS).csv(path)
     return path
 
 

@@ -7,6 +7,7 @@ import tempfile
 import zipfile
 from xml.sax.saxutils import escape
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck
@@ -79,7 +80,9 @@ def test_features_csv_round_trip_and_overwrite(spark, sf001):
     feats = jd.feature_table(spark, sf001)
     path = os.path.join(tempfile.mkdtemp(prefix="paneljet-test-csv-"), "features")
     write_csv_table(feats, path, ["province", "year", "month"])
-    write_csv_table(feats, path, ["province", "year", "month"])  # a second run replaces, never appends
+    with pytest.raises(Exception):
+        write_csv_table(feats, path, ["province", "year", "month"])  # an existing folder is refused by default
+    write_csv_table(feats, path, ["province", "year", "month"], mode="overwrite")  # replaces, never appends
     back = read_csv_table(spark, path, feats.schema)
     assert back.count() == feats.count()
     assert back.exceptAll(feats).count() == 0
