@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import threading
 
@@ -14,6 +15,16 @@ _LOCK = threading.Lock()
 _WRITTEN: dict[tuple[str, str, str], str] = {}
 
 
+def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:
+    """This process's work folder for job output ``name`` computed from ``data_dir``.
+
+    Keyed by the data folder, so the same job run on two folders in one
+    process never shares a table, a checkpoint or a ledger.
+    """
+    digest = hashlib.sha1(os.path.abspath(data_dir).encode("utf-8")).hexdigest()[:10]
+    return run_dir(spark, f"{name}-{digest}")
+
+
 def tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, n) for n in names]
 
@@ -35,8 +46,7 @@ def materialized(spark: SparkSession, data_dir: str, name: str, build) -> DataFr
     with _LOCK:
         path = _WRITTEN.get(key)
     if path is None:
-        folder = f"{name}-{abs(hash(key[1])) % 10**8}"
-        path = write_parquet(build(), run_dir(spark, folder))
+        path = write_parquet(build(), job_dir(spark, name, data_dir))
         with _LOCK:
             _WRITTEN[key] = path
     return spark.read.parquet(path)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from paneljet.functions.arith import ieee_divide, is_finite
 from paneljet.functions.names import normalize_name
-from paneljet.jobs.common import materialized, tables, write_parquet
+from paneljet.jobs.common import job_dir, materialized, tables, write_parquet
 from paneljet.operators import columns as C
 from paneljet.operators import joins as J
 from paneljet.operators import windows as Wn
@@ -22,7 +22,6 @@ from paneljet.plans import doses as D
 from paneljet.plans import panel as P
 from paneljet.plans import weather as W
 from paneljet.plans.storms import AREA_COLUMNS, storm_flags
-from paneljet.session import run_dir
 from paneljet.sources.tables import read_any
 
 
@@ -33,8 +32,8 @@ def load_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate dose reports, write the clean table and the quarantine (with reasons),
     record read/kept/quarantined counts, and return the clean table."""
     (raw,) = tables(spark, data_dir, "dose_reports")
-    clean_path = write_parquet(D.load_clean_reports(raw), run_dir(spark, "dose_reports_clean"))
-    quarantine_path = write_parquet(D.quarantined_reports(raw), run_dir(spark, "dose_reports_quarantine"))
+    clean_path = write_parquet(D.load_clean_reports(raw), job_dir(spark, "dose_reports_clean", data_dir))
+    quarantine_path = write_parquet(D.quarantined_reports(raw), job_dir(spark, "dose_reports_quarantine", data_dir))
     clean = spark.read.parquet(clean_path)
     quarantine = spark.read.parquet(quarantine_path)
     counts = raw.agg(F.count(F.lit(1)).alias("rows_read")).select(
@@ -42,7 +41,7 @@ def load_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         clean.agg(F.count(F.lit(1))).scalar().alias("rows_kept"),
         quarantine.agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
     )
-    write_parquet(counts, run_dir(spark, "dose_reports_load_counts"))
+    write_parquet(counts, job_dir(spark, "dose_reports_load_counts", data_dir))
     return clean
 
 
@@ -192,8 +191,8 @@ def facility_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_weather_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the typed weekly table and the quarantine of invalid weeks; return the table."""
     (raw,) = tables(spark, data_dir, "weather_readings")
-    weekly_path = write_parquet(W.load_weekly(raw), run_dir(spark, "weather_weekly"))
-    write_parquet(W.quarantined_weeks(raw), run_dir(spark, "weather_quarantine"))
+    weekly_path = write_parquet(W.load_weekly(raw), job_dir(spark, "weather_weekly", data_dir))
+    write_parquet(W.quarantined_weeks(raw), job_dir(spark, "weather_quarantine", data_dir))
     return spark.read.parquet(weekly_path)
 
 
@@ -375,7 +374,7 @@ def export_features_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     from paneljet.sources.csv import read_features_csv, write_csv_table
 
     feats = feature_table(spark, data_dir)
-    path = run_dir(spark, "features_csv")
+    path = job_dir(spark, "features_csv", data_dir)
     # The folder belongs to this run; a repeated export replaces it, never appends.
     write_csv_table(feats, path, sort_by=["province", "year", "month"], mode="overwrite")
     back = read_features_csv(spark, path, feats.schema)

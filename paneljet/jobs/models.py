@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import ieee_divide, round_percent
-from paneljet.jobs.common import write_parquet
+from paneljet.jobs.common import job_dir, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.models import attributions as A
 from paneljet.models.evaluation import cv_means, holdout_evaluate, repeated_cv, stacked_fit
@@ -229,7 +229,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions_with_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return scored labelled rows with storm exposure windows."""
-    path = write_parquet(_predictions(spark, data_dir), run_dir(spark, "predictions"))
+    path = write_parquet(_predictions(spark, data_dir), job_dir(spark, "predictions", data_dir))
     return spark.read.parquet(path)
 
 
@@ -251,7 +251,7 @@ def true_positive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     for name in windows:
         cols.append(round_percent(F.col(f"__all_{name}")).alias(f"exposure_{name}_rate_pct"))
     out = wide.select(*cols, "tn", "fp", "fn", "tp")
-    path = write_parquet(out, run_dir(spark, "true_positive_overlap"))
+    path = write_parquet(out, job_dir(spark, "true_positive_overlap", data_dir))
     return spark.read.parquet(path)
 
 
@@ -277,7 +277,7 @@ def final_model_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
             raise RuntimeError("the boosted-tree learner has no trees to explain")
         train, names = _train(spark, data_dir)
         attrs = A.attributions(train.select(*KEY, *names), ensemble, base, names, KEY)
-        path = write_parquet(attrs, run_dir(spark, "final_model_attributions"))
+        path = write_parquet(attrs, job_dir(spark, "final_model_attributions", data_dir))
         with _LOCK:
             _MODELS[key] = path
     return spark.read.parquet(path)

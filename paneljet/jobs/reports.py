@@ -4,15 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paneljet.jobs.common import write_parquet
+from paneljet.jobs.common import job_dir, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.plans import reports as R
-from paneljet.session import run_dir
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the missingness-vs-storm report table and return it."""
-    path = write_parquet(R.missingness_report(feature_table(spark, data_dir)), run_dir(spark, "missingness_report"))
+    path = write_parquet(R.missingness_report(feature_table(spark, data_dir)), job_dir(spark, "missingness_report", data_dir))
     return spark.read.parquet(path)
 
 

@@ -10,9 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneljet.jobs.common import tables, write_parquet
+from paneljet.jobs.common import job_dir, tables, write_parquet
 from paneljet.plans.incremental import CurrentSubmissionTable, arrival_year_batches
-from paneljet.session import run_dir
 from paneljet.streaming import doses as SD
 from paneljet.streaming import weather as SW
 from paneljet.streaming.sources import table_stream
@@ -24,7 +23,7 @@ def incremental_dose_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     that a re-run is harmless."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     bounds = raw.agg(F.min(F.year("reported_at")).alias("lo"), F.max(F.year("reported_at")).alias("hi")).first()
-    table = CurrentSubmissionTable(spark, run_dir(spark, "current_submissions_incremental"))
+    table = CurrentSubmissionTable(spark, job_dir(spark, "current_submissions_incremental", data_dir))
     if bounds["lo"] is None:
         return spark.createDataFrame([], "facility_id bigint, year int, month int, report_id bigint, rota1 double, rota2 double, reported_at timestamp_ntz")
     batches = arrival_year_batches(raw, range(int(bounds["lo"]), int(bounds["hi"]) + 1))
@@ -37,16 +36,16 @@ def incremental_dose_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dose_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running canonical province-month totals of current submissions, by stream."""
-    work = run_dir(spark, "stream_dose_totals")
+    work = job_dir(spark, "stream_dose_totals", data_dir)
     query = SD.run_dose_totals_stream(table_stream(spark, data_dir, "dose_reports"), work)
     query.awaitTermination()
-    path = write_parquet(SD.dose_totals(spark, work), run_dir(spark, "stream_dose_totals_result"))
+    path = write_parquet(SD.dose_totals(spark, work), job_dir(spark, "stream_dose_totals_result", data_dir))
     return spark.read.parquet(path)
 
 
 def stream_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weather rollup maintained by stream."""
-    work = run_dir(spark, "stream_weather_monthly")
+    work = job_dir(spark, "stream_weather_monthly", data_dir)
     query = SW.run_weather_stream(table_stream(spark, data_dir, "weather_readings"), work)
     query.awaitTermination()
     return SW.weather_rollup(spark, work)
@@ -54,8 +53,8 @@ def stream_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_facility_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current 10% drop alerts of facilities, maintained by a stateful stream."""
-    work = run_dir(spark, "stream_drop_alerts")
+    work = job_dir(spark, "stream_drop_alerts", data_dir)
     query = SD.run_drop_alert_stream(table_stream(spark, data_dir, "dose_reports"), work)
     query.awaitTermination()
-    path = write_parquet(SD.drop_alerts(spark, work), run_dir(spark, "stream_drop_alerts_result"))
+    path = write_parquet(SD.drop_alerts(spark, work), job_dir(spark, "stream_drop_alerts_result", data_dir))
     return spark.read.parquet(path)
