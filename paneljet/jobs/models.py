@@ -25,7 +25,7 @@ from paneljet.functions.arith import ieee_divide, round_percent
 from paneljet.jobs.common import job_dir, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.models import attributions as A
-from paneljet.models.evaluation import cv_means, holdout_evaluate, repeated_cv, stacked_fit
+from paneljet.models.evaluation import calibration_table, cv_means, holdout_scores, repeated_cv, stacked_fit
 from paneljet.models.features import (
     FEATURE_SETS,
     FULL_SET,
@@ -255,10 +255,31 @@ def true_positive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def holdout_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test-part scores of the stacked model fitted on the 70% part (seed 42),
+    computed once per process and data folder."""
+    key = _key(spark, data_dir, "holdout")
+    with _LOCK:
+        path = _MODELS.get(key)
+    if path is None:
+        train, names = _train(spark, data_dir)
+        scored = holdout_scores(train, stacked_fit(names, FULL_PROFILE), FINAL_SEED, 0.3, inclusive=True)
+        path = write_parquet(scored, job_dir(spark, "holdout_scores", data_dir))
+        with _LOCK:
+            _MODELS[key] = path
+    return spark.read.parquet(path)
+
+
 def holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Metrics of a stacked model fitted on the 70% part, on the 30% part (inclusive threshold)."""
-    train, names = _train(spark, data_dir)
-    return holdout_evaluate(train, stacked_fit(names, FULL_PROFILE), FINAL_SEED, 0.3, inclusive=True)
+    return evaluation_metrics(holdout_scored(spark, data_dir), "label", "proba", "predicted").select("metric", "value")
+
+
+def holdout_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reliability table of the holdout model's probabilities on the 30% part:
+    per tenth of the probability range, rows, mean predicted probability and
+    observed drop share. Shows what the in-sample confusion matrix hides."""
+    return calibration_table(holdout_scored(spark, data_dir))
 
 
 # --- attributions ------------------------------------------------------------------------------

@@ -160,3 +160,13 @@ def test_stacked_classifier_probabilities_and_out_of_fold(labelled):
     oof = model.oof.select("id", "fold", *[f"p_{n}" for n in ("logistic", "forest", "boosted", "bayes")]).toPandas()
     assert len(oof) == 240 and oof["id"].is_unique and set(oof["fold"]) == {0, 1, 2}
     assert len(model.meta_terms()) == 7
+
+
+def test_calibration_table_bins(spark):
+    from paneljet.models.evaluation import calibration_table
+
+    rows = [(0, 0.05), (1, 0.05), (0, 0.15), (1, 0.95), (1, 1.0), (0, 0.5)]
+    df = spark.createDataFrame(rows, "label int, proba double")
+    got = {r.bin: (r.rows, r.observed_rate) for r in calibration_table(df).collect()}
+    assert got == {0: (2, 0.5), 1: (1, 0.0), 5: (1, 0.0), 9: (2, 1.0)}
+    assert sum(n for n, _ in got.values()) == len(rows)
