@@ -25,7 +25,7 @@ from paneljet.functions.arith import ieee_divide, round_percent
 from paneljet.jobs.common import job_dir, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.models import attributions as A
-from paneljet.models.evaluation import calibration_table, cv_means, holdout_scores, repeated_cv, stacked_fit
+from paneljet.models.evaluation import calibration_table, cv_means, holdout_scores, repeated_cv_many, stacked_fit
 from paneljet.models.features import (
     FEATURE_SETS,
     FULL_SET,
@@ -327,6 +327,40 @@ def with_threshold_labels(feats: DataFrame) -> DataFrame:
     return out.drop("__change")
 
 
+def cross_validate_many(
+    spark: SparkSession,
+    data_dir: str,
+    experiments: list[tuple[str, str]],
+    profile: LearnerProfile = CV_PROFILE,
+    seeds=CV_SEEDS,
+    k: int = CV_FOLDS,
+) -> dict[tuple[str, str], DataFrame]:
+    """Per (seed, fold, metric) results for (feature set, label) experiments.
+
+    Each experiment is computed once per process and data folder; the ones not
+    done yet run together, so their fits share one pool of concurrent jobs.
+    """
+    keys = {exp: _key(spark, data_dir, "cv", exp[0], exp[1], profile, tuple(seeds), k) for exp in experiments}
+    with _LOCK:
+        todo = [exp for exp in experiments if keys[exp] not in _CV]
+    if todo:
+        feats = with_threshold_labels(feature_table(spark, data_dir))
+        runs = {}
+        for feature_set, label in todo:
+            names = present_features(feats, FEATURE_SETS[feature_set])
+            runs[f"{feature_set}|{label}"] = (training_frame(feats, names, label=label), stacked_fit(names, profile))
+        results = repeated_cv_many(runs, seeds, k)
+        for feature_set, label in todo:
+            digest = abs(hash(keys[(feature_set, label)])) % 10**8
+            folder = job_dir(spark, f"cv-{feature_set}-{label}-{digest}", data_dir)
+            path = write_parquet(results[f"{feature_set}|{label}"], folder)
+            with _LOCK:
+                _CV[keys[(feature_set, label)]] = path
+    with _LOCK:
+        paths = {exp: _CV[keys[exp]] for exp in experiments}
+    return {exp: spark.read.parquet(path) for exp, path in paths.items()}
+
+
 def cross_validate(
     spark: SparkSession,
     data_dir: str,
@@ -337,18 +371,7 @@ def cross_validate(
     k: int = CV_FOLDS,
 ) -> DataFrame:
     """Per (seed, fold, metric) results for one experiment, computed once per process."""
-    key = _key(spark, data_dir, "cv", feature_set, label, profile, tuple(seeds), k)
-    with _LOCK:
-        path = _CV.get(key)
-    if path is None:
-        feats = with_threshold_labels(feature_table(spark, data_dir))
-        names = present_features(feats, FEATURE_SETS[feature_set])
-        train = training_frame(feats, names, label=label)
-        results = repeated_cv(train, stacked_fit(names, profile), seeds, k)
-        path = write_parquet(results, run_dir(spark, f"cv-{feature_set}-{label}-{abs(hash(key)) % 10**8}"))
-        with _LOCK:
-            _CV[key] = path
-    return spark.read.parquet(path)
+    return cross_validate_many(spark, data_dir, [(feature_set, label)], profile, seeds, k)[(feature_set, label)]
 
 
 def repeated_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -358,8 +381,9 @@ def repeated_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def evaluate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV metrics of the stacked classifier on the full and weather-only feature sets."""
+    results = cross_validate_many(spark, data_dir, [("full", "drop_10"), ("weather_only", "drop_10")])
     parts = [
-        cv_means(cross_validate(spark, data_dir, name, "drop_10")).select(F.lit(name).alias("feature_set"), "metric", "value")
+        cv_means(results[(name, "drop_10")]).select(F.lit(name).alias("feature_set"), "metric", "value")
         for name in ("full", "weather_only")
     ]
     return parts[0].unionByName(parts[1])
@@ -377,9 +401,10 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
         for label, t in THRESHOLD_LABELS.items()
         if LABEL in columns and (t is None or "completion_rate" in columns)
     ]
+    results = cross_validate_many(spark, data_dir, [("full", label) for label in usable])
     out = None
     for label in usable:
-        part = cv_means(cross_validate(spark, data_dir, "full", label)).select(F.lit(label).alias("label"), "metric", "value")
+        part = cv_means(results[("full", label)]).select(F.lit(label).alias("label"), "metric", "value")
         out = part if out is None else out.unionByName(part)
     return out
 

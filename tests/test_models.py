@@ -170,3 +170,30 @@ def test_calibration_table_bins(spark):
     got = {r.bin: (r.rows, r.observed_rate) for r in calibration_table(df).collect()}
     assert got == {0: (2, 0.5), 1: (1, 0.0), 5: (1, 0.0), 9: (2, 1.0)}
     assert sum(n for n, _ in got.values()) == len(rows)
+
+
+def test_repeated_cv_many_shape_and_means(labelled):
+    from pyspark.ml.functions import vector_to_array
+
+    from paneljet.models.evaluation import cv_means, repeated_cv_many
+
+    class Scored:
+        def __init__(self, model):
+            self.model = model
+
+        def transform(self, df):
+            return self.model.transform(df).withColumn("proba", vector_to_array("probability")[1])
+
+    def fit(train, seed):
+        return Scored(logistic_learner(train.count()).fit(train))
+
+    flipped = labelled.withColumn("label", 1.0 - F.col("label"))
+    out = repeated_cv_many({"a": (labelled, fit), "b": (flipped, fit)}, seeds=(0, 1), k=3, keys=["id"])
+    for name in ("a", "b"):
+        rows = out[name].toPandas()
+        per_fold = rows[rows["seed"].notna()]
+        assert len(per_fold) == 2 * 3 * 5 and per_fold["value"].between(0, 1).all()
+        means = cv_means(out[name]).toPandas().set_index("metric")["value"]
+        expected = per_fold.groupby(["seed", "metric"])["value"].mean().groupby("metric").mean()
+        assert np.allclose(means.sort_index(), expected.sort_index())
+        assert means["roc_auc"] > 0.8
