@@ -47,6 +47,7 @@ from paneljet.models.metrics import confusion_aggs, evaluation_metrics
 from paneljet.models.splits import fold_table, stratified_split as split_of
 from paneljet.models.stacking import StackedModel, StackedClassifier
 from paneljet.operators.spec import PROVINCE_MONTH
+from paneljet.plans.reports import EXPORT_FLAGS, scored_with_exposure
 from paneljet.session import checkpoint_dir, run_dir
 
 FINAL_SEED = 42
@@ -206,25 +207,9 @@ def score_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     feats, names = _features(spark, data_dir)
-    flags = ["cyclone_exposure", "cyclone_lag1", "cyclone_lag2"]
-    rows = training_frame(feats, names, extra=flags)
+    rows = training_frame(feats, names, extra=list(EXPORT_FLAGS))
     scored = final_model(spark, data_dir).transform(rows)
-    # The lead is taken after unlabelled rows are gone (the next labelled month).
-    out = scored.select(
-        *KEY,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("int").alias(c) for c in flags],
-        F.col("label").cast("int").alias("actual"),
-        (F.col("proba") > 0.5).cast("int").alias("predicted"),
-        "proba",
-    )
-    w = PROVINCE_MONTH.window()
-    out = out.withColumn("cyclone_lead1", F.coalesce(F.lead("cyclone_exposure", 1).over(w), F.lit(0)).cast("int"))
-    return out.withColumns(
-        {
-            "cyclone_conc_or_lag1": F.greatest("cyclone_exposure", "cyclone_lag1"),
-            "cyclone_pm1": F.greatest("cyclone_exposure", "cyclone_lag1", "cyclone_lead1"),
-        }
-    )
+    return scored_with_exposure(scored.withColumn("actual", F.col("label").cast("int")))
 
 
 def predictions_with_exposure(spark: SparkSession, data_dir: str) -> DataFrame:

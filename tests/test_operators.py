@@ -164,3 +164,16 @@ def test_series_survive_repartitioning(spark, sf001):
     a = province_dose_series(raw)
     b = province_dose_series(raw.repartition(13, "report_id"))
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_prediction_lead_skips_unlabelled_months(spark):
+    from paneljet.plans.reports import scored_with_exposure
+
+    # Month 2 has no label (a calendar-only row), so it is absent from the scored rows.
+    rows = [("a", 2020, 1, 0, 0, 0, 1, 0.7), ("a", 2020, 3, 1, 0, None, 0, 0.5), ("a", 2020, 4, 0, 1, 0, 1, 0.2)]
+    schema = "province string, year int, month int, cyclone_exposure int, cyclone_lag1 int, cyclone_lag2 int, actual int, proba double"
+    out = scored_with_exposure(spark.createDataFrame(rows, schema)).orderBy("month").collect()
+    assert [r.cyclone_lead1 for r in out] == [1, 0, 0]
+    assert [r.predicted for r in out] == [1, 0, 0]
+    assert [r.cyclone_pm1 for r in out] == [1, 1, 1] and [r.cyclone_conc_or_lag1 for r in out] == [0, 1, 1]
+    assert out[1].cyclone_lag2 == 0
