@@ -67,3 +67,16 @@ def test_drop_alert_stream_matches_batch_labels(spark, sf001):
         f"FROM ({D.CLEAN_DOSE_SERIES_SQL})"
     )
     assert_same_rows(labels, duck(sf001), sql, ["facility_id", "year", "month"], rel=1e-12)
+
+
+def test_drop_alert_stream_on_odd_rows(spark, odd_dir):
+    work = tempfile.mkdtemp(prefix="paneljet-test-stream-")
+    SD.run_drop_alert_stream(table_stream(spark, odd_dir, "dose_reports"), work).awaitTermination()
+    labels = SD.current_labels(spark, work).select(
+        "facility_id", "year", "month", "completion_rate", "completion_rate_pct_change", "vaccine_drop_flag"
+    )
+    sql = (
+        "SELECT facility_id, year, month, completion_rate, completion_rate_pct_change, vaccine_drop_flag "
+        f"FROM ({D.CLEAN_DOSE_SERIES_SQL})"
+    )
+    assert_same_rows(labels, duck(odd_dir), sql, ["facility_id", "year", "month"], rel=1e-12)
