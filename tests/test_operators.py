@@ -177,3 +177,23 @@ def test_prediction_lead_skips_unlabelled_months(spark):
     assert [r.predicted for r in out] == [1, 0, 0]
     assert [r.cyclone_pm1 for r in out] == [1, 1, 1] and [r.cyclone_conc_or_lag1 for r in out] == [0, 1, 1]
     assert out[1].cyclone_lag2 == 0
+
+
+def test_late_report_delay_bands(spark):
+    from paneljet.plans.doses import late_report_audit
+
+    # Reports for January 2020 (the period ends at 2020-02-01 00:00); arrival times made up for the test.
+    arrivals = [
+        "2020-01-31 23:59:59.999999",  # a microsecond early: delay -1
+        "2020-02-01 00:00:00",  # 0
+        "2020-04-01 00:00:00",  # 60 (leap year)
+        "2020-04-02 00:00:00",  # 61
+        "2020-05-01 00:00:00",  # 90
+        "2020-05-02 12:00:00",  # 91
+    ]
+    rows = [(i, 1, "p", 2020, "Jan", 1.0, 1.0, ts) for i, ts in enumerate(arrivals)]
+    schema = "report_id long, facility_id long, province string, year int, month string, rota1 double, rota2 double, reported_at string"
+    df = spark.createDataFrame(rows, schema).withColumn("reported_at", F.col("reported_at").cast("timestamp_ntz"))
+    r = late_report_audit(df).first()
+    assert (r.n, r.early, r.on_time, r.late, r.very_late, r.max_delay_days) == (6, 1, 2, 2, 1, 91)
+    assert r.very_late_pct == 16.67
