@@ -50,3 +50,33 @@ def test_feature_table_keeps_only_lagged_weather(spark, sf001):
     assert [r.position for r in rows] == list(range(1, len(names) + 1))
     assert names == FEATURE_COLUMNS and not {"tp", "temperature_avg", "rh"} & set(names)
     assert jd.build_features(spark, sf001).columns == names
+
+
+def test_facility_panel_lags_are_calendar_months(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from paneljet.jobs import data as jd
+    from paneljet.sources.tables import DOSE_REPORTS_SCHEMA, FACILITIES_SCHEMA
+
+    # One made-up facility reporting January, February and April 2016 (March missing),
+    # with a later resubmission of February that replaces the first one.
+    folder = tempfile.mkdtemp(prefix="paneljet-test-tables-")
+    t0 = dt.datetime(2016, 6, 1)
+    reports = [
+        (1, 7, "Alvora", "D", 2016, "Jan", 10.0, 5.0, t0, "f.xlsx", None),
+        (2, 7, "Alvora", "D", 2016, "Feb", 20.0, 6.0, t0, "f.xlsx", None),
+        (3, 7, "Alvora", "D", 2016, "Feb", 21.0, 7.0, t0 + dt.timedelta(days=1), "f.xlsx", None),
+        (4, 7, "Alvora", "D", 2016, "Apr", 40.0, 8.0, t0, "f.xlsx", None),
+    ]
+    spark.createDataFrame(reports, DOSE_REPORTS_SCHEMA).write.parquet(os.path.join(folder, "dose_reports.parquet"))
+    facilities = [(7, "Posto", "D", "alvora", 100, dt.date(2000, 1, 1))]
+    spark.createDataFrame(facilities, FACILITIES_SCHEMA).write.parquet(os.path.join(folder, "facilities.parquet"))
+    rows = {(r.year, r.month): r for r in jd.facility_monthly_panel(spark, folder).collect()}
+    assert len(rows) == 120
+    assert (rows[(2016, 3)].reported, rows[(2016, 3)].rota1) == (0, None)
+    assert rows[(2016, 2)].rota1 == 21.0  # the later resubmission wins
+    assert rows[(2016, 4)].rota1_lag2 == 21.0 and rows[(2016, 4)].rota2_lag1 is None
+    assert rows[(2016, 5)].rota2_lag1 == 8.0 and rows[(2016, 5)].rota1_lag2 is None
+    assert rows[(2016, 3)].completion_rate is None and rows[(2016, 4)].completion_rate == 8.0 / 21.0
