@@ -80,3 +80,32 @@ def test_facility_panel_lags_are_calendar_months(spark):
     assert rows[(2016, 4)].rota1_lag2 == 21.0 and rows[(2016, 4)].rota2_lag1 is None
     assert rows[(2016, 5)].rota2_lag1 == 8.0 and rows[(2016, 5)].rota1_lag2 is None
     assert rows[(2016, 3)].completion_rate is None and rows[(2016, 4)].completion_rate == 8.0 / 21.0
+
+
+def test_load_dose_reports_quarantines_with_reasons(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from paneljet.jobs import data as jd
+    from paneljet.jobs.common import job_dir
+    from paneljet.sources.tables import DOSE_REPORTS_SCHEMA
+
+    # Made-up reports: one valid row delivered twice, and rows breaking each rule.
+    folder = tempfile.mkdtemp(prefix="paneljet-test-tables-")
+    t = dt.datetime(2020, 3, 1)
+    reports = [
+        (1, 7, " Gondaré ", "D", 2020, "Jan", 10.0, 5.0, t, "f.xlsx", None),
+        (1, 7, " Gondaré ", "D", 2020, "Jan", 10.0, 5.0, t, "f.xlsx", None),
+        (2, 7, "Gondare", "D", None, "Jan", 1.0, 1.0, t, "f.xlsx", None),
+        (3, None, None, "D", 2020, "jan", 1.0, 1.0, t, "f.xlsx", None),
+        (4, 7, "Gondare", "D", 2020, None, 1.0, 1.0, t, "f.xlsx", None),
+    ]
+    spark.createDataFrame(reports, DOSE_REPORTS_SCHEMA).write.parquet(os.path.join(folder, "dose_reports.parquet"))
+    clean = jd.load_dose_reports(spark, folder).collect()
+    assert [(r.report_id, r.province, r.month, r.period) for r in clean] == [(1, "gondare", 1, dt.date(2020, 1, 1))]
+    quarantine = spark.read.parquet(job_dir(spark, "dose_reports_quarantine", folder))
+    reasons = {r.report_id: r.reason for r in quarantine.collect()}
+    assert reasons == {2: "year_null", 3: "month_invalid;facility_null;province_null", 4: "month_null"}
+    counts = spark.read.parquet(job_dir(spark, "dose_reports_load_counts", folder)).first()
+    assert (counts.rows_read, counts.rows_kept, counts.rows_quarantined) == (5, 1, 3)
