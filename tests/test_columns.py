@@ -109,3 +109,34 @@ def test_load_dose_reports_quarantines_with_reasons(spark):
     assert reasons == {2: "year_null", 3: "month_invalid;facility_null;province_null", 4: "month_null"}
     counts = spark.read.parquet(job_dir(spark, "dose_reports_load_counts", folder)).first()
     assert (counts.rows_read, counts.rows_kept, counts.rows_quarantined) == (5, 1, 3)
+
+
+def test_incremental_table_ledger_and_replay(spark):
+    import datetime as dt
+    import os
+    import tempfile
+
+    from paneljet.plans.incremental import CurrentSubmissionTable
+    from paneljet.sources.tables import DOSE_REPORTS_SCHEMA
+
+    def batch(rows):
+        return spark.createDataFrame(rows, DOSE_REPORTS_SCHEMA)
+
+    t = dt.datetime(2020, 3, 1)
+    first = batch([(1, 7, "p", "D", 2020, "Jan", 10.0, 5.0, t, "f", None)])
+    # A late resubmission for the same facility-month, and an older copy that must not win.
+    second = batch(
+        [
+            (2, 7, "p", "D", 2020, "Jan", 11.0, 6.0, t + dt.timedelta(days=30), "f", None),
+            (0, 7, "p", "D", 2020, "Jan", 9.0, 4.0, t - dt.timedelta(days=30), "f", None),
+        ]
+    )
+    table = CurrentSubmissionTable(spark, os.path.join(tempfile.mkdtemp(prefix="paneljet-test-upsert-"), "current"))
+    assert table.last_batch() == (None, None) and table.read() is None
+    table.apply(2020, first)
+    table.apply(2021, second)
+    after = sorted(tuple(r) for r in table.read().select("report_id", "rota1").collect())
+    table.apply(2021, second)
+    again = sorted(tuple(r) for r in table.read().select("report_id", "rota1").collect())
+    assert after == again == [(2, 11.0)]
+    assert table.last_batch()[0] == 2021
