@@ -264,13 +264,8 @@ def link_documents(
         .select("id", "size", "copies", "prefix", "second", "third")
     )
     postings = unique.select("id", "size", "copies", F.posexplode("prefix").alias("at", "token"))
-    tokens = (
-        postings.groupBy(F.col("token").alias("of_token"))
-        .agg(F.count("*").alias("documents"), F.max(F.struct("copies", (-F.col("id")).alias("first"))).alias("top"))
-        .where("documents > 1")
-        .select("of_token", "documents", (-F.col("top.first")).alias("centre"))
-    )
-    matched = stored(postings.join(tokens, F.col("token") == F.col("of_token")).select("token", "id", "size", "at", "documents", "centre"))
+    tokens = postings.groupBy(F.col("token").alias("of_token")).agg(F.count("*").alias("documents")).where("documents > 1")
+    matched = stored(postings.join(tokens, F.col("token") == F.col("of_token")).drop("of_token"))
 
     # Pairs of tokens with few documents: sizes and positions must leave room for enough shared tokens.
     group = matched.where(F.col("documents") <= few).groupBy("token").agg(F.collect_list(F.struct("id", "size", "at")).alias("group"))
@@ -291,7 +286,11 @@ def link_documents(
         .where(F.arrays_overlap("second_a", "second_b") & F.arrays_overlap("third_a", "third_b"))
         .select("a", "b")
     )
-    cells = stored(matched.where(F.col("documents") > few).select("centre", "id").distinct())
+    common_tokens = matched.where(F.col("documents") > few)
+    centres = common_tokens.groupBy("token").agg(F.max(F.struct("copies", -F.col("id"))).alias("top"))
+    cells = stored(
+        common_tokens.join(centres.select("token", (-F.col("top.col2")).alias("centre")), "token").select("centre", "id").distinct()
+    )
 
     ids = candidates.select("a").union(candidates.select("b")).union(cells.select("id")).union(cells.select("centre")).distinct().toDF("id")
     sets = _sets(docs, ids, similarity)
