@@ -170,12 +170,13 @@ def fit_language_model(
     """Learn from ``text`` and ``lang`` of about ``sample_documents`` documents per language.
 
     The sample takes documents whose hashed id falls below a share that each
-    language's count sets; nulls in either column are left out.
+    language's count sets; nulls in either column are left out. The counts, a row
+    per language, are broadcast, so texts stay where they are.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(id_column, "lang", "text")
     totals = known.groupBy(F.col("lang").alias("of_lang")).count()
     place = F.pmod(F.xxhash64(id_column), F.lit(1_000_003)) / 1_000_003
-    sample = known.join(totals, F.col("lang") == F.col("of_lang")).where(place < sample_documents / F.col("count"))
+    sample = known.join(F.broadcast(totals), F.col("lang") == F.col("of_lang")).where(place < sample_documents / F.col("count"))
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
