@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # How a byte-level BPE model cuts a text into pre-tokens before merging.
@@ -220,7 +221,7 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["id", "tokens"])
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    rows = docs.withColumnRenamed(id_column, "id").select("id", "text")
+    rows = docs.select(F.col(id_column).alias("id"), "text")
     return rows.mapInArrow(encode, f"id {id_type}, tokens array<int>").withColumnRenamed("id", id_column)
 
 

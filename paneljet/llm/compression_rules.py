@@ -20,6 +20,7 @@ import numpy as np
 import pandas as pd
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from paneljet.llm.tables import text_bytes
 
@@ -131,5 +132,5 @@ def judge_documents(docs: DataFrame, bands: CompressionBands = CompressionBands(
         f"id {id_type}, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
         "base_failed boolean, kept boolean, compression double, stray_chunks double"
     )
-    rows = text_bytes(docs.withColumnRenamed(id_column, "id"), "id")
+    rows = text_bytes(docs, F.col(id_column).alias("id"))
     return rows.mapInPandas(judge, schema).withColumnRenamed("id", id_column)

@@ -226,5 +226,5 @@ def predict_languages(docs: DataFrame, model: LanguageModel, vocabulary: bytes,
             yield pd.DataFrame({"id": batch["id"], "lang_pred": names, "score": shares})
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    rows = docs.withColumnRenamed(id_column, "id").select("id", "text")
+    rows = docs.select(F.col(id_column).alias("id"), "text")
     return rows.mapInPandas(predict, f"id {id_type}, lang_pred string, score double").withColumnRenamed("id", id_column)

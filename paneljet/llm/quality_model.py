@@ -83,7 +83,7 @@ def document_statistics(docs: DataFrame, id_column: str = "doc_id") -> DataFrame
             yield pd.DataFrame({"id": batch["id"], "stats": stats})
 
     id_type = docs.schema[id_column].dataType.simpleString()
-    rows = text_bytes(docs.withColumnRenamed(id_column, "id"), "id")
+    rows = text_bytes(docs, F.col(id_column).alias("id"))
     return rows.mapInPandas(compute, f"id {id_type}, stats array<double>").withColumnRenamed("id", id_column)
 
 

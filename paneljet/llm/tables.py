@@ -30,6 +30,6 @@ def fold(id_column: str, folds: int, held_out: int) -> Column:
     return F.coalesce(remainder == held_out, F.lit(False))
 
 
-def text_bytes(docs: DataFrame, *keep: str) -> DataFrame:
+def text_bytes(docs: DataFrame, *keep: str | Column) -> DataFrame:
     """The named columns and the text as UTF-8 bytes (null stays null)."""
     return docs.select(*keep, F.col("text").cast("binary").alias("text"))

@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 from paneljet.llm.bpe import BytePairCodec, codec
 
 LEAF_CHARACTERS = 400
-_LEAF = re.compile(r".{%d}[^ \n]*?\S(?=[ \n])|.+" % LEAF_CHARACTERS, re.DOTALL)
+_LEAF = re.compile(r".{%d,}?\S(?=[ \n])|.+" % LEAF_CHARACTERS, re.DOTALL)
 
 
 def count_tokens(text: str, bpe: BytePairCodec) -> int:

@@ -18,6 +18,7 @@ is the share of toxic labels.
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
@@ -31,8 +32,9 @@ from pyspark.sql import functions as F
 from paneljet.llm.tables import stored, text_bytes
 
 GRAM = 5
+START = 9
 WINDOW = 60
-OVERLAP = 8
+OVERLAP = 16
 _TAIL = b"\n" * 40
 
 
@@ -102,21 +104,22 @@ def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return weights
 
 
-def _grams(text: bytes) -> set[bytes]:
-    return {text[i : i + GRAM] for i in range(len(text) - GRAM + 1)}
+def _grams(word: bytes) -> set[bytes]:
+    """All short byte sequences of a word between spaces, and its longer beginning."""
+    return {word[i : i + GRAM] for i in range(len(word) - GRAM + 1)} | {word[:START]}
+
+
+def _words(text: bytes) -> set[bytes]:
+    return {b" " + word + b" " for word in text.split()}
 
 
 def _marked_parts(word: bytes, marks: set[bytes]) -> list[bytes]:
     """The stretches of a word that grams of ``marks`` cover."""
-    parts, end = [], -1
-    for i in range(len(word) - GRAM + 1):
-        if word[i : i + GRAM] in marks:
-            if i <= end:
-                parts[-1] += word[end : i + GRAM]
-            else:
-                parts.append(word[i : i + GRAM])
-            end = i + GRAM
-    return parts
+    covered = bytearray(len(word))
+    for gram in _grams(word) & marks:
+        at = word.find(gram)
+        covered[at : at + len(gram)] = b"x" * len(gram)
+    return [word[m.start() : m.end()] for m in re.finditer(b"x+", covered)]
 
 
 def _class_counts(sample: DataFrame, items) -> DataFrame:
@@ -176,7 +179,7 @@ def fit_toxicity_model(
     )
     typical = F.col("toxic") / n1 > 7 * F.col("ordinary") / n0
     found = (
-        _class_counts(sample, _grams)
+        _class_counts(sample, lambda text: set().union(*map(_grams, _words(text))))
         .where((F.col("toxic") > 0) & typical & (surprise > min_evidence**2))
         .select("item", F.sqrt(surprise).alias("evidence"))
         .orderBy(F.desc("evidence"), "item")
@@ -186,14 +189,15 @@ def fit_toxicity_model(
     marks = {bytes(row["item"]) for row in found if 3 * row["evidence"] >= found[0]["evidence"]}
 
     def parts(text: bytes) -> set[bytes]:
-        found = {part for word in set(text.split()) for part in _marked_parts(b" " + word + b" ", marks)}
-        return found or {b" " + word for word in text.split() if not _grams(b" " + word + b" ") & marks}
+        """Marked parts of the words, and the words that have none."""
+        return {part for word in _words(text) for part in _marked_parts(word, marks) or (word[:-1],)}
 
     counted = stored(_class_counts(sample, parts))
     marked = F.col("toxic") / n1 > F.col("ordinary") / n0
     toxic_parts = counted.where(marked).orderBy(F.desc("toxic"), "item").limit(1_000).collect()
     ordinary_parts = counted.where(~marked).orderBy(F.desc("ordinary"), "item").limit(1_000).collect()
-    toxic = b"".join(bytes(r["item"]) for r in reversed(toxic_parts) if _grams(bytes(r["item"])) & marks)[-dictionary_bytes:]
+    known = [bytes(r["item"]) for r in reversed(toxic_parts)]
+    toxic = b"".join(part for part in known if _grams(part) & marks)[-dictionary_bytes:]
     ordinary = b"".join(bytes(r["item"]) for r in reversed(ordinary_parts))[-max(len(toxic), 8) :]
     model = ToxicityModel(toxic or b" ", ordinary or b" ", prior)
 

@@ -1,0 +1,287 @@
+"""Corpus operators against brute force, round trips and held-out rows.
+
+All texts, URLs and vectors here are made up for the tests.
+"""
+
+from __future__ import annotations
+
+import os
+import random
+from itertools import combinations
+
+import numpy as np
+import pytest
+from pyspark.sql import functions as F
+
+from paneljet.llm import bpe, compression_rules, language_model, mixing, quality_model, toxicity_model
+from paneljet.llm.components import connected_components
+from paneljet.llm.jobs import tokenizer_file
+from paneljet.llm.shingle_join import Similarity, keep_one_of_each, link_documents
+from paneljet.llm.token_counts import CountTree, apply_edits, build_trees
+from paneljet.llm.url_filter import judge_urls
+from paneljet.llm.vector_graph import link_vectors
+
+SCHEMA = "doc_id long, text string, lang string, source string, score string, id string, tokens string"
+
+
+@pytest.fixture(scope="module")
+def vocabulary() -> str:
+    return bpe.read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
+
+
+@pytest.fixture(scope="module")
+def pieces() -> bytes:
+    with open(tokenizer_file("byte_bpe_multi_50k.tiktoken"), "rb") as file:
+        return file.read()
+
+
+def sentences(seed: int, count: int, words: str = "sun river stone quiet letter green morning paper window bread") -> str:
+    rng = random.Random(seed)
+    return " ".join(rng.choice(words.split()) + str(rng.randrange(30)) * (rng.random() < 0.3) for _ in range(count))
+
+
+@pytest.fixture(scope="module")
+def odd_docs(spark):
+    """Null, empty, blank, very long, repeated and oddly spaced texts, with columns that clash with results."""
+    texts = [None, "", " \n\t ", "one", sentences(1, 60_000), "x" * 50_000, "a\x1cb \u00a0 漢字 <|endoftext|>", "same text", "same text"]
+    rows = [(i, t, None, None, "clash", "clash", "clash") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows + rows[-1:] + [(None, "no id", "en", "s", None, None, None)], SCHEMA)
+
+
+def operators(vocabulary: str, pieces: bytes) -> dict:
+    flat = np.zeros(len(quality_model.STATISTICS))
+    languages = language_model.LanguageModel(["en"], np.zeros((len(language_model.pieces_of(pieces)), 1)) - 10)
+    return {
+        "quality": lambda d: quality_model.score_quality(
+            quality_model.document_statistics(d), quality_model.QualityModel(flat, None, None, 0.3)
+        ),
+        "rules": compression_rules.judge_documents,
+        "links": link_documents,
+        "toxicity": lambda d: toxicity_model.with_toxicity(d, toxicity_model.ToxicityModel(b" bad", b" good")),
+        "mix": lambda d: mixing.mix_documents(
+            sizes := d.select("doc_id", "source", mixing.word_count(F.col("text")).alias("size")), mixing.source_targets(sizes)
+        ),
+        "encode": lambda d: bpe.decode_documents(bpe.encode_documents(d, vocabulary), vocabulary),
+        "languages": lambda d: language_model.predict_languages(d, languages, pieces),
+        "counts": lambda d: apply_edits(
+            build_trees(d.withColumn("edits", F.expr("array(struct(5 start, 2 removed, 'new ' inserted))")), vocabulary), vocabulary
+        ),
+        "urls": lambda d: judge_urls(d, d.sparkSession.sql("SELECT 'a.com' host, '/' path, 'block' verdict"), url_column="text"),
+    }
+
+
+@pytest.mark.parametrize(
+    "name", ["quality", "rules", "links", "toxicity", "mix", "encode", "languages", "counts", "urls"]
+)
+def test_odd_rows_and_empty_tables(odd_docs, vocabulary, pieces, name):
+    run = operators(vocabulary, pieces)[name]
+    rows = run(odd_docs).collect()
+    assert len(rows) == odd_docs.count()
+    same = [tuple(r) for r in rows if r["doc_id"] == 8]
+    assert len(same) == 2
+    assert name == "mix" or same[0] == same[1]
+    assert run(odd_docs.limit(0)).count() == 0
+
+
+def test_quality_model_tells_junk_from_prose(spark):
+    good = [(i, sentences(i, 30 + i % 90) + ".", 1) for i in range(300)]
+    bad = [(1000 + i, "### " + " ".join(["WIN!!"] * (20 + i % 50)) + sentences(i, 5), 0) for i in range(150)]
+    docs = spark.createDataFrame(good + bad, "doc_id long, text string, label int")
+    stats = quality_model.document_statistics(docs).join(docs.select("doc_id", "label"), "doc_id")
+    model = quality_model.fit_quality_model(stats.where("doc_id % 3 <> 0"))
+    held_out = quality_model.score_quality(stats.where("doc_id % 3 = 0"), model).collect()
+    assert np.mean([(r["score"] >= 0.5) == (r["label"] == 1) for r in held_out]) > 0.97
+
+
+def test_density_difference_matches_the_plain_formula():
+    rng = np.random.default_rng(0)
+    x = rng.normal(size=(200, 3)) @ rng.normal(size=(3, 3))
+    density = quality_model.ClassDensity.from_moments(200, x.sum(0), x.T @ x, 0.2)
+    covariance = np.cov(x.T, bias=True) * 0.8
+    covariance[np.diag_indices(3)] /= 0.8
+    d = x - x.mean(0)
+    expected = -0.5 * np.einsum("ni,ij,nj->n", d, np.linalg.inv(covariance), d) - 0.5 * np.log(np.linalg.det(covariance))
+    assert np.allclose(density.log_density(x), expected)
+
+
+def test_repeated_words_against_brute_force():
+    rng = random.Random(5)
+    for _ in range(300):
+        words = [rng.choice([b"a", b"b"]) for _ in range(rng.randrange(40))]
+        runs = [tuple(words[i : i + 8]) for i in range(len(words) - 7)]
+        again = {i + k for i, run in enumerate(runs) if runs.count(run) > 1 for k in range(8)}
+        assert compression_rules.repeated_words(words) == len(again)
+
+
+def test_compression_bands_reject_repetition_and_noise(spark):
+    rng = random.Random(1)
+    noise = " ".join("".join(chr(rng.randrange(0x4E00, 0x9FFF)) for _ in range(9)) for _ in range(300))
+    loop = " ".join(f"{i % 7} again and again" for i in range(400))
+    prose = " ".join(sentences(i, 12, " ".join(str(rng.random())[2:8] for _ in range(400))) for i in range(40))
+    rows = spark.createDataFrame([(0, prose), (1, noise), (2, loop)], "doc_id long, text string")
+    assert [r["kept"] for r in compression_rules.judge_documents(rows).orderBy("doc_id").collect()] == [True, False, False]
+
+
+def brute_components(texts: dict, words: int, least: int) -> dict:
+    sets = {}
+    for i, text in texts.items():
+        found = (text or "").encode().lower().split()
+        sets[i] = {tuple(found[k : k + words]) for k in range(max(1, len(found) - words + 1))} if found else set()
+    component = {i: i for i in texts}
+    for a, b in combinations(sorted(texts), 2):
+        if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= least * len(sets[a] | sets[b]):
+            x, y = sorted((component[a], component[b]))
+            component = {i: x if c == y else c for i, c in component.items()}
+    return component
+
+
+@pytest.mark.parametrize(("words", "least", "few"), [(3, 90, 32), (5, 80, 2), (2, 60, 3)])
+def test_links_against_brute_force(spark, words, least, few):
+    rng = random.Random(words)
+    passage = sentences(99, 30)
+    texts = {0: None, 1: "", 2: "Two Words", 3: "two words"}
+    for i in range(4, 120):
+        base = sentences(i % 12, 60).split()
+        for _ in range(rng.randrange(5)):
+            base[rng.randrange(60)] = f"edit{rng.randrange(1000)}"
+        texts[i] = " ".join(base) + (" " + passage if i % 3 == 0 else "")
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    linked = link_documents(docs, Similarity(words, least), few=few, block=7)
+    assert {r["doc_id"]: r["component_id"] for r in linked.collect()} == brute_components(texts, words, least)
+    assert keep_one_of_each(docs, linked).count() == len(set(brute_components(texts, words, least).values()))
+
+
+def test_components_of_a_long_chain(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
+    found = {r["id"]: r["component"] for r in connected_components(links).collect()}
+    assert found == {i: 0 for i in range(1, 61)} | {101: 100}
+
+
+def test_toxicity_on_held_out_rows(spark):
+    rows = []
+    for i in range(600):
+        text = sentences(i, 40).split()
+        if i % 5 == 0:
+            text[i % 40] = ["dreadfool", "nastyhead"][i % 2]
+        rows.append((i, " ".join(text), int(i % 5 == 0)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    sample = toxicity_model.training_sample(docs.drop("label"), docs.where("doc_id % 3 <> 0").select("doc_id", "label"))
+    scored = toxicity_model.with_toxicity(docs, toxicity_model.fit_toxicity_model(sample)).where("doc_id % 3 = 0").collect()
+    assert np.mean([(r["score"] >= 0.3) == (r["label"] == 1) for r in scored]) > 0.97
+
+
+def test_pivotal_method_keeps_totals_and_expectations():
+    rng = np.random.default_rng(1)
+    fractions = np.array([0.3, 0.4, 0.8, 0.7, 0.8])
+    total = np.zeros(5)
+    for _ in range(4_000):
+        settled, left = mixing.settle(fractions, rng.random(5))
+        assert left == -1
+        assert settled.sum() == pytest.approx(3)
+        total += settled
+    assert np.allclose(total / 4_000, fractions, atol=0.04)
+
+
+def test_mix_meets_targets_across_tree_levels(spark):
+    sizes = spark.range(4_000).selectExpr(
+        "id AS doc_id", "CASE WHEN id % 10 < 6 THEN 'big' WHEN id % 10 < 9 THEN 'mid' END AS source", "50 + id % 100 AS size"
+    )
+    targets = mixing.source_targets(sizes)
+    mix = mixing.mix_documents(sizes, targets, group_rows=50, fan_in=4).toPandas()
+    assert mix.groupby("source", dropna=False)["target"].first().sum() == pytest.approx(mix["size"].sum())
+    for _, rows in mix.groupby("source", dropna=False):
+        assert abs((rows["copies"] * rows["size"]).sum() / rows["target"].iloc[0] - 1) < 0.01
+    assert mix["copies"].max() <= 3
+    again = mixing.mix_documents(sizes.repartition(7), targets, group_rows=50, fan_in=4).toPandas()
+    key = ["doc_id", "copies"]
+    assert mix[key].sort_values("doc_id").values.tolist() == again[key].sort_values("doc_id").values.tolist()
+
+
+def test_capped_targets_are_shared_out_again(spark):
+    sizes = spark.createDataFrame([(1, "a", 1), (2, "b", 50), (3, "c", 49), (4, None, 0)], "doc_id long, source string, size long")
+    found = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
+    assert found == {"a": 3.0, "b": pytest.approx(97 * 2 / 3), "c": pytest.approx(97 / 3), None: 0.0}
+
+
+def test_bpe_equals_the_tokenizers_library(vocabulary):
+    from tokenizers import Tokenizer
+
+    reference = Tokenizer.from_str(vocabulary)
+    codec = bpe.codec(vocabulary)
+    rng = random.Random(2)
+    parts = [*"abcdeth .,!?'s\n\t", "  ", "the", "ing", "é", "漢", "٣", "\x1f", "\u3000", "<|endoftext|>", "aaaa", "👩‍👧"]
+    for _ in range(3_000):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(40)))
+        ids = codec.encode(text)
+        assert ids.tolist() == reference.encode(text, add_special_tokens=False).ids
+        assert codec.decode(ids).decode() == text
+
+
+def test_edited_counts_equal_counting_again(vocabulary):
+    codec = bpe.codec(vocabulary)
+    rng = random.Random(4)
+    parts = [*"ab'st .!1\n\t", "  ", "the ", "\x1c", "\u00a0", "don't ", " paper"]
+    for _ in range(300):
+        text = "".join(rng.choice(parts) for _ in range(rng.randrange(2_000)))
+        tree = CountTree.of(text, codec)
+        for _ in range(4):
+            text, _ = tree.edit(text, rng.randrange(2_100), rng.randrange(60), rng.choice(["", " x", "word", "\n\n"]), codec)
+            assert tree.tokens == len(codec.encode(text))
+    long = sentences(1, 20_000)
+    tree = CountTree.of(long, codec)
+    long, encoded = tree.edit(long, 60_000, 10, "a few words", codec)
+    assert tree.tokens == len(codec.encode(long))
+    assert encoded < 2_000
+
+
+def test_url_rules_against_brute_force(spark):
+    rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/e", "block"), ("net", "/e", "allow")]
+    hosts = ["example.com", "WWW.example.com", "m.www.example.com", "notexample.com", "a.net", "net", "", "x.org"]
+    urls = [f"https://{h}{p}" for h in hosts for p in ("", "/", "/en", "/en/", "/en/1?q=/es/", "/es#/en/", "/fr")] + [None, "no scheme", "a://b://c/d"]
+    table = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = judge_urls(table, spark.createDataFrame(rules, "host string, path string, verdict string"), default="none")
+    for row in found.collect():
+        fits = [
+            (len(h + p), len(h), v == "block", v)
+            for h, p, v in rules
+            if ("." + row["host"]).endswith("." + h) and row["path"].startswith(p)
+        ]
+        assert row["verdict"] == (max(fits)[-1] if fits else "none"), row
+
+
+def test_languages_on_held_out_rows(spark, pieces):
+    words = {"en": "the river and quiet morning with stone", "de": "der Fluss und ruhiger Morgen mit Stein", "xx": "zor vakka imli quetzo brin"}
+    rows = [(i, sentences(i, 12, words[lang]), lang) for i, lang in enumerate([*words] * 40)] + [(900, "12 34 !", "en")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_model.fit_language_model(docs.where("doc_id % 4 <> 2"), pieces)
+    found = language_model.predict_languages(docs, model, pieces).join(docs.select("doc_id", "lang"), "doc_id").collect()
+    assert all(r["lang_pred"] == ("und" if r["doc_id"] == 900 else r["lang"]) for r in found)
+
+
+def test_forward_sum_counts_every_segmentation(pieces):
+    vocabulary = language_model.pieces_of(pieces)
+    lattice = language_model.Lattice.of([b"there", b"a"], vocabulary)
+    weights = np.linspace(0.1, 1, len(vocabulary))[:, None]
+    every = {p: vocabulary.automaton.get(p) for p in {" there"[i:j] for i in range(6) for j in range(i + 1, 7)} if p in vocabulary.automaton}
+
+    def total(text: str) -> float:
+        return 1.0 if not text else sum(weights[i, 0] * total(text[len(p) :]) for p, i in every.items() if text.startswith(p))
+
+    assert lattice.forward(weights)[lattice.last[0], 0] == pytest.approx(total(" there"))
+
+
+def test_vector_links_against_brute_force(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(1_500, 24))
+    x[700:1_000] = x[rng.integers(0, 40, 300)] + 0.12 * rng.normal(size=(300, 24))
+    x[1_000:1_100] = x[5]
+    rows = [(i, v.tolist()) for i, v in enumerate(x)] + [(2_000, None), (2_001, [0.0] * 24), (2_002, [float("nan")] * 24), (2_003, [1.0, 2.0]), (2_004, [None, 1.0])]
+    found = link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), 0.95).toPandas().set_index("vec_id")
+    unit = x.astype(np.float32).astype(float)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    counts = found["n_links"].to_numpy()[np.argsort(found.index)]
+    assert (counts[:1_500] <= links).all()
+    assert counts[:1_500].sum() > 0.95 * links.sum()
+    assert (found.loc[2_000:, "n_links"] == 0).all()
+    assert found.loc[2_000:, "kept"].all()
