@@ -58,9 +58,13 @@ def round_half_even(col: Column | str, digits: int = 2) -> Column:
     return F.bround(_c(col).cast("double"), digits)
 
 
-def round_percent(col: Column | str, digits: int = 2) -> Column:
-    """100 x the share, rounded half to even."""
-    return round_half_even(_c(col) * 100.0, digits)
+def round_percent(part: Column | str, whole: Column | str, digits: int = 2) -> Column:
+    """``part`` in percent of ``whole``, rounded half to even; null when ``whole`` is 0.
+
+    The part is multiplied first: 23 of 160 is then exactly 14.375, a tie.
+    """
+    whole = _c(whole).cast("double")
+    return round_half_even(100.0 * _c(part) / F.when(whole != 0, whole), digits)
 
 
 def erfc(col: Column | str) -> Column:

@@ -48,7 +48,7 @@ def load_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def dedupe_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the current submission per facility-month."""
     (raw,) = tables(spark, data_dir, "dose_reports")
-    return materialized(spark, data_dir, "current_submissions", lambda: D.dedupe_dose_reports(raw))
+    return materialized(spark, data_dir, "current_submissions", lambda: D.dedupe_dose_reports(raw), ("dose_reports",))
 
 
 def clean_dose_series(spark: SparkSession, data_dir: str) -> DataFrame:

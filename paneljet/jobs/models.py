@@ -1,31 +1,33 @@
 """Model jobs: training matrix, splits, base learners, the stacked classifier,
 its evaluation, scoring and attributions.
 
-The final stacked model (seed 42, all labelled rows, full learner sizes)
-is fitted once per process and data folder, saved below the checkpoint folder
-and reused by every job that scores or explains with it.
-
-Repeated cross-validation fits 25 stacked models per experiment (5 seeds x 5
-folds), each of them 24 base fits and a meta fit. Those jobs run with
-``CV_PROFILE`` - the same learners with fewer and shallower trees - so a grid
-finishes in minutes on a small cluster; pass ``profile=FULL_PROFILE`` to
-the evaluation functions for the full sizes.
+The final stacked model (seed 42, all labelled rows) is fitted once per version
+of the input tables and kept in the state folder, with the names and order of its
+features. Every job that scores or explains with it loads it from there, in later
+processes too.
+
+Repeated cross-validation runs 5 seeds x 5 folds. The stacked classifier needs 24
+base fits and a meta fit for each of them, so its reports are long jobs to be run
+on their own; the same reports exist for the logistic learner alone.
 """
 
 from __future__ import annotations
 
+import os
 import threading
 import uuid
+from functools import reduce
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import ieee_divide, round_percent
-from paneljet.jobs.common import job_dir, write_parquet
+from paneljet.jobs.common import input_version, job_dir, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.models import attributions as A
-from paneljet.models.evaluation import calibration_table, cv_means, holdout_scores, repeated_cv_many, stacked_fit
+from paneljet.models.evaluation import calibration_table, cv_means, holdout_scores, logistic_fit as logistic_trainer, repeated_cv_many, stacked_fit
 from paneljet.models.features import (
     FEATURE_SETS,
     FULL_SET,
@@ -48,28 +50,21 @@ from paneljet.models.splits import fold_table, stratified_split as split_of
 from paneljet.models.stacking import StackedModel, StackedClassifier
 from paneljet.operators.spec import PROVINCE_MONTH
 from paneljet.plans.reports import EXPORT_FLAGS, scored_with_exposure
-from paneljet.session import checkpoint_dir, run_dir
+from paneljet.session import checkpoint_dir, run_dir, state_dir
 
 FINAL_SEED = 42
 CV_SEEDS = (0, 1, 2, 3, 4)
 CV_FOLDS = 5
-CV_PROFILE = FULL_PROFILE.lighter(
-    forest_trees=10,
-    forest_depth=5,
-    boost_rounds=5,
-    boost_depth=3,
-    logistic_iterations=100,
-    logistic_tolerance=1e-6,
-)
 THRESHOLD_LABELS = {"drop_5": 0.05, "drop_10": None, "drop_15": 0.15, "drop_20": 0.20}
 
 _LOCK = threading.Lock()
+_FITTING = threading.Lock()
 _MODELS: dict = {}
 _CV: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, *parts)
+    return (spark.sparkContext.applicationId, input_version(spark, data_dir), *parts)
 
 
 def _features(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
@@ -84,17 +79,23 @@ def _train(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[str]]:
 
 
 def final_model(spark: SparkSession, data_dir: str) -> StackedModel:
-    """The seed-42 stacked model on all labelled rows, fitted once and saved."""
+    """The seed-42 stacked model on all labelled rows, loaded if it is stored and else fitted and stored."""
     key = _key(spark, data_dir, "final")
-    with _LOCK:
-        model = _MODELS.get(key)
-    if model is None:
-        train, names = _train(spark, data_dir)
-        model = StackedClassifier(FINAL_SEED, 5, FULL_PROFILE).fit(train, names)
-        model.save(run_dir(spark, f"final_model-{uuid.uuid4().hex[:8]}"))
-        with _LOCK:
-            _MODELS[key] = model
-    return model
+    with _FITTING:
+        if key not in _MODELS:
+            stored = state_dir(spark, f"final_model-{key[1]}")
+            try:
+                folder = spark.read.parquet(os.path.join(stored, "current")).first()["folder"]
+            except AnalysisException as error:
+                if error.getCondition() != "PATH_NOT_FOUND":
+                    raise
+                train, names = _train(spark, data_dir)
+                folder = os.path.join(stored, uuid.uuid4().hex)
+                StackedClassifier(FINAL_SEED, 5, FULL_PROFILE).fit(train, names).save(folder)
+                # Named only when complete; a run that fails before leaves no half model to load.
+                spark.range(1).select(F.lit(folder).alias("folder")).write.mode("append").parquet(os.path.join(stored, "current"))
+            _MODELS[key] = StackedModel.load(spark, folder)
+        return _MODELS[key]
 
 
 # --- matrix, splits ---------------------------------------------------------------------
@@ -218,28 +219,39 @@ def predictions_with_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def overlap_shares(preds: DataFrame) -> DataFrame:
+    """Percent of true positives, and of all rows, in each exposure window, with the confusion counts."""
+    windows = {"concurrent": "cyclone_exposure", "lag1": "cyclone_lag1", "conc_or_lag1": "cyclone_conc_or_lag1", "pm1": "cyclone_pm1"}
+    hit = (F.col("actual") == 1) & (F.col("predicted") == 1)
+    hits = [round_percent(F.count_if(hit & (F.col(c) == 1)), F.count_if(hit)).alias(f"tp_with_{n}_pct") for n, c in windows.items()]
+    rates = [round_percent(F.sum(c), F.count(c)).alias(f"exposure_{n}_rate_pct") for n, c in windows.items()]
+    return preds.agg(F.count_if(hit).alias("tp_total"), *hits, *rates, *confusion_aggs(F.col("actual"), F.col("predicted")))
+
+
 def true_positive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shares of true positives, and of all scored rows, in four exposure windows."""
-    preds = predictions_with_exposure(spark, data_dir)
-    windows = {"concurrent": "cyclone_exposure", "lag1": "cyclone_lag1", "conc_or_lag1": "cyclone_conc_or_lag1", "pm1": "cyclone_pm1"}
-    tp_row = (F.col("actual") == 1) & (F.col("predicted") == 1)
-    aggs = [F.count_if(tp_row).alias("tp_total")]
-    for name, col in windows.items():
-        aggs.append(F.count_if(tp_row & (F.col(col) == 1)).alias(f"__tp_{name}"))
-        aggs.append(F.avg(F.col(col).cast("double")).alias(f"__all_{name}"))
-    aggs += confusion_aggs(F.col("actual"), F.col("predicted"))
-    wide = preds.agg(*aggs)
-    cols = [F.col("tp_total")]
-    for name in windows:
-        share = F.when(F.col("tp_total") > 0, F.col(f"__tp_{name}") / F.col("tp_total"))
-        cols.append(round_percent(share).alias(f"tp_with_{name}_pct"))
-    for name in windows:
-        cols.append(round_percent(F.col(f"__all_{name}")).alias(f"exposure_{name}_rate_pct"))
-    out = wide.select(*cols, "tn", "fp", "fn", "tp")
+    out = overlap_shares(predictions_with_exposure(spark, data_dir)).select(
+        "tp_total", *[f"tp_with_{n}_pct" for n in ("concurrent", "lag1", "conc_or_lag1", "pm1")],
+        *[f"exposure_{n}_rate_pct" for n in ("concurrent", "lag1", "conc_or_lag1", "pm1")], "tn", "fp", "fn", "tp",
+    )
     path = write_parquet(out, job_dir(spark, "true_positive_overlap", data_dir))
     return spark.read.parquet(path)
 
 
+def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every feature row with the stored final model; write and return the scores."""
+    feats = feature_table(spark, data_dir)
+    model = final_model(spark, data_dir)
+    missing = [name for name in model.feature_names if name not in feats.columns]
+    if missing:
+        raise ValueError(f"the table lacks features of the model: {', '.join(missing)}")
+    rows = training_frame(feats.withColumn("__any", F.lit(1.0)), model.feature_names, extra=[LABEL], label="__any")
+    scored = model.transform(rows).select(
+        *KEY, F.col(LABEL).cast("int").alias("actual"), "proba", (F.col("proba") > 0.5).cast("int").alias("predicted")
+    )
+    return spark.read.parquet(write_parquet(scored, job_dir(spark, "saved_model_scores", data_dir)))
+
+
 def holdout_scored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test-part scores of the stacked model fitted on the 70% part (seed 42),
     computed once per process and data folder."""
@@ -316,7 +328,7 @@ def cross_validate_many(
     spark: SparkSession,
     data_dir: str,
     experiments: list[tuple[str, str]],
-    profile: LearnerProfile = CV_PROFILE,
+    profile: LearnerProfile = FULL_PROFILE,
     seeds=CV_SEEDS,
     k: int = CV_FOLDS,
 ) -> dict[tuple[str, str], DataFrame]:
@@ -351,7 +363,7 @@ def cross_validate(
     data_dir: str,
     feature_set: str = "full",
     label: str = "drop_10",
-    profile: LearnerProfile = CV_PROFILE,
+    profile: LearnerProfile = FULL_PROFILE,
     seeds=CV_SEEDS,
     k: int = CV_FOLDS,
 ) -> DataFrame:
@@ -394,6 +406,37 @@ def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def _logistic_cv(spark: SparkSession, data_dir: str, experiments: list[tuple[str, str]]) -> DataFrame:
+    """Repeated cross-validation of the logistic learner: per (feature_set, label, seed, fold, metric), means with null seed."""
+    feats = with_threshold_labels(feature_table(spark, data_dir))
+    runs = {}
+    for feature_set, label in experiments:
+        names = present_features(feats, FEATURE_SETS[feature_set])
+        runs[feature_set, label] = (training_frame(feats, names, label=label), logistic_trainer())
+    parts = [
+        result.select(F.lit(feature_set).alias("feature_set"), F.lit(label).alias("label"), "seed", "fold", "metric", "value")
+        for (feature_set, label), result in repeated_cv_many(runs, CV_SEEDS, CV_FOLDS).items()
+    ]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def logistic_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Metrics of the logistic learner on every fold of 5 seeds x 5 folds, and their two-level means."""
+    return _logistic_cv(spark, data_dir, [("full", "drop_10")]).select("seed", "fold", "metric", "value")
+
+
+def logistic_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated metrics of the logistic learner on all features and on weather alone."""
+    results = _logistic_cv(spark, data_dir, [("full", "drop_10"), ("weather_only", "drop_10")])
+    return results.where("seed IS NULL").select("feature_set", "metric", "value")
+
+
+def logistic_drop_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean cross-validated metrics of the logistic learner for drops of 5, 10, 15 and 20 percent."""
+    results = _logistic_cv(spark, data_dir, [("full", label) for label in THRESHOLD_LABELS])
+    return results.where("seed IS NULL").select("label", "metric", "value")
+
+
 def select_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full and weather-only feature lists restricted to the feature table's
     columns, in their defined order, with 1-based positions among present names."""

@@ -1,8 +1,8 @@
 """Incremental and streaming jobs over the raw tables.
 
 Each job runs its stream to completion over what the table folder holds
-(``availableNow`` trigger), with progress and state in a checkpoint below the
-shared work folder, and returns the table the stream maintains.
+(``availableNow`` trigger), with progress and state below the folder for kept
+state, so that the next process goes on where it stopped, and returns the table the stream maintains.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneljet.jobs.common import job_dir, tables, write_parquet
+from paneljet.jobs.common import job_dir, kept_dir, tables, write_parquet
 from paneljet.plans.incremental import CurrentSubmissionTable, arrival_year_batches
 from paneljet.streaming import doses as SD
 from paneljet.streaming import weather as SW
@@ -18,25 +18,22 @@ from paneljet.streaming.sources import table_stream
 
 
 def incremental_dose_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge dose reports batch by batch (calendar year of arrival, in order) into
-    the stored current-submission table; the last batch is applied twice to show
-    that a re-run is harmless."""
+    """Merge dose reports, one calendar year of arrival after the other, into the
+    stored current-submission table and compact it."""
     (raw,) = tables(spark, data_dir, "dose_reports")
     bounds = raw.agg(F.min(F.year("reported_at")).alias("lo"), F.max(F.year("reported_at")).alias("hi")).first()
-    table = CurrentSubmissionTable(spark, job_dir(spark, "current_submissions_incremental", data_dir))
+    table = CurrentSubmissionTable(spark, kept_dir(spark, "current_submissions", data_dir, "dose_reports"))
     if bounds["lo"] is None:
         return spark.createDataFrame([], "facility_id bigint, year int, month int, report_id bigint, rota1 double, rota2 double, reported_at timestamp_ntz")
-    batches = arrival_year_batches(raw, range(int(bounds["lo"]), int(bounds["hi"]) + 1))
-    for batch_no, batch in batches:
-        table.apply(batch_no, batch)
-    last_no, last_batch = batches[-1]
-    table.apply(last_no, last_batch)
+    for _, batch in arrival_year_batches(raw, range(int(bounds["lo"]), int(bounds["hi"]) + 1)):
+        table.apply(batch)
+    table.compact()
     return table.read()
 
 
 def stream_dose_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running canonical province-month totals of current submissions, by stream."""
-    work = job_dir(spark, "stream_dose_totals", data_dir)
+    work = kept_dir(spark, "stream_dose_totals", data_dir, "dose_reports")
     query = SD.run_dose_totals_stream(table_stream(spark, data_dir, "dose_reports"), work)
     query.awaitTermination()
     path = write_parquet(SD.dose_totals(spark, work), job_dir(spark, "stream_dose_totals_result", data_dir))
@@ -45,7 +42,7 @@ def stream_dose_monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly weather rollup maintained by stream."""
-    work = job_dir(spark, "stream_weather_monthly", data_dir)
+    work = kept_dir(spark, "stream_weather_monthly", data_dir, "weather_readings")
     query = SW.run_weather_stream(table_stream(spark, data_dir, "weather_readings"), work)
     query.awaitTermination()
     return SW.weather_rollup(spark, work)
@@ -53,7 +50,7 @@ def stream_weather_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_facility_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current 10% drop alerts of facilities, maintained by a stateful stream."""
-    work = job_dir(spark, "stream_drop_alerts", data_dir)
+    work = kept_dir(spark, "stream_drop_alerts", data_dir, "dose_reports")
     query = SD.run_drop_alert_stream(table_stream(spark, data_dir, "dose_reports"), work)
     query.awaitTermination()
     path = write_parquet(SD.drop_alerts(spark, work), job_dir(spark, "stream_drop_alerts_result", data_dir))

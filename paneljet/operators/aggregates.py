@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from paneljet.functions.arith import chi_square_p_value, round_half_even
+from paneljet.functions.arith import chi_square_p_value, round_half_even, round_percent
 
 
 def monthly_rollup(df: DataFrame, keys: Sequence[str], sums: Sequence[str], means: Sequence[str]) -> DataFrame:
@@ -55,8 +55,8 @@ def exposure_rates(counts: DataFrame) -> DataFrame:
         {
             "n_exposed": (F.col("b") + F.col("d")).cast("bigint"),
             "n_unexposed": (F.col("a") + F.col("c")).cast("bigint"),
-            "missing_rate_exposed_pct": round_half_even(exposed * 100.0, 2),
-            "missing_rate_unexposed_pct": round_half_even(unexposed * 100.0, 2),
+            "missing_rate_exposed_pct": round_percent(d, b + d),
+            "missing_rate_unexposed_pct": round_percent(c, a + c),
             "diff_pct": round_half_even((exposed - unexposed) * 100.0, 2),
         }
     )

@@ -120,5 +120,5 @@ def global_mean_impute(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     The means come from one global aggregate that Spark evaluates once as a
     scalar subquery; the rows themselves are not moved to one partition.
     """
-    means = df.agg(*[F.avg(c).alias(c) for c in cols])
-    return df.withColumns({c: F.coalesce(F.col(c), means.select(c).scalar()) for c in cols})
+    means = df.agg(F.struct(*[F.avg(c).alias(c) for c in cols]).alias("means")).scalar()
+    return df.withColumns({c: F.coalesce(F.col(c), means[c]) for c in cols})

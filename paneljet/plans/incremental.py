@@ -1,23 +1,20 @@
 """Incremental maintenance of the current-submission table.
 
-Batches of newly arrived dose reports are merged into a stored table keyed by
-(facility_id, year, month): a row replaces the stored one when its
-(reported_at, report_id) is greater. The merge is a ``max`` per key over the
-stored rows and the batch, so it is idempotent (re-applying a batch changes
-nothing) and order-independent (any batch order gives the same table as one
-full rebuild).
-
-Each applied batch writes a new snapshot folder and appends a row to a ledger
-table; readers take the snapshot of the highest applied batch. Nothing is
-overwritten or deleted, so a failed batch leaves the previous snapshot intact
-and can simply be run again.
+Batches of newly arrived dose reports are reduced to one row per (facility_id,
+year, month) and appended to the stored table; readers take the row with the
+greatest (reported_at, report_id) of each key. So batches may come in any order
+and be applied again, and the table equals one full rebuild.
+
+``compact`` writes the current rows as a new version, so that storage and reads
+don't grow with the number of batches. Versions are numbered upwards and listed
+in a small table; nothing is overwritten or deleted.
 """
 
 from __future__ import annotations
 
 import os
-import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,55 +23,43 @@ from paneljet.plans.doses import latest_submissions, valid_reports
 CURRENT_COLUMNS = ["facility_id", "year", "month", "report_id", "rota1", "rota2", "reported_at"]
 
 
-def merge_current(stored: DataFrame | None, batch: DataFrame) -> DataFrame:
-    """Stored current submissions merged with a batch of raw reports."""
-    incoming = latest_submissions(valid_reports(batch)).select(*CURRENT_COLUMNS)
-    if stored is None:
-        return incoming
-    both = stored.select(*CURRENT_COLUMNS).unionByName(incoming)
-    merged = both.groupBy("facility_id", "year", "month").agg(
-        F.max(F.struct("reported_at", "report_id", "rota1", "rota2")).alias("m")
-    )
-    return merged.select("facility_id", "year", "month", "m.report_id", "m.rota1", "m.rota2", "m.reported_at")
-
-
 class CurrentSubmissionTable:
-    """A stored current-submission table with a ledger of applied batches."""
+    """A stored current-submission table below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self.ledger_path = os.path.join(path, "_ledger")
 
-    def _ledger(self) -> DataFrame | None:
+    def _read(self, name: str) -> DataFrame | None:
+        """A table below the path, or ``None`` if it was never written."""
         try:
-            return self.spark.read.parquet(self.ledger_path)
-        except Exception:
+            return self.spark.read.parquet(os.path.join(self.path, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
-    def last_batch(self) -> tuple[int | None, str | None]:
-        """The highest applied batch number and its snapshot folder."""
-        ledger = self._ledger()
-        if ledger is None:
-            return None, None
-        row = ledger.orderBy(F.col("batch").desc(), F.col("applied_at").desc()).select("batch", "snapshot").first()
-        return (row["batch"], row["snapshot"]) if row else (None, None)
+    def version(self) -> int:
+        """The version that batches go to; 0 until the table is first compacted."""
+        versions = self._read("versions")
+        return 0 if versions is None else versions.agg(F.max("version")).first()[0]
 
     def read(self) -> DataFrame | None:
-        _, snapshot = self.last_batch()
-        return self.spark.read.parquet(snapshot) if snapshot else None
-
-    def apply(self, batch_no: int, batch: DataFrame) -> str:
-        """Merge one batch, write a new snapshot, record it in the ledger."""
-        merged = merge_current(self.read(), batch)
-        snapshot = os.path.join(self.path, f"snapshot-{batch_no:06d}-{uuid.uuid4().hex[:8]}")
-        merged.write.parquet(snapshot)
-        entry = self.spark.range(1).select(
-            F.lit(int(batch_no)).alias("batch"),
-            F.lit(snapshot).alias("snapshot"),
-            F.current_timestamp().alias("applied_at"),
-        )
-        entry.write.mode("append").parquet(self.ledger_path)
-        return snapshot
+        """The current submissions, or ``None`` before the first batch."""
+        rows = self._read(f"rows-{self.version():06d}")
+        return None if rows is None else latest_submissions(rows).select(*CURRENT_COLUMNS)
+
+    def apply(self, batch: DataFrame) -> None:
+        """Append a batch of raw reports."""
+        rows = latest_submissions(valid_reports(batch)).select(*CURRENT_COLUMNS)
+        rows.write.mode("append").parquet(os.path.join(self.path, f"rows-{self.version():06d}"))
+
+    def compact(self) -> None:
+        """Write the current rows as the next version. No batch may be applied meanwhile."""
+        rows, following = self.read(), self.version() + 1
+        if rows is not None:
+            rows.write.mode("overwrite").parquet(os.path.join(self.path, f"rows-{following:06d}"))
+            entry = self.spark.range(1).select(F.lit(following).alias("version"))
+            entry.write.mode("append").parquet(os.path.join(self.path, "versions"))
 
 
 def arrival_year_batches(reports: DataFrame, years) -> list[tuple[int, DataFrame]]:

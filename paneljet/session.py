@@ -3,14 +3,12 @@
 Jobs that persist an intermediate table (the feature table, a fitted model,
 streaming progress) write it below the folder that the cluster names in
 ``spark.checkpoint.dir``. That folder must be shared storage on a cluster.
-Only a local-mode session without the setting gets a private scratch folder,
-which is what tests and single-machine runs use.
+Only a local-mode session without the setting uses a folder below the warehouse.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -28,6 +26,7 @@ def recommended_conf(cores: int = 8) -> dict[str, str]:
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -37,8 +36,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session.
 
     Reads ``spark.checkpoint.dir`` (or a folder set with ``setCheckpointDir``).
-    When neither is set and the session runs in local mode, a private folder is
-    created and registered; a cluster session without the setting is an error,
+    When neither is set and the session runs in local mode, a folder below the
+    warehouse is registered; a cluster session without the setting is an error,
     because a machine-local folder is not visible to other executors.
     """
     sc = spark.sparkContext
@@ -54,9 +53,23 @@ def checkpoint_dir(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; point it at shared storage so that "
             "written intermediate tables survive the loss of an executor"
         )
-    local = tempfile.mkdtemp(prefix="paneljet-checkpoint-")
-    sc.setCheckpointDir(local)
-    return sc.getCheckpointDir() or local
+    sc.setCheckpointDir(os.path.join(_warehouse(spark), "paneljet-checkpoints"))
+    return sc.getCheckpointDir()
+
+
+def _warehouse(spark: SparkSession) -> str:
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def state_dir(spark: SparkSession, name: str) -> str:
+    """Where state called ``name`` outlives the process: stream progress, kept tables, fitted models.
+
+    The folder is named by ``spark.paneljet.state.dir``; by default it lies below
+    ``spark.checkpoint.dir`` or, without that, below the warehouse folder.
+    """
+    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or _warehouse(spark)
+    base = spark.conf.get("spark.paneljet.state.dir", None) or os.path.join(shared, "paneljet-state")
+    return os.path.join(base, name)
 
 
 def run_dir(spark: SparkSession, name: str) -> str:

@@ -1,8 +1,9 @@
 """CSV sources and sinks with a header row.
 
 Numbers are written so that they read back equal: Spark writes doubles with
-their shortest round-trip form and infinity as ``Infinity``; nulls are empty
-fields.
+their shortest round-trip form and infinity as ``Infinity``. Nulls are empty
+fields and empty strings are quoted; spaces around a value and line breaks in it
+are kept.
 """
 
 from __future__ import annotations
@@ -16,7 +17,10 @@ from pyspark.sql import types as T
 _OPTIONS = {
     "header": "true",
     "nullValue": "",
-    "emptyValue": "",
+    "emptyValue": '""',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "escape": '"',
     "dateFormat": "yyyy-MM-dd",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "positiveInf": "Infinity",
@@ -30,7 +34,10 @@ def read_csv_table(spark: SparkSession, path: str, schema: T.StructType | None =
 
     Pass ``schema`` in production; without it every column is a string.
     """
-    reader = spark.read.options(**_OPTIONS).option("mode", "FAILFAST")
+    # An unquoted empty field becomes the null value, a quoted one the empty value;
+    # they must differ to tell null from an empty string.
+    apart = {"nullValue": "\0", "emptyValue": "", "multiLine": "true", "mode": "FAILFAST"}
+    reader = spark.read.options(**_OPTIONS | apart)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)

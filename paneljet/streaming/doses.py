@@ -12,35 +12,33 @@ simply wins its key when its (reported_at, report_id) is greater.
 from __future__ import annotations
 
 import os
-import sys
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from paneljet.plans.doses import canonical_province_totals, valid_reports
-
-# Ship this module's batch functions to Python workers by value.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from paneljet.operators.spec import FACILITY_MONTH
+from paneljet.plans.doses import canonical_province_totals, derive_series, valid_reports
 
 _KEY = ["facility_id", "year", "month", "__solo"]
 
 
-def latest_per_key_stream(reports: DataFrame) -> DataFrame:
+def latest_per_key_stream(reports: DataFrame, require_facility: bool = False, require_province: bool = True) -> DataFrame:
     """Streaming aggregation: the current submission of each facility-month
     (reports without a facility are their own key)."""
-    valid = valid_reports(reports, require_facility=False, require_province=True)
+    valid = valid_reports(reports, require_facility=require_facility, require_province=require_province)
     keyed = valid.withColumn("__solo", F.when(F.col("facility_id").isNull(), F.col("report_id")))
     return keyed.groupBy(*_KEY).agg(
         F.max(F.struct("reported_at", "report_id", "province", "rota1", "rota2")).alias("latest")
     )
 
 
-def run_dose_totals_stream(reports: DataFrame, work_dir: str, available_now: bool = True):
+def run_dose_totals_stream(
+    reports: DataFrame,
+    work_dir: str,
+    available_now: bool = True,
+    require_facility: bool = False,
+    require_province: bool = True,
+):
     """Start (or resume) the stream; changed keys are appended to ``work_dir/changes``."""
     changes = os.path.join(work_dir, "changes")
 
@@ -48,7 +46,7 @@ def run_dose_totals_stream(reports: DataFrame, work_dir: str, available_now: boo
         batch.withColumn("epoch", F.lit(int(epoch_id))).write.mode("append").parquet(changes)
 
     writer = (
-        latest_per_key_stream(reports)
+        latest_per_key_stream(reports, require_facility, require_province)
         .writeStream.outputMode("update")
         .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
         .foreachBatch(append)
@@ -57,160 +55,35 @@ def run_dose_totals_stream(reports: DataFrame, work_dir: str, available_now: boo
     return writer.start()
 
 
+def current_submissions(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The current submission of every key recorded so far."""
+    changes = spark.read.parquet(os.path.join(work_dir, "changes"))
+    return changes.groupBy(*_KEY).agg(F.max("latest").alias("latest")).select("facility_id", "year", "month", "latest.*")
+
+
 def dose_totals(spark: SparkSession, work_dir: str) -> DataFrame:
     """Province-month totals of the current submissions recorded so far."""
-    changes = spark.read.parquet(os.path.join(work_dir, "changes"))
-    current = changes.groupBy(*_KEY).agg(F.max("latest").alias("latest")).select(
-        "year", "month", "latest.province", "latest.rota1", "latest.rota2"
-    )
+    current = current_submissions(spark, work_dir).select("year", "month", "province", "rota1", "rota2")
     totals = canonical_province_totals(current)
     return totals.select("province", "year", "month", F.col("reports").cast("bigint"), "rota1", "rota2")
 
 
 # --- facility drop alerts -------------------------------------------------------------
 
-ALERT_SCHEMA = T.StructType(
-    [
-        T.StructField("facility_id", T.LongType()),
-        T.StructField("year", T.IntegerType()),
-        T.StructField("month", T.IntegerType()),
-        T.StructField("completion_rate", T.DoubleType()),
-        T.StructField("completion_rate_pct_change", T.DoubleType()),
-        T.StructField("vaccine_drop_flag", T.IntegerType()),
-        T.StructField("version", T.LongType()),
-    ]
-)
-
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("periods", T.ArrayType(T.IntegerType())),
-        T.StructField("arrived", T.ArrayType(T.LongType())),
-        T.StructField("report_ids", T.ArrayType(T.LongType())),
-        T.StructField("rota1", T.ArrayType(T.DoubleType())),
-        T.StructField("rota2", T.ArrayType(T.DoubleType())),
-        T.StructField("version", T.LongType()),
-    ]
-)
-
-
-def _ieee(num: np.ndarray, den: np.ndarray) -> np.ndarray:
-    """IEEE division; NaN (0/0, inf/inf, missing operands) stands for null."""
-    with np.errstate(divide="ignore", invalid="ignore"):
-        return num / den
-
-
-def facility_labels(periods: np.ndarray, rota1: np.ndarray, rota2: np.ndarray):
-    """Completion rate, its change and the 10% drop label of one facility's series
-    (rows in period order; NaN stands for a missing value)."""
-    n = len(periods)
-    lag2 = np.full(n, np.nan)
-    if n > 2:
-        lag2[2:] = rota1[:-2]
-    rate = _ieee(rota2, lag2)
-    prev = np.full(n, np.nan)
-    if n > 1:
-        prev[1:] = rate[:-1]
-    change = _ieee(rate, prev) - 1.0
-    flag = np.where(change <= -0.10, 1, 0)
-    return rate, change, flag
-
-
-def _update_facility(key, batches, state):
-    """Merge a facility's new reports into its state and emit its current labels."""
-    facility_id = key[0]
-    if state.exists:
-        s = state.get
-        table = pd.DataFrame(
-            {"period": s[0], "arrived": s[1], "report_id": s[2], "rota1": s[3], "rota2": s[4]}
-        )
-        version = s[5]
-    else:
-        table = pd.DataFrame(columns=["period", "arrived", "report_id", "rota1", "rota2"])
-        version = 0
-    parts = [table]
-    for pdf in batches:
-        parts.append(
-            pd.DataFrame(
-                {
-                    "period": pdf["year"].astype("int64") * 12 + pdf["month"].astype("int64") - 1,
-                    "arrived": pdf["arrived"].astype("int64"),
-                    "report_id": pdf["report_id"].astype("int64"),
-                    "rota1": pdf["rota1"].astype("float64"),
-                    "rota2": pdf["rota2"].astype("float64"),
-                }
-            )
-        )
-    rows = pd.concat(parts, ignore_index=True)
-    rows = rows.sort_values(["period", "arrived", "report_id"]).drop_duplicates("period", keep="last")
-    periods = rows["period"].to_numpy(dtype="int64")
-    r1 = rows["rota1"].to_numpy(dtype="float64")
-    r2 = rows["rota2"].to_numpy(dtype="float64")
-    version += 1
-    state.update(
-        (
-            periods.tolist(),
-            rows["arrived"].astype("int64").tolist(),
-            rows["report_id"].astype("int64").tolist(),
-            [None if np.isnan(x) else float(x) for x in r1],
-            [None if np.isnan(x) else float(x) for x in r2],
-            version,
-        )
-    )
-    rate, change, flag = facility_labels(periods, r1, r2)
-    yield pd.DataFrame(
-        {
-            "facility_id": np.full(len(periods), facility_id, dtype="int64"),
-            "year": (periods // 12).astype("int32"),
-            "month": (periods % 12 + 1).astype("int32"),
-            "completion_rate": np.where(np.isnan(rate), None, rate),
-            "completion_rate_pct_change": np.where(np.isnan(change), None, change),
-            "vaccine_drop_flag": flag.astype("int32"),
-            "version": np.full(len(periods), version, dtype="int64"),
-        }
-    )
-
 
 def run_drop_alert_stream(reports: DataFrame, work_dir: str, available_now: bool = True):
-    """Per-facility state of current submissions; each micro-batch appends the
-    labels of the facilities it touched to ``work_dir/labels``."""
-    valid = valid_reports(reports).select(
-        "facility_id",
-        "year",
-        "month",
-        "report_id",
-        # Microseconds since the epoch without any time zone (reported_at has none).
-        F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), F.col("reported_at")).alias(
-            "arrived"
-        ),
-        "rota1",
-        "rota2",
-    )
-    labels_path = os.path.join(work_dir, "labels")
-
-    def append(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("append").parquet(labels_path)
-
-    stateful = valid.groupBy("facility_id").applyInPandasWithState(
-        _update_facility, ALERT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        stateful.writeStream.outputMode("update")
-        .option("checkpointLocation", os.path.join(work_dir, "checkpoint"))
-        .foreachBatch(append)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start()
+    """Keep every facility-month's current submission; changed ones are appended to ``work_dir/changes``."""
+    return run_dose_totals_stream(reports, work_dir, available_now, require_facility=True, require_province=False)
 
 
 def current_labels(spark: SparkSession, work_dir: str) -> DataFrame:
-    """Each facility's labels from its latest emitted version."""
-    labels = spark.read.parquet(os.path.join(work_dir, "labels"))
-    latest = labels.groupBy("facility_id").agg(F.max("version").alias("version"))
-    return labels.join(latest, ["facility_id", "version"]).dropDuplicates(["facility_id", "year", "month"])
+    """Completion rate, its change and the 10% drop label of the current submissions recorded so far."""
+    current = current_submissions(spark, work_dir).select("facility_id", "year", "month", "rota1", "rota2")
+    return derive_series(current, FACILITY_MONTH).select(
+        "facility_id", "year", "month", "completion_rate", "completion_rate_pct_change", "vaccine_drop_flag"
+    )
 
 
 def drop_alerts(spark: SparkSession, work_dir: str) -> DataFrame:
     """Facility-months whose completion rate currently shows a 10% drop."""
-    return current_labels(spark, work_dir).where(F.col("vaccine_drop_flag") == 1).select(
-        "facility_id", "year", "month", "completion_rate", "completion_rate_pct_change", "vaccine_drop_flag"
-    )
+    return current_labels(spark, work_dir).where(F.col("vaccine_drop_flag") == 1)

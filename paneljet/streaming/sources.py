@@ -1,21 +1,21 @@
 """Streaming reads of the raw tables.
 
-A table folder is read as a file stream restricted to one table's files, with
-its declared schema (streams cannot infer schemas). New files dropped into the
-folder arrive as new micro-batches.
+A stream follows exactly the path that the batch reader reads: one Parquet file
+or a folder of part files, where new files arrive as new micro-batches. Streams
+cannot infer schemas, so the declared one is used.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paneljet.sources.tables import SCHEMAS
+from paneljet.sources.tables import SCHEMAS, table_path
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``folder`` (``name.parquet`` or
-    ``name*.parquet`` parts)."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    """Stream table ``name`` of ``folder``."""
+    reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(files_per_trigger))
-    return reader.parquet(folder)
+    # Braces make it a pattern of one name: a stream's plain path can't be a single file.
+    return reader.parquet(table_path(folder, f"{{{name}}}"))

@@ -132,11 +132,10 @@ def test_incremental_table_ledger_and_replay(spark):
         ]
     )
     table = CurrentSubmissionTable(spark, os.path.join(tempfile.mkdtemp(prefix="paneljet-test-upsert-"), "current"))
-    assert table.last_batch() == (None, None) and table.read() is None
-    table.apply(2020, first)
-    table.apply(2021, second)
-    after = sorted(tuple(r) for r in table.read().select("report_id", "rota1").collect())
-    table.apply(2021, second)
-    again = sorted(tuple(r) for r in table.read().select("report_id", "rota1").collect())
-    assert after == again == [(2, 11.0)]
-    assert table.last_batch()[0] == 2021
+    assert table.read() is None
+    other = batch([(9, 8, "p", "D", 2020, "Jan", 1.0, 1.0, t, "f", None)])
+    for step in (second, first, table.compact, second, other, table.compact, first):
+        step() if callable(step) else table.apply(step)
+    # Late, repeated and older batches give what one rebuild gives.
+    assert sorted(tuple(r) for r in table.read().select("report_id", "rota1").collect()) == [(2, 11.0), (9, 1.0)]
+    assert table.version() == 2

@@ -16,11 +16,15 @@ from paneljet.streaming.sources import table_stream
 
 
 def _split_by_arrival(src_dir: str, name: str, column: str, cut) -> str:
-    """Copy a table into two part files (before / from ``cut``) in a new folder."""
+    """A new folder whose table is itself a folder, holding the rows before ``cut``; the other rows.
+
+    A neighbour with a similar name must be ignored."""
     table = pq.read_table(os.path.join(src_dir, f"{name}.parquet"))
     out = tempfile.mkdtemp(prefix="paneljet-test-arrivals-")
     early = pc.less(table[column], cut)
-    pq.write_table(table.filter(early), os.path.join(out, f"{name}-part1.parquet"))
+    os.mkdir(os.path.join(out, f"{name}.parquet"))
+    pq.write_table(table.filter(early), os.path.join(out, f"{name}.parquet", "part1.parquet"))
+    pq.write_table(table, os.path.join(out, f"{name}_old.parquet"))
     late = table.filter(pc.invert(early))
     return out, late
 
@@ -32,7 +36,7 @@ def test_dose_totals_stream_resumes(spark, sf001):
     work = tempfile.mkdtemp(prefix="paneljet-test-stream-")
     SD.run_dose_totals_stream(table_stream(spark, folder, "dose_reports", 1), work).awaitTermination()
     partial = SD.dose_totals(spark, work).count()
-    pq.write_table(late, os.path.join(folder, "dose_reports-part2.parquet"))
+    pq.write_table(late, os.path.join(folder, "dose_reports.parquet", "part2.parquet"))
     SD.run_dose_totals_stream(table_stream(spark, folder, "dose_reports", 1), work).awaitTermination()
     # A third start finds nothing new and must not change the result.
     SD.run_dose_totals_stream(table_stream(spark, folder, "dose_reports", 1), work).awaitTermination()
@@ -44,7 +48,7 @@ def test_weather_stream_resumes(spark, sf001):
     folder, late = _split_by_arrival(sf001, "weather_readings", "year", 2020)
     work = tempfile.mkdtemp(prefix="paneljet-test-stream-")
     SW.run_weather_stream(table_stream(spark, folder, "weather_readings"), work).awaitTermination()
-    pq.write_table(late, os.path.join(folder, "weather_readings-part2.parquet"))
+    pq.write_table(late, os.path.join(folder, "weather_readings.parquet", "part2.parquet"))
     SW.run_weather_stream(table_stream(spark, folder, "weather_readings"), work).awaitTermination()
     from paneljet.plans.weather import CLEAN_WEATHER_MONTHLY_SQL
 
@@ -57,7 +61,7 @@ def test_drop_alert_stream_matches_batch_labels(spark, sf001):
     folder, late = _split_by_arrival(sf001, "dose_reports", "reported_at", dt.datetime(2019, 6, 1))
     work = tempfile.mkdtemp(prefix="paneljet-test-stream-")
     SD.run_drop_alert_stream(table_stream(spark, folder, "dose_reports"), work).awaitTermination()
-    pq.write_table(late, os.path.join(folder, "dose_reports-part2.parquet"))
+    pq.write_table(late, os.path.join(folder, "dose_reports.parquet", "part2.parquet"))
     SD.run_drop_alert_stream(table_stream(spark, folder, "dose_reports"), work).awaitTermination()
     labels = SD.current_labels(spark, work).select(
         "facility_id", "year", "month", "completion_rate", "completion_rate_pct_change", "vaccine_drop_flag"
