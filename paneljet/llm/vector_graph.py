@@ -162,10 +162,12 @@ def vector_links(vectors: DataFrame, least: float, cell_rows: int = 500, max_piv
             for row, near in zip(graph, lists):
                 row[: len(near)] = near
             pairs = range_search(x, graph, least)
-        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
-        cosine = (x[pairs[:, 0]] * x[pairs[:, 1]]).sum(1)
-        a, b = ids[pairs[cosine >= least]].T
-        return pd.DataFrame({"a": a, "b": b})
+        low, high = pairs.min(1), pairs.max(1)
+        low, high = np.divmod(np.unique((low * len(ids) + high)[low < high]), len(ids))
+        blocks = [slice(i, i + 20_000) for i in range(0, len(low), 20_000)]
+        exact = [np.einsum("nd,nd->n", x[low[block]], x[high[block]]) >= least for block in blocks]
+        near = np.concatenate([np.empty(0, bool), *exact])
+        return pd.DataFrame({"a": ids[low[near]], "b": ids[high[near]]})
 
     members = cells.join(graph, "id")
     return members.groupBy("cell").applyInPandas(search, "a long, b long").distinct()
