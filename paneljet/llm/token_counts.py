@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 
 from paneljet.llm.bpe import BytePairCodec, codec
 
-LEAF_CHARACTERS = 400
+LEAF_CHARACTERS = 128
 _LEAF = re.compile(r".{%d,}?\S(?=[ \n])|.+" % LEAF_CHARACTERS, re.DOTALL)
 
 
