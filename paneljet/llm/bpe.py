@@ -30,6 +30,7 @@ from pyspark.sql import types as T
 # How a byte-level BPE model cuts a text into pre-tokens before merging.
 PRE_TOKEN = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 CACHE_ENTRIES = 400_000
+BATCH_ROWS = 1_000
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -203,9 +204,16 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id") -> DataFrame:
+def _decoded(bpe: BytePairCodec, ids: np.ndarray) -> str:
+    return bpe.decode(ids.astype(np.int64)).decode("utf-8", "replace")
+
+
+def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id", round_trip: bool = False) -> DataFrame:
     """One row per document: its id and ``tokens`` (array of token ids).
 
+    With ``round_trip`` also ``text``, decoded from the tokens by the same task,
+    which spares a second process with a vocabulary of its own.
+
     ``vocabulary`` is the content of the vocabulary file. Null texts count as
     empty and have no tokens. Repeated rows are encoded each; extra columns are
     dropped.
@@ -215,14 +223,20 @@ def encode_documents(docs: DataFrame, vocabulary: str, id_column: str = "doc_id"
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe = codec(shared.value)
         for batch in batches:
-            found = [bpe.encode(text.as_py() or "") for text in batch.column(1)]
-            ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
-            values = pa.array(np.concatenate([np.empty(0, np.int32), *found]))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.ListArray.from_arrays(pa.array(ends), values)], ["id", "tokens"])
+            for start in range(0, batch.num_rows, BATCH_ROWS):
+                ids, texts = batch.slice(start, BATCH_ROWS).columns
+                found = [bpe.encode(text.as_py() or "") for text in texts]
+                ends = np.cumsum([0, *map(len, found)]).astype(np.int32)
+                values = pa.array(np.concatenate([np.empty(0, np.int32), *found]))
+                columns = {"id": ids, "tokens": pa.ListArray.from_arrays(pa.array(ends), values)}
+                if round_trip:
+                    columns["text"] = pa.array([_decoded(bpe, tokens) for tokens in found], pa.string())
+                yield pa.RecordBatch.from_pydict(columns)
 
     id_type = docs.schema[id_column].dataType.simpleString()
+    schema = f"id {id_type}, tokens array<int>" + (", text string" if round_trip else "")
     rows = docs.select(F.col(id_column).alias("id"), "text")
-    return rows.mapInArrow(encode, f"id {id_type}, tokens array<int>").withColumnRenamed("id", id_column)
+    return rows.mapInArrow(encode, schema).withColumnRenamed("id", id_column)
 
 
 def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
@@ -242,8 +256,7 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
             texts = []
             for i in range(len(lists)):
                 ids = lists[i].values
-                data = b"" if ids is None else bpe.decode(ids.to_numpy(zero_copy_only=False).astype(np.int64))
-                texts.append(data.decode("utf-8", "replace"))
+                texts.append("" if ids is None else _decoded(bpe, ids.to_numpy(zero_copy_only=False)))
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, "text"])
 
     return encoded.mapInArrow(decode, T.StructType([*encoded.schema, T.StructField("text", T.StringType())]))

@@ -83,8 +83,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document; digests of the ids and of the decoded text."""
     vocabulary = bpe.read_vocabulary(tokenizer_file("byte_bpe_50k.json"))
-    encoded = bpe.encode_documents(read_corpus(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode_documents(encoded, vocabulary).select(
+    encoded = bpe.encode_documents(read_corpus(spark, data_dir, "documents"), vocabulary, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("tokens").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")), 256).alias("ids_sha256"),

@@ -217,6 +217,15 @@ def test_bpe_equals_the_tokenizers_library(vocabulary):
         assert codec.decode(ids).decode() == text
 
 
+def test_round_trip_over_several_batches(spark, vocabulary):
+    docs = spark.range(2_500).selectExpr("id AS doc_id", "IF(id % 9 = 0, NULL, repeat(concat('é ', id), id % 7)) AS text").coalesce(1)
+    both = bpe.encode_documents(docs, vocabulary, round_trip=True)
+    apart = bpe.decode_documents(bpe.encode_documents(docs, vocabulary), vocabulary)
+    assert sorted(both.collect()) == sorted(apart.collect())
+    wanted = {r["doc_id"]: r["text"] or "" for r in docs.collect()}
+    assert {r["doc_id"]: r["text"] for r in both.collect()} == wanted
+
+
 def test_edited_counts_equal_counting_again(vocabulary):
     codec = bpe.codec(vocabulary)
     rng = random.Random(4)
