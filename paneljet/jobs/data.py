@@ -19,6 +19,7 @@ from paneljet.operators import windows as Wn
 from paneljet.operators.aggregates import panel_summary
 from paneljet.operators.spec import PROVINCE_MONTH, PanelSpec
 from paneljet.plans import doses as D
+from paneljet.plans import facilities as Fa
 from paneljet.plans import panel as P
 from paneljet.plans import weather as W
 from paneljet.plans.storms import AREA_COLUMNS, storm_flags
@@ -391,6 +392,18 @@ def facility_reporting_completeness(spark: SparkSession, data_dir: str) -> DataF
     return D.facility_reporting_completeness(current, facilities, P.FIRST_YEAR, P.LAST_YEAR)
 
 
+def district_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly coverage of the target population per district, with the dropout between doses."""
+    raw, facilities, targets = tables(spark, data_dir, "dose_reports", "facilities", "facility_targets")
+    return Fa.district_coverage(D.dedupe_dose_reports(raw), facilities, targets)
+
+
+def implausible_dose_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dose counts that are negative or far from the facility's usual level."""
+    (raw,) = tables(spark, data_dir, "dose_reports")
+    return Fa.implausible_dose_counts(D.dedupe_dose_reports(raw))
+
+
 def province_completion_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per province: least-squares slope of the completion rate per year, mean rate,
     months rated and months with missing dose counts."""

@@ -39,6 +39,16 @@ FACILITIES_SCHEMA = T.StructType(
     ]
 )
 
+FACILITY_TARGETS_SCHEMA = T.StructType(
+    [
+        T.StructField("target_id", T.LongType()),
+        T.StructField("facility_id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("target_population", T.LongType()),
+        T.StructField("issued_on", T.DateType()),
+    ]
+)
+
 WEATHER_READINGS_SCHEMA = T.StructType(
     [
         T.StructField("reading_id", T.LongType()),
@@ -72,6 +82,7 @@ STORM_EVENTS_SCHEMA = T.StructType(
 SCHEMAS: dict[str, T.StructType] = {
     "dose_reports": DOSE_REPORTS_SCHEMA,
     "facilities": FACILITIES_SCHEMA,
+    "facility_targets": FACILITY_TARGETS_SCHEMA,
     "weather_readings": WEATHER_READINGS_SCHEMA,
     "storm_events": STORM_EVENTS_SCHEMA,
 }

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-RAW_TABLES = ("dose_reports", "facilities", "weather_readings", "storm_events")
+RAW_TABLES = ("dose_reports", "facilities", "facility_targets", "weather_readings", "storm_events")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -9,6 +9,7 @@ from compare import assert_same_rows, duck
 from paneljet.jobs import data as jd
 from paneljet.jobs import reports as jr
 from paneljet.plans import doses as D
+from paneljet.plans import facilities as Fa
 from paneljet.plans import panel as P
 from paneljet.plans import reports as R
 from paneljet.plans import storms as S
@@ -41,6 +42,8 @@ CASES = {
         ["facility_id", "year"],
         1e-12,
     ),
+    "district_coverage": (jd.district_coverage, Fa.DISTRICT_COVERAGE_SQL, ["province", "district", "year"], 1e-12),
+    "implausible_dose_counts": (jd.implausible_dose_counts, Fa.IMPLAUSIBLE_DOSE_COUNTS_SQL, [*FKM, "dose"], 1e-12),
     "data_quality_profile": (jd.data_quality_profile, D.DATA_QUALITY_PROFILE_SQL, ["column_name"], 1e-12),
     "week_monday_dates": (jd.week_monday_dates, W.WEEK_MONDAY_DATES_SQL, None, 1e-12),
     "weekly_temperature_midpoint": (jd.weekly_temperature_midpoint, W.WEEKLY_TEMPERATURE_MIDPOINT_SQL, None, 1e-12),
@@ -90,6 +93,8 @@ def test_matches_duckdb_sql(spark, sf001, name):
 
 
 ODD_CASES = [
+    "district_coverage",
+    "implausible_dose_counts",
     "dedupe_dose_reports",
     "province_dose_series",
     "clean_dose_series",
