@@ -7,6 +7,8 @@ Each job has the signature ``job(spark, data_dir) -> DataFrame`` where
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +25,15 @@ from paneljet.plans import facilities as Fa
 from paneljet.plans import panel as P
 from paneljet.plans import weather as W
 from paneljet.plans.storms import AREA_COLUMNS, storm_flags
-from paneljet.sources.tables import read_any
+from paneljet.sources.exports import read_exports
+from paneljet.sources.tables import DOSE_REPORTS_SCHEMA, read_any
+
+# Headers of the dose workbooks and the columns they stand for.
+RAW_DOSE_HEADERS = {
+    "Mês": "month",
+    "Total Rota 1ª Dose  (0-11 meses)": "rota1",
+    "Total Rota 2ª Dose  (0-11 meses)": "rota2",
+}
 
 
 # --- dose reports -----------------------------------------------------------------
@@ -33,8 +43,18 @@ def load_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate dose reports, write the clean table and the quarantine (with reasons),
     record read/kept/quarantined counts, and return the clean table."""
     (raw,) = tables(spark, data_dir, "dose_reports")
-    clean_path = write_parquet(D.load_clean_reports(raw), job_dir(spark, "dose_reports_clean", data_dir))
-    quarantine_path = write_parquet(D.quarantined_reports(raw), job_dir(spark, "dose_reports_quarantine", data_dir))
+    return _load_reports(spark, raw, "dose_reports", data_dir)
+
+
+def load_dose_exports(spark: SparkSession, paths: Sequence[str], headers: Mapping[str, str] = RAW_DOSE_HEADERS) -> DataFrame:
+    """Load Parquet exports of dose reports as ``load_dose_reports`` does, whichever headers each one has."""
+    raw = read_exports(spark, paths, headers, DOSE_REPORTS_SCHEMA, optional=("district", "notes"))
+    return _load_reports(spark, raw, "dose_exports", "|".join(paths))
+
+
+def _load_reports(spark: SparkSession, raw: DataFrame, name: str, source: str) -> DataFrame:
+    clean_path = write_parquet(D.load_clean_reports(raw), job_dir(spark, f"{name}_clean", source))
+    quarantine_path = write_parquet(D.quarantined_reports(raw), job_dir(spark, f"{name}_quarantine", source))
     clean = spark.read.parquet(clean_path)
     quarantine = spark.read.parquet(quarantine_path)
     counts = raw.agg(F.count(F.lit(1)).alias("rows_read")).select(
@@ -42,7 +62,7 @@ def load_dose_reports(spark: SparkSession, data_dir: str) -> DataFrame:
         clean.agg(F.count(F.lit(1))).scalar().alias("rows_kept"),
         quarantine.agg(F.count(F.lit(1))).scalar().alias("rows_quarantined"),
     )
-    write_parquet(counts, job_dir(spark, "dose_reports_load_counts", data_dir))
+    write_parquet(counts, job_dir(spark, f"{name}_load_counts", source))
     return clean
 
 

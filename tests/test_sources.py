@@ -1,4 +1,4 @@
-"""Round trips of the CSV sink and the workbook source."""
+"""Round trips of the CSV sink, exports with other headers and the workbook source."""
 
 from __future__ import annotations
 
@@ -9,10 +9,12 @@ from xml.sax.saxutils import escape
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from compare import assert_same_rows, duck
 from paneljet.jobs import data as jd
 from paneljet.sources.csv import read_csv_table, write_csv_table
+from paneljet.sources.exports import read_exports, with_library_headers
 from paneljet.sources.tables import DOSE_REPORTS_SCHEMA, read_table
 from paneljet.sources.workbooks import read_workbooks
 
@@ -101,3 +103,19 @@ def test_export_job_matches_features(spark, sf001):
     from paneljet.plans.panel import BUILD_FEATURES_SQL
 
     assert_same_rows(jd.export_features_csv(spark, sf001), duck(sf001), sql.format(BUILD_FEATURES_SQL), ["province", "year", "month"], rel=1e-9)
+
+
+def test_exports_with_different_headers_load_as_one_table(spark, tmp_path):
+    schema = T.StructType.fromDDL("id long, month string, dose double, notes string")
+    headers = {"Mês": "month", "1ª Dose  (x)": "dose", "absent": "id"}
+    spark.createDataFrame([(1.0, "Jan", 1), (None, "", 2)], "`1ª Dose  (x)` double, `Mês` string, id long").write.parquet(f"{tmp_path}/a")
+    spark.createDataFrame([(3, None, 4, "n")], "id int, month string, dose int, notes string").write.parquet(f"{tmp_path}/b")
+    found = read_exports(spark, [f"{tmp_path}/a", f"{tmp_path}/b"], headers, schema, optional=("notes",))
+    assert sorted(map(tuple, found.collect())) == [(1, "Jan", 1.0, None), (2, "", None, None), (3, None, 4.0, "n")]
+
+
+@pytest.mark.parametrize("columns", ["id long, `mês` string", "id long, `Mês` string, month string"])
+def test_exports_without_a_column_or_with_two_for_it_are_refused(spark, columns):
+    export = spark.createDataFrame([], columns)
+    with pytest.raises(ValueError, match="'month'"):
+        with_library_headers(export, {"Mês": "month"}, T.StructType.fromDDL("id long, month string"))
