@@ -1,17 +1,19 @@
-"""Near-duplicate vectors by a robust-pruned neighbour graph.
-
-1. Equal vectors are merged; the rest are dealt to the cells of their three nearest
-   pivots, so the cells overlap. Pivots are a bounded sample of the vectors.
-2. Each cell links its vectors to near neighbours and prunes a neighbour when a
-   closer one already leads towards it. The lists that a vector got in different
-   cells are joined into one, which makes the cells one flat graph.
-3. In every cell each vector is searched for from the cell's medoid: the search
-   always goes on from the closest vector not yet visited, and while it is inside
-   the wanted range it keeps expanding until nothing in range is left.
-4. What it finds is checked by cosine in double precision.
-
-Cells of more than ``max_cell`` vectors, which only many close vectors or a very
-large table make, are compared exactly in blocks instead.
+"""Near-duplicate vectors by robust-pruned neighbour graphs.
+
+1. Equal vectors are merged. Each of the rest is a member of one cell, that of its
+   nearest pivot. Pivots are a bounded sample of the vectors.
+2. A vector also visits every cell that may hold a vector in range of it: those whose
+   pivots are hardly farther from it than its nearest one. Close vectors with many
+   pivots among them visit all of each other's cells.
+3. The members of a cell are linked to near neighbours; a neighbour is pruned when a
+   closer one already leads towards it. Each visitor is searched for in this graph
+   from the medoid: the search always goes on from the closest member not yet
+   visited, and while it is inside the wanted range it keeps expanding until nothing
+   in range is left. What it finds is checked by cosine in double precision. Where
+   visitors have so many members in range that the search would see most of the
+   cell, all of them are compared instead.
+4. A pair counts once for each side, so counts are summed per vector and pairs are
+   never gathered; for the components, a forest of links is enough.
 
 Null vectors, zero vectors and vectors with null or non-finite components link
 with nothing, and neither do vectors of different lengths. Extra columns are
@@ -30,7 +32,8 @@ from paneljet.llm.tables import stored
 
 CANDIDATES = 48
 NEIGHBOURS = 20
-OVERLAP = 3
+# How many standard deviations of a random step to the edge of the range may lead into another cell.
+STEP = 2.0
 
 
 def unit_rows(vectors) -> np.ndarray:
@@ -40,15 +43,15 @@ def unit_rows(vectors) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def pruned_neighbours(x: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
-    """For each row the positions of its pruned neighbours, nearest first.
+def pruned_neighbours(x: np.ndarray, slack: float = 1.2) -> np.ndarray:
+    """For each row the positions of its pruned neighbours, nearest first, padded with -1.
 
     A candidate is dropped once a chosen neighbour is ``slack`` times closer to it
     than the row itself is.
     """
     n = len(x)
     if n < 2:
-        return [np.empty(0, np.int64)] * n
+        return np.full((n, 1), -1)
     near = x @ x.T
     np.fill_diagonal(near, -2)
     size = min(CANDIDATES, n - 1)
@@ -71,22 +74,23 @@ def pruned_neighbours(x: np.ndarray, slack: float = 1.2) -> list[np.ndarray]:
         between = np.sqrt(np.maximum(2 - 2 * near[picked[:, None], candidates], 0))
         alive &= slack * between > distance
         alive[rows, first] = False
-    return [row[row >= 0] for row in chosen]
+    return chosen
 
 
-def range_search(x: np.ndarray, graph: np.ndarray, least: float, width: int = 24, slack: float = 0.15) -> np.ndarray:
-    """Positions (query, found) of the pairs of rows that the graph search finds in range.
+def range_search(
+    x: np.ndarray, queries: np.ndarray, graph: np.ndarray, least: float, width: int = 24, slack: float = 0.15
+) -> np.ndarray:
+    """For each query (row) and row of ``x`` (column), whether the graph search finds it in range.
 
     ``graph`` has a row of neighbours for each row of ``x``, padded with -1. All
     searches start at the medoid and advance together, one visit at a time.
     """
-    n = len(x)
     medoid = int((x @ x.sum(0)).argmax())
-    found = np.full((n, n), -2, np.float32)
-    open_ = np.full((n, n), -2, np.float32)
-    found[:, medoid] = open_[:, medoid] = x @ x[medoid]
-    small = x.astype(np.float32)
-    active = np.arange(n)
+    found = np.full((len(queries), len(x)), -2, np.float32)
+    open_ = found.copy()
+    found[:, medoid] = open_[:, medoid] = queries @ x[medoid]
+    small, wanted = x.astype(np.float32), queries.astype(np.float32)
+    active = np.arange(len(queries))
     while len(active):
         best = open_[active].argmax(1)
         value = open_[active, best]
@@ -95,24 +99,48 @@ def range_search(x: np.ndarray, graph: np.ndarray, least: float, width: int = 24
         active, best = active[go_on], best[go_on]
         open_[active, best] = -2
         for query, nodes in ((active[i : i + 512], graph[best[i : i + 512]]) for i in range(0, len(active), 512)):
-            near = np.einsum("qd,qkd->qk", small[query], small[nodes])
+            near = np.einsum("qd,qkd->qk", wanted[query], small[nodes])
             row, column = np.nonzero((nodes >= 0) & (found[query[:, None], nodes] == -2))
             at = query[row], nodes[row, column]
             found[at] = open_[at] = near[row, column]
-    return np.argwhere(found >= least - 1e-4)
-
-
-def _exact_pairs(x: np.ndarray, least: float, block: int = 1_000) -> np.ndarray:
-    """Positions of all pairs in range, by comparing blocks of rows."""
-    pairs = [np.empty((0, 2), np.int64)]
-    for i in range(0, len(x), block):
-        for j in range(i, len(x), block):
-            pairs.append(np.argwhere(x[i : i + block] @ x[j : j + block].T >= least - 1e-4) + [i, j])
-    return np.concatenate(pairs)
-
-
-def _cells(vectors: DataFrame, cell_rows: int, max_pivots: int) -> DataFrame:
-    """``vectors`` (``id``, ``vector``) once for each of its ``OVERLAP`` nearest pivots, as ``cell``."""
+    return found >= least - 1e-4
+
+
+def in_range(x: np.ndarray, queries: np.ndarray, least: float) -> np.ndarray:
+    """For each query (row) and row of ``x`` (column), whether their cosine is found to be ``least`` or more."""
+    some = queries[:: -(-len(queries) // 64)]
+    if (some @ x.T >= least).sum(1).mean() > CANDIDATES:
+        return queries @ x.T >= least
+    found = range_search(x, queries, pruned_neighbours(x), least)
+    row, column = np.nonzero(found)
+    for at in (slice(i, i + 20_000) for i in range(0, len(row), 20_000)):
+        found[row[at], column[at]] = np.einsum("nd,nd->n", queries[row[at]], x[column[at]]) >= least
+    return found
+
+
+def forest(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Positions of as many true entries as it takes to connect the rows and columns that all of them connect."""
+    links = []
+    rows, columns = linked.any(1), linked.any(0)
+    for start in np.flatnonzero(rows):
+        reached = [start] if rows[start] else []
+        rows[start] = False
+        while reached:
+            row = reached.pop()
+            for column in np.flatnonzero(linked[row] & columns):
+                columns[column] = False
+                others = np.flatnonzero(linked[:, column] & rows)
+                rows[others] = False
+                links += [(row, column), *((other, column) for other in others)]
+                reached += others.tolist()
+    return links
+
+
+def _cells(vectors: DataFrame, least: float, cell_rows: int, max_pivots: int) -> DataFrame:
+    """``vectors`` (``id``, ``vector``, ``copies``) once as ``member`` of a ``cell`` and once for each cell they visit.
+
+    ``home`` is the number of the cell that a vector is a member of; members also list their ``visits``.
+    """
     count = vectors.count()
     wanted = min(max_pivots, -(-count // cell_rows))
     sample = vectors.orderBy(F.xxhash64("id"), "id").limit(wanted).select("vector").collect()
@@ -120,57 +148,64 @@ def _cells(vectors: DataFrame, cell_rows: int, max_pivots: int) -> DataFrame:
     for row in sample:
         pivots.setdefault(len(row["vector"]), []).append(row["vector"])
     shared = vectors.sparkSession.sparkContext.broadcast({size: unit_rows(v) for size, v in pivots.items()})
+    step = STEP * np.sqrt(max(1 - least**2, 0)) / max(least, 1e-6)
 
     def deal(batches):
-        for batch in batches:
-            for size, rows in batch.groupby(batch["vector"].map(len)):
-                centres = shared.value.get(size)
-                if centres is None or len(centres) <= OVERLAP:
-                    yield rows.assign(cell=f"{size}/0")
-                    continue
-                nearest = np.argpartition(-(unit_rows(rows["vector"]) @ centres.T), OVERLAP - 1, axis=1)[:, :OVERLAP]
-                for column in nearest.T:
-                    yield rows.assign(cell=[f"{size}/{c}" for c in column])
-
-    return stored(vectors.mapInPandas(deal, "id long, vector array<float>, cell string"))
-
-
-def vector_links(vectors: DataFrame, least: float, cell_rows: int = 500, max_pivots: int = 4_096, max_cell: int = 2_500) -> DataFrame:
-    """Pairs ``a`` < ``b`` of distinct vectors (``id``, ``vector``) found with a cosine of ``least`` or more."""
-    cells = _cells(vectors, cell_rows, max_pivots)
-
-    def link(rows: pd.DataFrame) -> pd.DataFrame:
-        ids = rows["id"].to_numpy()
-        if len(rows) > max_cell:
-            return pd.DataFrame({"id": ids, "near": [np.empty(0, np.int64)] * len(ids)})
-        return pd.DataFrame({"id": ids, "near": [ids[near] for near in pruned_neighbours(unit_rows(rows["vector"]))]})
-
-    graph = (
-        cells.groupBy("cell").applyInPandas(link, "id long, near array<long>")
-        .groupBy("id").agg(F.array_distinct(F.flatten(F.collect_list("near"))).alias("near"))
-    )
+        parts = (batch[i : i + 1_000] for batch in batches for i in range(0, len(batch), 1_000))
+        for size, rows in (group for part in parts for group in part.groupby(part["vector"].map(len))):
+            centres = shared.value.get(size, np.zeros((1, size)))
+            near = unit_rows(rows["vector"]) @ centres.T
+            home = near.argmax(1)
+            apart = np.sqrt(np.maximum(2 - 2 * centres[home] @ centres.T, 0))
+            visits = near >= near.max(1, keepdims=True) - step / np.sqrt(size) * apart
+            lists = [np.flatnonzero(v) for v in visits]
+            yield rows.assign(cell=[f"{size}/{c}" for c in home], member=True, home=home, visits=lists)
+            row, cell = np.nonzero(visits)
+            for at in (slice(i, i + 20_000) for i in range(0, len(row), 20_000)):
+                names = [f"{size}/{c}" for c in cell[at]]
+                yield rows.iloc[row[at]].assign(cell=names, member=False, home=home[row[at]], visits=None)
+
+    schema = "id long, vector array<float>, copies long, cell string, member boolean, home int, visits array<int>"
+    return stored(vectors.select("id", "vector", "copies").mapInPandas(deal, schema))
+
+
+def _search(least: float):
+    """Counts and links between the members and the visitors of a cell."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
-        ids, x = rows["id"].to_numpy(), unit_rows(rows["vector"])
-        if len(rows) > max_cell:
-            pairs = _exact_pairs(x, least)
-        else:
-            places = {i: at for at, i in enumerate(ids.tolist())}
-            lists = [[places[i] for i in near.tolist() if i in places] for near in rows["near"]]
-            graph = np.full((len(ids), max(1, *map(len, lists))), -1)
-            for row, near in zip(graph, lists):
-                row[: len(near)] = near
-            pairs = range_search(x, graph, least)
-        low, high = pairs.min(1), pairs.max(1)
-        low, high = np.divmod(np.unique((low * len(ids) + high)[low < high]), len(ids))
-        blocks = [slice(i, i + 20_000) for i in range(0, len(low), 20_000)]
-        exact = [np.einsum("nd,nd->n", x[low[block]], x[high[block]]) >= least for block in blocks]
-        near = np.concatenate([np.empty(0, bool), *exact])
-        return pd.DataFrame({"a": ids[low[near]], "b": ids[high[near]]})
-
-    members = cells.join(graph, "id")
-    return members.groupBy("cell").applyInPandas(search, "a long, b long").distinct()
+        members, visitors = rows[rows["member"]], rows[~rows["member"]]
+        if members.empty or visitors.empty:
+            return pd.DataFrame({"id": [], "near": [], "other": []})
+        ids, others = visitors["id"].to_numpy(), members["id"].to_numpy()
+        linked = in_range(unit_rows(members["vector"]), unit_rows(visitors["vector"]), least)
+        linked &= ids[:, None] != others
+        # A member that visits the visitor's own cell counts the pair there.
+        homes, home = np.unique(visitors["home"], return_inverse=True)
+        elsewhere = np.stack([np.isin(homes, visits) for visits in members["visits"]], axis=1)[home]
+        counts = pd.DataFrame(
+            {
+                "id": np.concatenate([ids, others]),
+                "near": np.concatenate([linked @ members["copies"].to_numpy(), visitors["copies"].to_numpy() @ (linked & ~elsewhere)]),
+                "other": None,
+            }
+        )
+        row, column = np.array(forest(linked), np.int64).reshape(-1, 2).T
+        links = pd.DataFrame({"id": ids[row], "near": 0, "other": others[column]})
+        return pd.concat([counts[counts["near"] > 0].astype({"other": "Int64"}), links.astype({"other": "Int64"})])
+
+    return search
+
+
+def vector_links(vectors: DataFrame, least: float, cell_rows: int = 500, max_pivots: int = 4_096) -> DataFrame:
+    """What distinct vectors (``id``, ``vector``, ``copies``) have in range, a cosine of ``least`` or more.
+
+    The sum of ``near`` over the rows of an ``id`` is the number of copies of other
+    vectors in range. The rows with an ``other`` link enough pairs to connect all
+    vectors that links connect.
+    """
+    cells = _cells(vectors, least, cell_rows, max_pivots)
+    return cells.groupBy("cell").applyInPandas(_search(least), "id long, near long, other long")
 
 
 def link_vectors(
@@ -191,15 +226,9 @@ def link_vectors(
         .groupBy("vector")
         .agg(F.min("id").alias("class"), F.count("*").alias("copies"))
     )
-    links = stored(vector_links(classes.select(F.col("class").alias("id"), "vector"), least))
-    copies = classes.select(F.col("class").alias("other"), F.col("copies").alias("other_copies"))
-    linked = (
-        links.union(links.select("b", "a"))
-        .toDF("class", "other")
-        .join(copies, "other")
-        .groupBy("class")
-        .agg(F.sum("other_copies").alias("near"))
-    )
+    found = stored(vector_links(classes.select(F.col("class").alias("id"), "vector", "copies"), least))
+    linked = found.groupBy(F.col("id").alias("class")).agg(F.sum("near").alias("near"))
+    links = found.where("other is not null").select(F.col("id").alias("a"), F.col("other").alias("b"))
     components = connected_components(links).withColumnRenamed("id", "class")
     described = classes.join(linked, "class", "left").join(components, "class", "left").select(
         F.col("vector").alias("of_vector"),

@@ -294,3 +294,15 @@ def test_vector_links_against_brute_force(spark):
     assert counts[:1_500].sum() > 0.95 * links.sum()
     assert (found.loc[2_000:, "n_links"] == 0).all()
     assert found.loc[2_000:, "kept"].all()
+
+
+def test_links_of_a_large_group_of_close_vectors(spark):
+    rng = np.random.default_rng(4)
+    x = (rng.normal(size=64) + 0.17 * rng.normal(size=(8_000, 64))).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    found = link_vectors(rows, 0.95).toPandas().sort_values("vec_id")
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert links.mean() > 4_000
+    assert found["n_links"].sum() == pytest.approx(links.sum(), rel=0.01)
+    assert (found["component_id"] == 0).all()
