@@ -12,7 +12,8 @@
    in range is left. What it finds is checked by cosine in double precision. Where
    visitors have so many members in range that the search would see most of the
    cell, all of them are compared instead.
-4. A pair counts once for each side, so counts are summed per vector and pairs are
+4. Cells are compared in blocks of bounded size, so no task holds a whole large one.
+   A pair counts once for each side, so counts are summed per vector and pairs are
    never gathered; for the components, a forest of links is enough.
 
 Null vectors, zero vectors and vectors with null or non-finite components link
@@ -170,7 +171,7 @@ def _cells(vectors: DataFrame, least: float, cell_rows: int, max_pivots: int) ->
 
 
 def _search(least: float):
-    """Counts and links between the members and the visitors of a cell."""
+    """Counts and links between the members and the visitors of a block."""
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("id")
@@ -197,15 +198,32 @@ def _search(least: float):
     return search
 
 
-def vector_links(vectors: DataFrame, least: float, cell_rows: int = 500, max_pivots: int = 4_096) -> DataFrame:
+def _blocks(cells: DataFrame, block: int) -> DataFrame:
+    """``cells`` with ``i`` and ``j``: every part of a cell's members meets every part of its visitors once."""
+    parts = [F.greatest(F.ceil(F.count_if(side) / block), F.lit(1)) for side in (F.col("member"), ~F.col("member"))]
+    sizes = cells.groupBy("cell").agg(parts[0].alias("of_members"), parts[1].alias("of_visitors"))
+    own, across = (F.when(F.col("member"), F.col(a)).otherwise(F.col(b)) for a, b in (("of_members", "of_visitors"), ("of_visitors", "of_members")))
+    placed = cells.join(F.broadcast(sizes), "cell").select(
+        *cells.columns, F.pmod(F.xxhash64("id"), own).alias("part"), F.explode(F.sequence(F.lit(0).cast("long"), across - 1)).alias("meets")
+    )
+    return placed.select(
+        *cells.columns,
+        F.when(F.col("member"), F.col("part")).otherwise(F.col("meets")).alias("i"),
+        F.when(F.col("member"), F.col("meets")).otherwise(F.col("part")).alias("j"),
+    )
+
+
+def vector_links(
+    vectors: DataFrame, least: float, cell_rows: int = 500, max_pivots: int = 4_096, block: int = 2_000
+) -> DataFrame:
     """What distinct vectors (``id``, ``vector``, ``copies``) have in range, a cosine of ``least`` or more.
 
     The sum of ``near`` over the rows of an ``id`` is the number of copies of other
     vectors in range. The rows with an ``other`` link enough pairs to connect all
     vectors that links connect.
     """
-    cells = _cells(vectors, least, cell_rows, max_pivots)
-    return cells.groupBy("cell").applyInPandas(_search(least), "id long, near long, other long")
+    blocks = _blocks(_cells(vectors, least, cell_rows, max_pivots), block)
+    return blocks.groupBy("cell", "i", "j").applyInPandas(_search(least), "id long, near long, other long")
 
 
 def link_vectors(

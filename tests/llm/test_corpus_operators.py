@@ -19,7 +19,7 @@ from paneljet.llm.jobs import tokenizer_file
 from paneljet.llm.shingle_join import Similarity, keep_one_of_each, link_documents
 from paneljet.llm.token_counts import CountTree, apply_edits, build_trees
 from paneljet.llm.url_filter import judge_urls
-from paneljet.llm.vector_graph import link_vectors
+from paneljet.llm.vector_graph import link_vectors, vector_links
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, id string, tokens string"
 
@@ -306,3 +306,13 @@ def test_links_of_a_large_group_of_close_vectors(spark):
     assert links.mean() > 4_000
     assert found["n_links"].sum() == pytest.approx(links.sum(), rel=0.01)
     assert (found["component_id"] == 0).all()
+
+
+def test_blocks_of_a_large_cell_meet_once(spark):
+    rng = np.random.default_rng(5)
+    x = (rng.normal(size=16) + 0.1 * rng.normal(size=(700, 16))).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist(), 1 + i % 3) for i, v in enumerate(x)], "id long, vector array<float>, copies long")
+    found = vector_links(rows, 0.95, max_pivots=1, block=90).toPandas()
+    copies = 1 + np.arange(700) % 3
+    assert (found.groupby("id")["near"].sum().sort_index().to_numpy() == copies.sum() - copies).all()
+    assert found["other"].notna().sum() < 700 * 2 * 8
