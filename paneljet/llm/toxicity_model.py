@@ -143,30 +143,38 @@ def _class_counts(sample: DataFrame, items) -> DataFrame:
 def training_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", max_documents: int = 8_000) -> DataFrame:
     """Texts of at most ``max_documents`` labelled documents, chosen by a hash of their id.
 
-    ``labels`` has the id and ``label`` (1 toxic, 0 ordinary).
+    ``labels`` has the id and ``label`` (1 toxic, 0 ordinary). Toxic documents, which
+    are rare and rarer still in small languages, take up to half of the places before
+    ordinary ones do. ``weight`` says how many labels a row stands for.
     """
-    chosen = (
-        labels.where(F.col("label").isin(0, 1))
-        .select(id_column, F.col("label").cast("int").alias("label"))
+    usable = labels.where(F.col("label").isin(0, 1)).select(id_column, F.col("label").cast("int").alias("label"))
+    sizes = {row["label"]: row["count"] for row in usable.groupBy("label").count().collect()}
+    toxic = min(sizes.get(1, 0), max(max_documents // 2, max_documents - sizes.get(0, 0)))
+    places = {1: toxic, 0: min(sizes.get(0, 0), max_documents - toxic)}
+    ordinary, toxic = (
+        usable.where(F.col("label") == label)
         .orderBy(F.xxhash64(id_column), id_column)
-        .limit(max_documents)
+        .limit(places[label])
+        .withColumn("weight", F.lit(sizes.get(label, 0) / max(places[label], 1)))
+        for label in (0, 1)
     )
-    return stored(text_bytes(docs, id_column).join(F.broadcast(chosen), id_column).select("label", "text"))
+    chosen = F.broadcast(ordinary.union(toxic))
+    return stored(text_bytes(docs, id_column).join(chosen, id_column).select("label", "text", "weight"))
 
 
 def fit_toxicity_model(
     sample: DataFrame, min_evidence: float = 5.0, max_marks: int = 4_096, dictionary_bytes: int = 4_096
 ) -> ToxicityModel:
-    """Train both dictionaries and the calibration on ``sample`` (``label``, ``text`` as bytes).
+    """Train both dictionaries and the calibration on ``sample`` (``label``, ``text`` as bytes, ``weight``).
 
     Byte sequences whose document counts differ between the classes with a
-    log-likelihood root above ``min_evidence``, and above a third of the clearest
-    one's, mark toxic text. The parts
+    log-likelihood root above ``min_evidence`` mark toxic text. The limit is the same
+    for all, so the marks of a language with few documents count as well. The parts
     of words that they cover, most frequent last, make up the toxic dictionary;
     the ordinary one has as many bytes of frequent words without a mark.
     """
-    sizes = {row["label"]: row["count"] for row in sample.groupBy("label").count().collect()}
-    n0, n1 = sizes.get(0, 0), sizes.get(1, 0)
+    sizes = {row["label"]: row for row in sample.groupBy("label").agg(F.count("*").alias("rows"), F.sum("weight").alias("all")).collect()}
+    n0, n1 = (sizes[label]["rows"] if label in sizes else 0 for label in (0, 1))
     prior = np.array([np.log((n1 + 0.5) / (n0 + 0.5)), 0, 0, 0, 0, 0])
     if not n0 or not n1:
         return ToxicityModel(b" ", b" ", prior)
@@ -186,7 +194,7 @@ def fit_toxicity_model(
         .limit(max_marks)
         .collect()
     )
-    marks = {bytes(row["item"]) for row in found if 3 * row["evidence"] >= found[0]["evidence"]}
+    marks = {bytes(row["item"]) for row in found}
 
     def parts(text: bytes) -> set[bytes]:
         """Marked parts of the words, and the words that have none."""
@@ -194,10 +202,10 @@ def fit_toxicity_model(
 
     counted = stored(_class_counts(sample, parts))
     marked = F.col("toxic") / n1 > F.col("ordinary") / n0
-    toxic_parts = counted.where(marked).orderBy(F.desc("toxic"), "item").limit(1_000).collect()
+    has_mark = F.pandas_udf(lambda items: items.map(lambda item: bool(_grams(bytes(item)) & marks)).astype(bool), "boolean")
+    toxic_parts = counted.where(marked).where(has_mark("item")).orderBy(F.desc("toxic"), "item").limit(1_000).collect()
     ordinary_parts = counted.where(~marked).orderBy(F.desc("ordinary"), "item").limit(1_000).collect()
-    known = [bytes(r["item"]) for r in reversed(toxic_parts)]
-    toxic = b"".join(part for part in known if _grams(part) & marks)[-dictionary_bytes:]
+    toxic = b"".join(bytes(r["item"]) for r in reversed(toxic_parts))[-dictionary_bytes:]
     ordinary = b"".join(bytes(r["item"]) for r in reversed(ordinary_parts))[-max(len(toxic), 8) :]
     model = ToxicityModel(toxic or b" ", ordinary or b" ", prior)
 
@@ -207,6 +215,8 @@ def fit_toxicity_model(
 
     rows = sample.mapInPandas(features, "label int, x array<double>").toPandas()
     model.weights = _calibrate(np.stack(rows["x"]), rows["label"].to_numpy(float))
+    # The sample holds more toxic documents than the labels do; only the constant depends on that.
+    model.weights[0] += np.log(sizes[1]["all"] / n1) - np.log(sizes[0]["all"] / n0)
     return model
 
 

@@ -170,6 +170,30 @@ def test_toxicity_on_held_out_rows(spark):
     assert np.mean([(r["score"] >= 0.3) == (r["label"] == 1) for r in scored]) > 0.97
 
 
+def test_toxic_words_of_a_small_language_are_learnt(spark):
+    # Made-up words stand for toxic ones; the second language has a fiftieth of the documents.
+    small = "rivo solen pedra calmo letra verdo manha papel janel panem"
+    rows = []
+    for i in range(4_000):
+        rare = i % 50 == 7
+        text = (sentences(i, 40, small) if rare else sentences(i, 40)).split()
+        toxic = i % 4 == 3 if not rare else i % 100 == 7
+        if toxic:
+            text[i % 40] = "maldrixo" if rare else "dreadfool"
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity_model.fit_toxicity_model(toxicity_model.training_sample(docs.drop("label"), docs.select("doc_id", "label")))
+    assert b"dreadfool" in model.toxic
+    assert b"maldrixo" in model.toxic
+
+
+def test_toxic_documents_come_first_in_a_full_sample(spark):
+    docs = spark.range(1_000).selectExpr("id AS doc_id", "'text' AS text", "IF(id % 20 = 0, 1, 0) AS label")
+    sample = toxicity_model.training_sample(docs.drop("label"), docs.select("doc_id", "label"), max_documents=200)
+    found = {r["label"]: (r["count"], r["weight"]) for r in sample.groupBy("label", "weight").count().collect()}
+    assert found == {1: (50, 1.0), 0: (150, pytest.approx(950 / 150))}
+
+
 def test_pivotal_method_keeps_totals_and_expectations():
     rng = np.random.default_rng(1)
     fractions = np.array([0.3, 0.4, 0.8, 0.7, 0.8])
