@@ -12,8 +12,8 @@ end in a run of line breaks that always compresses, so each matched byte shows
 in the length.
 
 Null and empty texts save nothing and get the lowest scores. Repeated rows get
-equal scores; extra columns are ignored. Without rows of both classes the score
-is the share of toxic labels.
+equal scores; extra columns are ignored. Without a toxic document to learn from,
+every score is 0; with toxic ones only, it is the share of toxic labels.
 """
 
 from __future__ import annotations
@@ -53,7 +53,10 @@ def _compressor(content: bytes) -> zstandard.ZstdCompressor:
 
 @dataclass
 class ToxicityModel:
-    """Dictionary contents of both classes and the calibration of their savings."""
+    """Dictionary contents of both classes and the calibration of their savings.
+
+    An empty ``toxic`` means that there was nothing to learn from: all scores are 0.
+    """
 
     toxic: bytes
     ordinary: bytes
@@ -82,6 +85,8 @@ class ToxicityModel:
         return np.array(rows, float).reshape(-1, 6)
 
     def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
+        if not self.toxic:
+            return np.zeros(sum(1 for _ in texts))
         return _logistic(self.features(texts) @ self.weights)
 
 
@@ -176,7 +181,9 @@ def fit_toxicity_model(
     sizes = {row["label"]: row for row in sample.groupBy("label").agg(F.count("*").alias("rows"), F.sum("weight").alias("all")).collect()}
     n0, n1 = (sizes[label]["rows"] if label in sizes else 0 for label in (0, 1))
     prior = np.array([np.log((n1 + 0.5) / (n0 + 0.5)), 0, 0, 0, 0, 0])
-    if not n0 or not n1:
+    if not n1:
+        return ToxicityModel(b"", b" ")
+    if not n0:
         return ToxicityModel(b" ", b" ", prior)
 
     total = F.col("toxic") + F.col("ordinary")

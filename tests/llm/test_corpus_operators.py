@@ -9,6 +9,7 @@ import os
 import random
 from itertools import combinations
 
+import corpus_pipeline
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -194,6 +195,14 @@ def test_toxic_documents_come_first_in_a_full_sample(spark):
     assert found == {1: (50, 1.0), 0: (150, pytest.approx(950 / 150))}
 
 
+@pytest.mark.parametrize("first_id", [None, 1_000])
+def test_no_matching_labels_drop_no_document(spark, tmp_path, first_id):
+    labels = spark.range(first_id or 0, 1_010 if first_id else 0).selectExpr("id AS doc_id", "1 AS quality", "1 AS toxic")
+    labels.write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(i, sentences(i, 20)) for i in range(5)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 5
+
+
 def test_pivotal_method_keeps_totals_and_expectations():
     rng = np.random.default_rng(1)
     fractions = np.array([0.3, 0.4, 0.8, 0.7, 0.8])
