@@ -33,7 +33,8 @@ class CompressionBands:
 
     ``bands`` lists (from this many bytes on, lowest ratio, highest ratio) in
     order of length. ``chunk_band`` holds for every full chunk of ``chunk_bytes``
-    bytes, and a text may have up to ``stray_chunks`` of its chunks outside it.
+    bytes, and a text may have up to ``stray_chunks`` of its chunks outside it. The
+    last chunk ends with the text, so it may overlap the one before.
     """
 
     bands: tuple[tuple[int, float, float], ...] = (
@@ -56,7 +57,8 @@ class CompressionBands:
 
         whole = ratio(text)
         _, low, high = self.bands[bisect_right(self.bands, len(text), key=lambda b: b[0]) - 1]
-        starts = range(0, len(text) - self.chunk_bytes + 1, self.chunk_bytes)
+        last = len(text) - self.chunk_bytes
+        starts = [*range(0, last, self.chunk_bytes), last] if last >= 0 else []
         ratios = [ratio(text[i : i + self.chunk_bytes]) for i in starts]
         outside = sum(not self.chunk_band[0] <= r <= self.chunk_band[1] for r in ratios) / max(len(ratios), 1)
         return low <= whole <= high and outside <= self.stray_chunks, whole, outside

@@ -12,6 +12,7 @@ from itertools import combinations
 import corpus_pipeline
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from paneljet.llm import bpe, compression_rules, language_model, mixing, quality_model, toxicity_model
@@ -123,6 +124,15 @@ def test_compression_bands_reject_repetition_and_noise(spark):
     assert [r["kept"] for r in compression_rules.judge_documents(rows).orderBy("doc_id").collect()] == [True, False, False]
 
 
+def test_the_end_of_a_text_is_judged_as_a_chunk():
+    rng = random.Random(3)
+    start = "".join(rng.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(2_048))
+    text = (start + "again and " * 200)[:4_000].encode()
+    allowed, whole, outside = compression_rules.CompressionBands().allows(text, zstandard.ZstdCompressor(level=3))
+    assert 1.4 < whole < 3.2
+    assert (allowed, outside) == (False, 0.5)
+
+
 def brute_components(texts: dict, words: int, least: int) -> dict:
     sets = {}
     for i, text in texts.items():
