@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 
 from paneljet.llm import bpe, language_model, mixing, quality_model, toxicity_model
 from paneljet.llm.compression_rules import judge_documents
+from paneljet.llm.lexical_search import rank_documents
 from paneljet.llm.shingle_join import Similarity, link_documents
-from paneljet.llm.tables import fold, read_corpus, stored
+from paneljet.llm.tables import fold, read_corpus, stored, whole_components
 from paneljet.llm.url_filter import judge_urls
 from paneljet.llm.vector_graph import link_vectors
+from paneljet.llm.vector_search import top_k
+from paneljet.llm.whitening import whiten
 
 # Which parts of the web to take: host, start of the path, and what to do with them.
 URL_RULES_SQL = """
@@ -106,3 +109,35 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group embeddings with a cosine of 0.95 or more."""
     return link_vectors(read_corpus(spark, data_dir, "embeddings"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 embeddings with the highest inner product for every twentieth id, on a grid of 1/64."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), whole_components(F.col("embedding"), 64).alias("vector")
+    )
+    return top_k(vectors, query=F.col("id") % 20 == 0, k=20)
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding on the first 8 principal components, one row for each, on a grid of 1/1024."""
+    vectors = read_corpus(spark, data_dir, "embeddings").select(
+        F.col("vec_id").alias("id"), whole_components(F.col("embedding"), 1024, 100_000).alias("vector")
+    )
+    whitened = whiten(vectors, components=8)
+    return whitened.select("*", F.posexplode("whitened").alias("at", "value")).select(
+        F.col("id").alias("vec_id"),
+        (F.col("at") + 1).alias("component"),
+        "n",
+        "deviation",
+        F.col("value").alias("whitened"),
+        F.col("explained")[F.col("at")].alias("explained"),
+        "identity_error",
+    )
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item's terms best."""
+    documents = read_corpus(spark, data_dir, "documents").select(F.col("doc_id").alias("id"), "text")
+    items = read_corpus(spark, data_dir, "benchmark").select(F.col("item_id").alias("id"), "text")
+    return rank_documents(documents, items, k=10)

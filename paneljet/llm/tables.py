@@ -33,3 +33,9 @@ def fold(id_column: str, folds: int, held_out: int) -> Column:
 def text_bytes(docs: DataFrame, *keep: str | Column) -> DataFrame:
     """The named columns and the text as UTF-8 bytes (null stays null)."""
     return docs.select(*keep, F.col("text").cast("binary").alias("text"))
+
+
+def whole_components(vector: Column, scale: int, offset: int = 0) -> Column:
+    """A vector's components ``x`` as ``floor(scale * x) + offset``; null if one is null or not finite."""
+    finite = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != float("inf")))
+    return F.when(finite, F.transform(vector, lambda x: F.floor(scale * x.cast("double")) + offset))
