@@ -83,17 +83,17 @@ class BestDocuments:
         self.ids = np.full((items, k), np.iinfo(np.int64).max)
         self.pairs_scored = 0
 
-    def offer(self, first: int, scores: np.ndarray, ids: np.ndarray) -> None:
-        """Take in documents (rows of ``scores``) for the items from ``first`` on (columns)."""
+    def offer(self, items: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take in documents (rows of ``scores``) for some items (columns)."""
         k = self.scores.shape[1]
         self.pairs_scored += scores.size
-        reach = (scores > 0) & (scores >= self.scores[first : first + scores.shape[1], -1])
+        reach = (scores > 0) & (scores >= self.scores[items, -1])
         for column in np.flatnonzero(reach.any(0)):
-            rows = np.flatnonzero(reach[:, column])
-            all_scores = np.concatenate([self.scores[first + column], scores[rows, column].astype(np.int64)])
-            all_ids = np.concatenate([self.ids[first + column], ids[rows]])
+            rows, item = np.flatnonzero(reach[:, column]), items[column]
+            all_scores = np.concatenate([self.scores[item], scores[rows, column].astype(np.int64)])
+            all_ids = np.concatenate([self.ids[item], ids[rows]])
             order = np.lexsort((all_ids, -all_scores))[:k]
-            self.scores[first + column], self.ids[first + column] = all_scores[order], all_ids[order]
+            self.scores[item], self.ids[item] = all_scores[order], all_ids[order]
 
 
 def search_group(
@@ -110,13 +110,13 @@ def search_group(
         levels.append(np.maximum.reduceat(levels[-1], np.arange(0, len(levels[-1]), 2)))
     leaves: dict[int, np.ndarray] = {}
 
-    def scores_of(leaf: int, node: ItemNode) -> np.ndarray:
+    def rows_of(leaf: int) -> np.ndarray:
         if leaf not in leaves:
             leaves.clear()
             own = slice(ends[leaf * LEAF_DOCUMENTS - 1] if leaf else 0, ends[min((leaf + 1) * LEAF_DOCUMENTS, len(ids)) - 1])
-            leaves[leaf] = np.zeros((min(LEAF_DOCUMENTS, len(ids) - leaf * LEAF_DOCUMENTS), width), node.weights.dtype)
+            leaves[leaf] = np.zeros((min(LEAF_DOCUMENTS, len(ids) - leaf * LEAF_DOCUMENTS), width), tree.highest.dtype)
             leaves[leaf][document[own] - leaf * LEAF_DOCUMENTS, terms[own]] = earned[own]
-        return leaves[leaf][:, node.terms] @ node.weights
+        return leaves[leaf]
 
     def compare(node: ItemNode, level: int, place: int) -> None:
         bound = node.highest @ levels[level][place, node.terms]
@@ -130,8 +130,12 @@ def search_group(
             for part in node.parts:
                 compare(part, level, place)
         else:
-            at = slice(place * LEAF_DOCUMENTS, (place + 1) * LEAF_DOCUMENTS)
-            best.offer(node.first, scores_of(place, node), ids[at])
+            # The same bound for each item of the leaf alone.
+            bounds = levels[0][place, node.terms] @ node.weights
+            open_ = np.flatnonzero((bounds > 0) & (bounds >= best.scores[node.first : node.last, -1]))
+            if len(open_):
+                scores = rows_of(place)[:, node.terms] @ node.weights[:, open_]
+                best.offer(node.first + open_, scores, ids[place * LEAF_DOCUMENTS : (place + 1) * LEAF_DOCUMENTS])
 
     compare(tree, len(levels) - 1, 0)
 
