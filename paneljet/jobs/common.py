@@ -25,13 +25,14 @@ def input_files(spark: SparkSession, data_dir: str, names: tuple[str, ...] = INP
     return sorted(tuple(f) for f in files.select("modificationTime", "path", "length").collect())
 
 
-def _digest(value: object) -> str:
+def digest(value: object) -> str:
+    """A short name for a value that is printed alike in every process."""
     return hashlib.sha1(repr(value).encode("utf-8")).hexdigest()[:16]
 
 
 def input_version(spark: SparkSession, data_dir: str, names: tuple[str, ...] = INPUTS) -> str:
     """A name for the tables as they are now; any added, removed or changed file gives another."""
-    return _digest(input_files(spark, data_dir, names))
+    return digest(input_files(spark, data_dir, names))
 
 
 def kept_dir(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
@@ -40,7 +41,7 @@ def kept_dir(spark: SparkSession, name: str, data_dir: str, table: str) -> str:
     It stays the same while files are added. A table that no longer has its
     oldest file is another table and starts anew.
     """
-    return state_dir(spark, f"{name}-{_digest(input_files(spark, data_dir, (table,))[:1])}")
+    return state_dir(spark, f"{name}-{digest(input_files(spark, data_dir, (table,))[:1])}")
 
 
 def job_dir(spark: SparkSession, name: str, data_dir: str) -> str:

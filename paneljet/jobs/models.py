@@ -8,7 +8,8 @@ processes too.
 
 Repeated cross-validation runs 5 seeds x 5 folds. The stacked classifier needs 24
 base fits and a meta fit for each of them, so its reports are long jobs to be run
-on their own; the same reports exist for the logistic learner alone.
+on their own. Finished folds are kept, and a run that was stopped goes on with the
+rest. The same reports exist for the logistic learner alone.
 """
 
 from __future__ import annotations
@@ -24,10 +25,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import ieee_divide, round_percent
-from paneljet.jobs.common import input_version, job_dir, write_parquet
+from paneljet.jobs.common import digest, input_version, job_dir, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.models import attributions as A
-from paneljet.models.evaluation import calibration_table, cv_means, holdout_scores, logistic_fit as logistic_trainer, repeated_cv_many, stacked_fit
+from paneljet.models.evaluation import (
+    FoldStore,
+    calibration_table,
+    cv_means,
+    cv_seed_means,
+    holdout_scores,
+    logistic_fit as logistic_trainer,
+    repeated_cv_many,
+    stacked_fit,
+)
 from paneljet.models.features import (
     FEATURE_SETS,
     FULL_SET,
@@ -60,7 +70,6 @@ THRESHOLD_LABELS = {"drop_5": 0.05, "drop_10": None, "drop_15": 0.15, "drop_20":
 _LOCK = threading.Lock()
 _FITTING = threading.Lock()
 _MODELS: dict = {}
-_CV: dict = {}
 
 
 def _key(spark: SparkSession, data_dir: str, *parts) -> tuple:
@@ -83,7 +92,7 @@ def final_model(spark: SparkSession, data_dir: str) -> StackedModel:
     key = _key(spark, data_dir, "final")
     with _FITTING:
         if key not in _MODELS:
-            stored = state_dir(spark, f"final_model-{key[1]}")
+            stored = state_dir(spark, f"final_model-{digest((key[1], FULL_SET, FULL_PROFILE))}")
             try:
                 folder = spark.read.parquet(os.path.join(stored, "current")).first()["folder"]
             except AnalysisException as error:
@@ -334,28 +343,21 @@ def cross_validate_many(
 ) -> dict[tuple[str, str], DataFrame]:
     """Per (seed, fold, metric) results for (feature set, label) experiments.
 
-    Each experiment is computed once per process and data folder; the ones not
-    done yet run together, so their fits share one pool of concurrent jobs.
+    Their fits share one pool of concurrent jobs. Each finished fold is kept in the state
+    folder under the version of the input tables, the features and the learners' settings,
+    so a run that was stopped goes on from there, and reports that share an experiment fit
+    it once.
     """
-    keys = {exp: _key(spark, data_dir, "cv", exp[0], exp[1], profile, tuple(seeds), k) for exp in experiments}
-    with _LOCK:
-        todo = [exp for exp in experiments if keys[exp] not in _CV]
-    if todo:
-        feats = with_threshold_labels(feature_table(spark, data_dir))
-        runs = {}
-        for feature_set, label in todo:
-            names = present_features(feats, FEATURE_SETS[feature_set])
-            runs[f"{feature_set}|{label}"] = (training_frame(feats, names, label=label), stacked_fit(names, profile))
-        results = repeated_cv_many(runs, seeds, k)
-        for feature_set, label in todo:
-            digest = abs(hash(keys[(feature_set, label)])) % 10**8
-            folder = job_dir(spark, f"cv-{feature_set}-{label}-{digest}", data_dir)
-            path = write_parquet(results[f"{feature_set}|{label}"], folder)
-            with _LOCK:
-                _CV[keys[(feature_set, label)]] = path
-    with _LOCK:
-        paths = {exp: _CV[keys[exp]] for exp in experiments}
-    return {exp: spark.read.parquet(path) for exp, path in paths.items()}
+    checkpoint_dir(spark)
+    version = input_version(spark, data_dir)
+    feats = with_threshold_labels(feature_table(spark, data_dir))
+    runs, stores = {}, {}
+    for feature_set, label in experiments:
+        names = present_features(feats, FEATURE_SETS[feature_set])
+        runs[feature_set, label] = (training_frame(feats, names, label=label), stacked_fit(names, profile))
+        settings = digest((version, names, label, profile, k))
+        stores[feature_set, label] = FoldStore(spark, state_dir(spark, f"cross_validation-{settings}"))
+    return repeated_cv_many(runs, seeds, k, stores=stores)
 
 
 def cross_validate(
@@ -367,7 +369,7 @@ def cross_validate(
     seeds=CV_SEEDS,
     k: int = CV_FOLDS,
 ) -> DataFrame:
-    """Per (seed, fold, metric) results for one experiment, computed once per process."""
+    """Per (seed, fold, metric) results for one experiment."""
     return cross_validate_many(spark, data_dir, [(feature_set, label)], profile, seeds, k)[(feature_set, label)]
 
 
@@ -386,6 +388,16 @@ def evaluate_feature_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def feature_sets_by_seed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean F1 and ROC AUC of the stacked classifier per feature set and seed.
+
+    It reads the fits of :func:`evaluate_feature_sets`, and fits what those lack.
+    """
+    results = cross_validate_many(spark, data_dir, [("full", "drop_10"), ("weather_only", "drop_10")])
+    parts = [cv_seed_means(result).select(F.lit(name).alias("feature_set"), "seed", "f1", "roc_auc") for (name, _), result in results.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def threshold_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean CV metrics of the stacked classifier for drop labels at 5, 10, 15 and 20 percent.
 
