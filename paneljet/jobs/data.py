@@ -20,6 +20,7 @@ from paneljet.operators import joins as J
 from paneljet.operators import windows as Wn
 from paneljet.operators.aggregates import panel_summary
 from paneljet.operators.spec import PROVINCE_MONTH, PanelSpec
+from paneljet.plans import arrivals as Ar
 from paneljet.plans import doses as D
 from paneljet.plans import facilities as Fa
 from paneljet.plans import panel as P
@@ -206,6 +207,12 @@ def facility_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dose_reporting_triangle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How complete each month's reports and doses were 0 to 12 months after it ended."""
+    (raw,) = tables(spark, data_dir, "dose_reports")
+    return Ar.dose_reporting_triangle(raw)
+
+
 # --- weather and storms -------------------------------------------------------------
 
 

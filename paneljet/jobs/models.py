@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import ieee_divide, round_percent
-from paneljet.jobs.common import digest, input_version, job_dir, write_parquet
+from paneljet.jobs.common import INPUTS, digest, input_version, job_dir, materialized, tables, write_parquet
 from paneljet.jobs.data import feature_table
 from paneljet.models import attributions as A
 from paneljet.models.evaluation import (
@@ -38,6 +38,7 @@ from paneljet.models.evaluation import (
     repeated_cv_many,
     stacked_fit,
 )
+from paneljet.models.forecast import features_before, forecast_by_year
 from paneljet.models.features import (
     FEATURE_SETS,
     FULL_SET,
@@ -59,7 +60,10 @@ from paneljet.models.metrics import confusion_aggs, evaluation_metrics
 from paneljet.models.splits import fold_table, stratified_split as split_of
 from paneljet.models.stacking import StackedModel, StackedClassifier
 from paneljet.operators.spec import PROVINCE_MONTH
+from paneljet.plans.doses import clean_dose_series
+from paneljet.plans.panel import canonical_weather_monthly
 from paneljet.plans.reports import EXPORT_FLAGS, scored_with_exposure
+from paneljet.plans.storms import storm_flags
 from paneljet.session import checkpoint_dir, run_dir, state_dir
 
 FINAL_SEED = 42
@@ -315,6 +319,28 @@ def attribution_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.attribution_ranking(final_model_attributions(spark, data_dir)).select("feature", "mean_abs_phi", "rank")
 
 
+# --- forecast of facility drops ----------------------------------------------------------------
+
+
+def facility_drop_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast for 2018 to 2024 which facility reports will show a drop, from earlier months alone."""
+
+    def build() -> DataFrame:
+        checkpoint_dir(spark)
+        doses, facilities, weather, storms = tables(spark, data_dir, "dose_reports", "facilities", "weather_readings", "storm_events")
+        features = features_before(clean_dose_series(doses), facilities, canonical_weather_monthly(weather), storm_flags(storms))
+        return forecast_by_year(features)
+
+    return materialized(spark, data_dir, "facility_drop_forecast", build, (*INPUTS, "facilities"))
+
+
+def facility_forecast_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ROC AUC, accuracy, F1, recall and precision of the facility forecast in each test year."""
+    scored = facility_drop_forecast(spark, data_dir).where("proba IS NOT NULL")
+    scored = scored.withColumn("predicted", (F.col("proba") > 0.5).cast("int"))
+    return evaluation_metrics(scored, "actual", "proba", "predicted", ["year"])
+
+
 # --- repeated cross-validation -------------------------------------------------------------------
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from paneljet.jobs.common import job_dir, write_parquet
-from paneljet.jobs.data import feature_table
+from paneljet.jobs.common import job_dir, tables, write_parquet
+from paneljet.jobs.data import clean_dose_series, facility_monthly_panel, feature_table
 from paneljet.plans import reports as R
+from paneljet.plans import storm_effects as Se
+from paneljet.plans.storms import storm_flags
 
 
 def missingness_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,3 +50,21 @@ def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact ROC AUC of the fixed score per province and overall."""
     return R.roc_auc_by_province(feature_table(spark, data_dir))
+
+
+def unreported_months_vs_storms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test over all facility-months whether reports fail when storms hit, within province and season."""
+    (storms,) = tables(spark, data_dir, "storm_events")
+    return Se.unreported_months_vs_storms(facility_monthly_panel(spark, data_dir), storms)
+
+
+def storm_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reporting and completion six months before to six after each storm, against spared provinces."""
+    (storms,) = tables(spark, data_dir, "storm_events")
+    return Se.storm_event_study(facility_monthly_panel(spark, data_dir), storm_flags(storms))
+
+
+def storm_timing_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Permutation test whether completion drops and missing reports gather around storms."""
+    (storms,) = tables(spark, data_dir, "storm_events")
+    return Se.storm_timing_test(facility_monthly_panel(spark, data_dir), clean_dose_series(spark, data_dir), storms)

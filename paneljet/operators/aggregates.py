@@ -77,6 +77,35 @@ def chi_square_2x2(counts: DataFrame) -> DataFrame:
     return counts.withColumn("chi2", chi2).withColumn("p_value", chi_square_p_value(F.col("chi2")))
 
 
+def stratified_2x2(strata: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Merge 2x2 counts (columns a, b, c, d) of strata into one association test per group of ``by``.
+
+    ``odds_ratio`` is the strata's common odds ratio, ``chi2`` the statistic of Mantel and
+    Haenszel with continuity correction, and ``p_value`` its upper tail. They compare rows within a
+    stratum only; strata of one row tell nothing and are left out. A zero denominator gives null.
+    a, b, c and d become the sums over all strata.
+    """
+    a, b, c, d = (F.col(x).cast("double") for x in "abcd")
+    n = a + b + c + d
+    expected = (c + d) * (b + d) / n
+
+    def total(value: Column) -> Column:
+        return F.sum(F.when(n > 1, value))
+
+    merged = strata.groupBy(*by).agg(
+        *(F.sum(x).alias(x) for x in "abcd"),
+        total(a * d / n).alias("__concordant"),
+        total(b * c / n).alias("__discordant"),
+        total(d - expected).alias("__apart"),
+        total(expected * (a + b) * (a + c) / (n * (n - 1))).alias("__variance"),
+    )
+    corrected = F.greatest(F.abs("__apart") - 0.5, F.lit(0.0))
+    chi2 = F.when(F.col("__variance") != 0, corrected * corrected / F.col("__variance"))
+    odds = F.when(F.col("__discordant") != 0, F.col("__concordant") / F.col("__discordant"))
+    tested = merged.withColumns({"odds_ratio": odds, "chi2": chi2, "p_value": chi_square_p_value(chi2)})
+    return tested.drop("__concordant", "__discordant", "__apart", "__variance")
+
+
 def metric_table(df: DataFrame, ids: Sequence[str], measures: Sequence[str], name: str = "measure", value: str = "value") -> DataFrame:
     """Reshape wide measures to long (id..., name, value) rows, values as double."""
     casted = df.select(*ids, *[F.col(m).cast("double").alias(m) for m in measures])

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import ieee_divide
@@ -122,3 +122,21 @@ def global_mean_impute(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """
     means = df.agg(F.struct(*[F.avg(c).alias(c) for c in cols]).alias("means")).scalar()
     return df.withColumns({c: F.coalesce(F.col(c), means[c]) for c in cols})
+
+
+def past_mean_impute(df: DataFrame, spec: PanelSpec, cols: Sequence[str]) -> DataFrame:
+    """Fill nulls from earlier rows only, so that no value depends on what came after it.
+
+    A null takes the mean of the entity's earlier values as they were given, else the mean of
+    all entities' values at earlier times, else it stays null. The second mean is computed on
+    one row per time, so only the calendar passes through one task.
+    """
+    own = spec.window().rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy(*spec.time).rowsBetween(Window.unboundedPreceding, -1)
+    sums = df.groupBy(*spec.time).agg(
+        *(F.sum(c).alias(f"__sum_{c}") for c in cols), *(F.count(c).alias(f"__count_{c}") for c in cols)
+    )
+    past = [F.sum(f"__sum_{c}").over(before) / F.nullif(F.sum(f"__count_{c}").over(before), F.lit(0)) for c in cols]
+    known = sums.select(*spec.time, *(mean.alias(f"__past_{c}") for c, mean in zip(cols, past, strict=True)))
+    filled = {c: F.coalesce(F.col(c), F.avg(c).over(own), F.col(f"__past_{c}")) for c in cols}
+    return df.join(known, list(spec.time)).withColumns(filled).drop(*(f"__past_{c}" for c in cols))

@@ -8,10 +8,12 @@ import pytest
 from compare import assert_same_rows, duck
 from paneljet.jobs import data as jd
 from paneljet.jobs import reports as jr
+from paneljet.plans import arrivals as Ar
 from paneljet.plans import doses as D
 from paneljet.plans import facilities as Fa
 from paneljet.plans import panel as P
 from paneljet.plans import reports as R
+from paneljet.plans import storm_effects as Se
 from paneljet.plans import storms as S
 from paneljet.plans import weather as W
 
@@ -83,6 +85,10 @@ CASES = {
     "confusion_counts": (jr.confusion_counts, R.CONFUSION_COUNTS_SQL, ["province"], 1e-12),
     "classification_metrics": (jr.classification_metrics, R.CLASSIFICATION_METRICS_SQL, ["province"], 1e-12),
     "roc_auc": (jr.roc_auc, R.ROC_AUC_SQL, ["province"], 1e-12),
+    "dose_reporting_triangle": (jd.dose_reporting_triangle, Ar.DOSE_REPORTING_TRIANGLE_SQL, ["year", "month", "delay"], 1e-12),
+    "unreported_months_vs_storms": (jr.unreported_months_vs_storms, Se.UNREPORTED_MONTHS_VS_STORMS_SQL, ["window"], 1e-6),
+    "storm_event_study": (jr.storm_event_study, Se.STORM_EVENT_STUDY_SQL, [*PKM, "months_after"], 1e-9),
+    "storm_timing_test": (jr.storm_timing_test, Se.STORM_TIMING_TEST_SQL, ["outcome", "window"], 1e-9),
 }
 
 
@@ -93,6 +99,10 @@ def test_matches_duckdb_sql(spark, sf001, name):
 
 
 ODD_CASES = [
+    "dose_reporting_triangle",
+    "unreported_months_vs_storms",
+    "storm_event_study",
+    "storm_timing_test",
     "district_coverage",
     "implausible_dose_counts",
     "dedupe_dose_reports",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from paneljet.functions.arith import chi_square_p_value, ieee_divide, round_half_even
 from paneljet.functions.dates import month_number, week_monday
 from paneljet.functions.names import canonical_name, lower_trim, normalize_name
-from paneljet.operators.aggregates import monthly_rollup
+from paneljet.operators.aggregates import monthly_rollup, stratified_2x2
 from paneljet.operators.spec import PanelSpec
 from paneljet.operators.windows import (
     completion_rate,
@@ -19,6 +19,7 @@ from paneljet.operators.windows import (
     global_mean_impute,
     group_mean_impute,
     neighbor_impute,
+    past_mean_impute,
     pct_change,
 )
 from paneljet.plans.doses import derive_series
@@ -197,3 +198,23 @@ def test_late_report_delay_bands(spark):
     r = late_report_audit(df).first()
     assert (r.n, r.early, r.on_time, r.late, r.very_late, r.max_delay_days) == (6, 1, 2, 2, 1, 91)
     assert r.very_late_pct == 16.67
+
+
+def test_stratified_test_hand_case(spark):
+    # Two strata worked by hand, and one of a single row, which tells nothing.
+    rows = [("x", 10, 5, 2, 3), ("x", 20, 10, 1, 4), ("x", 1, 0, 0, 0), ("flat", 5, 0, 3, 0)]
+    strata = spark.createDataFrame(rows, "g string, a long, b long, c long, d long")
+    got = {r["g"]: r for r in stratified_2x2(strata, ["g"]).collect()}
+    assert [got["x"][c] for c in "abcd"] == [31, 15, 3, 7]
+    assert math.isclose(got["x"]["odds_ratio"], (30 / 20 + 80 / 35) / (10 / 20 + 10 / 35))
+    assert math.isclose(got["x"]["chi2"], 2.5**2 / (360 / 380 + 1260 / 1190))
+    assert math.isclose(got["x"]["p_value"], math.erfc(math.sqrt(got["x"]["chi2"] / 2)))
+    # Nobody was exposed, so there is nothing to compare.
+    assert [got["flat"][c] for c in ("odds_ratio", "chi2", "p_value")] == [None] * 3
+
+
+def test_past_mean_fills_from_earlier_rows_only(spark):
+    rows = [("a", 1, None), ("a", 2, 4.0), ("a", 3, None), ("a", 4, 8.0), ("a", 5, None), ("b", 1, None), ("b", 2, None), ("b", 3, None), ("b", 4, 1.0)]
+    df = spark.createDataFrame(rows, "e string, t int, v double")
+    got = {(r["e"], r["t"]): r["v"] for r in past_mean_impute(df, ONE, ["v"]).collect()}
+    assert got == {("a", 1): None, ("a", 2): 4, ("a", 3): 4, ("a", 4): 8, ("a", 5): 6, ("b", 1): None, ("b", 2): None, ("b", 3): 4, ("b", 4): 1}
