@@ -112,7 +112,9 @@ class BytePairCodec:
         tokens: list[int] = []
         ends = [0]  # where each token so far ends
         failed: set[int] = set()
-        ahead = self._longest(word, 0)
+        # Longest matching takes these tokens, last one first. Most words are done with them.
+        ahead = [token for _, token in self.automaton.iter_long(word)][::-1]
+        longest: list[int] = []
         token = ahead.pop()
         while True:
             start = ends[-1]
@@ -129,12 +131,18 @@ class BytePairCodec:
             ends.append(start + self.length[token])
             if ends[-1] == len(word):
                 return tokens
-            ahead = ahead or self._longest(word, ends[-1])
-            token = ahead.pop()
-
-    def _longest(self, word: str, start: int) -> list[int]:
-        """The tokens that longest matching takes from ``start`` on, last one first."""
-        return [token for _, token in self.automaton.iter_long(word[start:])][::-1]
+            if ahead:
+                token = ahead.pop()
+            else:
+                longest = longest or self._longest_tokens(word)
+                token = longest[ends[-1]]
+
+    def _longest_tokens(self, word: str) -> list[int]:
+        """For each position of a word the longest token that starts there, found in one pass."""
+        longest = [-1] * len(word)
+        for end, token in self.automaton.iter(word):  # by rising end, so a longer token comes later
+            longest[end + 1 - self.length[token]] = token
+        return longest
 
     def _encode_part(self, part: str) -> bytes:
         found = []

@@ -18,7 +18,7 @@ text is cut to it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -28,6 +28,9 @@ from pyspark.sql import types as T
 from paneljet.llm.bpe import BytePairCodec, codec
 
 LEAF_CHARACTERS = 128
+SLICE_ROWS = 1_000
+LEAVES = ["leaf_characters", "leaf_tokens"]
+COUNTS = ["tokens_before", "tokens_after", "characters_encoded"]
 _LEAF = re.compile(r".{%d,}?\S(?=[ \n])|.+" % LEAF_CHARACTERS, re.DOTALL)
 
 
@@ -97,22 +100,56 @@ class CountTree:
         return int(self.sums[1, 1])
 
 
-def build_trees(docs: DataFrame, vocabulary: str) -> DataFrame:
-    """``docs`` with ``leaf_characters`` and ``leaf_tokens``, the leaves of each text's tree."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _with_leaves(batch: pd.DataFrame, bpe: BytePairCodec) -> pd.DataFrame:
+    leaves = [leaves_of(text or "") for text in batch["text"]]
+    characters = [[len(leaf) for leaf in found] for found in leaves]
+    tokens = [[count_tokens(leaf, bpe) for leaf in found] for found in leaves]
+    return batch.assign(leaf_characters=characters, leaf_tokens=tokens)
+
+
+def _with_edits(batch: pd.DataFrame, bpe: BytePairCodec) -> pd.DataFrame:
+    texts, characters, tokens, counts = [], [], [], []
+    columns = (batch[c] for c in ("text", "leaf_characters", "leaf_tokens", "edits"))
+    for text, leaf_characters, leaf_tokens, edits in zip(*columns, strict=True):
+        tree = CountTree(leaf_characters, leaf_tokens)
+        before, encoded, text = tree.tokens, 0, text or ""
+        for edit in edits if edits is not None else ():
+            if edit is not None:
+                text, more = tree.edit(text, edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "", bpe)
+                encoded += more
+        used = tree.sums[tree.size :][tree.sums[tree.size :, 0] > 0]
+        texts.append(text)
+        characters.append(used[:, 0])
+        tokens.append(used[:, 1])
+        counts.append((before, tree.tokens, encoded))
+    batch = batch.assign(text=texts, leaf_characters=characters, leaf_tokens=tokens)
+    batch[COUNTS] = np.array(counts, np.int64).reshape(-1, 3)
+    return batch
+
+
+def _by_slices(df: DataFrame, vocabulary: str, steps: list[Callable], schema: T.StructType) -> DataFrame:
+    """``df`` after all steps, which one process does a few rows at a time."""
+    shared = df.sparkSession.sparkContext.broadcast(vocabulary)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bpe = codec(shared.value)
-        for batch in batches:
-            leaves = [leaves_of(text or "") for text in batch["text"]]
-            batch["leaf_characters"] = [[len(leaf) for leaf in found] for found in leaves]
-            batch["leaf_tokens"] = [[count_tokens(leaf, bpe) for leaf in found] for found in leaves]
-            yield batch
+        for part in (batch[i : i + SLICE_ROWS] for batch in batches for i in range(0, len(batch), SLICE_ROWS)):
+            for step in steps:
+                part = step(part, bpe)
+            yield part[schema.names]
+
+    return df.mapInPandas(run, schema)
 
-    docs = docs.drop("leaf_characters", "leaf_tokens")
-    numbers = T.ArrayType(T.IntegerType())
-    schema = T.StructType([*docs.schema, T.StructField("leaf_characters", numbers), T.StructField("leaf_tokens", numbers)])
-    return docs.mapInPandas(build, schema)
+
+def _fields(names: list[str], kind: T.DataType) -> list[T.StructField]:
+    return [T.StructField(name, kind) for name in names]
+
+
+def build_trees(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """``docs`` with ``leaf_characters`` and ``leaf_tokens``, the leaves of each text's tree."""
+    docs = docs.drop(*LEAVES)
+    schema = T.StructType([*docs.schema, *_fields(LEAVES, T.ArrayType(T.IntegerType()))])
+    return _by_slices(docs, vocabulary, [_with_leaves], schema)
 
 
 def apply_edits(trees: DataFrame, vocabulary: str) -> DataFrame:
@@ -123,30 +160,16 @@ def apply_edits(trees: DataFrame, vocabulary: str) -> DataFrame:
     leaves become those of the edited text; ``tokens_before``, ``tokens_after``
     and ``characters_encoded`` are added.
     """
-    shared = trees.sparkSession.sparkContext.broadcast(vocabulary)
-    added = ["tokens_before", "tokens_after", "characters_encoded"]
+    trees = trees.drop(*COUNTS)
+    return _by_slices(trees, vocabulary, [_with_edits], T.StructType([*trees.schema, *_fields(COUNTS, T.LongType())]))
 
-    def update(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bpe = codec(shared.value)
-        for batch in batches:
-            texts, characters, tokens, counts = [], [], [], []
-            columns = (batch[c] for c in ("text", "leaf_characters", "leaf_tokens", "edits"))
-            for text, leaf_characters, leaf_tokens, edits in zip(*columns, strict=True):
-                tree = CountTree(leaf_characters, leaf_tokens)
-                before, encoded, text = tree.tokens, 0, text or ""
-                for edit in edits if edits is not None else ():
-                    if edit is not None:
-                        text, more = tree.edit(text, edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "", bpe)
-                        encoded += more
-                used = tree.sums[tree.size :][tree.sums[tree.size :, 0] > 0]
-                texts.append(text)
-                characters.append(used[:, 0])
-                tokens.append(used[:, 1])
-                counts.append((before, tree.tokens, encoded))
-            batch["text"], batch["leaf_characters"], batch["leaf_tokens"] = texts, characters, tokens
-            batch[added] = np.array(counts, np.int64).reshape(-1, 3)
-            yield batch
-
-    trees = trees.drop(*added)
-    schema = T.StructType([*trees.schema, *(T.StructField(name, T.LongType()) for name in added)])
-    return trees.mapInPandas(update, schema)
+
+def count_edited(docs: DataFrame, vocabulary: str) -> DataFrame:
+    """Build the trees of ``docs`` and apply their ``edits`` in one step, without keeping texts and trees.
+
+    Returns the other columns of ``docs`` and the counts of :func:`apply_edits`. One process
+    does both, which spares a second one with a vocabulary of its own.
+    """
+    others = docs.drop("text", "edits", *LEAVES, *COUNTS)
+    schema = T.StructType([*others.schema, *_fields(COUNTS, T.LongType())])
+    return _by_slices(docs.drop(*LEAVES, *COUNTS), vocabulary, [_with_leaves, _with_edits], schema)

@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import random
+import time
 from itertools import combinations
 
 import corpus_pipeline
@@ -19,7 +20,7 @@ from paneljet.llm import bpe, compression_rules, language_model, mixing, quality
 from paneljet.llm.components import connected_components
 from paneljet.llm.jobs import tokenizer_file
 from paneljet.llm.shingle_join import Similarity, keep_one_of_each, link_documents
-from paneljet.llm.token_counts import CountTree, apply_edits, build_trees
+from paneljet.llm.token_counts import COUNTS, CountTree, apply_edits, build_trees, count_edited
 from paneljet.llm.url_filter import judge_urls
 from paneljet.llm.vector_graph import link_vectors, vector_links
 
@@ -260,6 +261,19 @@ def test_bpe_equals_the_tokenizers_library(vocabulary):
         assert codec.decode(ids).decode() == text
 
 
+@pytest.mark.parametrize("letters", ["abcdefghijklmnopqrstuvwxyz", "abct", "éüñ漢"])
+def test_long_words_without_a_space(vocabulary, letters):
+    """Time must follow a word's length: these take over half a minute if each step back searches the rest again."""
+    from tokenizers import Tokenizer
+
+    text = "".join(random.Random(6).choices(letters, k=80_000))
+    codec = bpe.codec(vocabulary)
+    began = time.process_time()
+    ids = codec.encode(text)
+    assert time.process_time() - began < 5
+    assert ids.tolist() == Tokenizer.from_str(vocabulary).encode(text, add_special_tokens=False).ids
+
+
 def test_round_trip_over_several_batches(spark, vocabulary):
     docs = spark.range(2_500).selectExpr("id AS doc_id", "IF(id % 9 = 0, NULL, repeat(concat('é ', id), id % 7)) AS text").coalesce(1)
     both = bpe.encode_documents(docs, vocabulary, round_trip=True)
@@ -286,6 +300,14 @@ def test_edited_counts_equal_counting_again(vocabulary):
     assert encoded < 2_000
 
 
+def test_counts_in_one_step_equal_those_of_kept_trees(spark, odd_docs, vocabulary):
+    docs = odd_docs.withColumn("edits", F.expr("array(struct(5 start, 2 removed, 'new ' inserted), null)"))
+    kept = apply_edits(build_trees(docs, vocabulary), vocabulary)
+    once = count_edited(docs, vocabulary)
+    assert once.columns == ["doc_id", "lang", "source", "score", "id", "tokens", *COUNTS]
+    assert sorted(map(str, once.collect())) == sorted(map(str, kept.select(once.columns).collect()))
+
+
 def test_url_rules_against_brute_force(spark):
     rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"), ("net", "/e", "block"), ("net", "/e", "allow")]
     hosts = ["example.com", "WWW.example.com", "m.www.example.com", "notexample.com", "a.net", "net", "", "x.org"]
