@@ -115,7 +115,9 @@ def _with_edits(batch: pd.DataFrame, bpe: BytePairCodec) -> pd.DataFrame:
         before, encoded, text = tree.tokens, 0, text or ""
         for edit in edits if edits is not None else ():
             if edit is not None:
-                text, more = tree.edit(text, edit["start"] or 0, edit["removed"] or 0, edit["inserted"] or "", bpe)
+                # A null among the edits turns the others' numbers into floats on their way here.
+                start, removed = (0 if pd.isna(edit[c]) else int(edit[c]) for c in ("start", "removed"))
+                text, more = tree.edit(text, start, removed, edit["inserted"] or "", bpe)
                 encoded += more
         used = tree.sums[tree.size :][tree.sums[tree.size :, 0] > 0]
         texts.append(text)
