@@ -18,7 +18,7 @@ from paneljet.llm.lexical_search import rank_documents
 from paneljet.llm.shingle_join import Similarity, link_documents
 from paneljet.llm.tables import fold, read_corpus, stored, whole_components
 from paneljet.llm.url_filter import judge_urls
-from paneljet.llm.vector_graph import link_vectors
+from paneljet.llm.vector_graph import audit_recall, link_vectors
 from paneljet.llm.vector_search import top_k
 from paneljet.llm.whitening import whiten
 
@@ -107,8 +107,10 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vector_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group embeddings with a cosine of 0.95 or more."""
-    return link_vectors(read_corpus(spark, data_dir, "embeddings"))
+    """Group embeddings with a cosine of 0.95 or more; ``recall`` is the measured share of links found."""
+    vectors = read_corpus(spark, data_dir, "embeddings")
+    linked = stored(link_vectors(vectors))
+    return linked.withColumn("recall", F.lit(audit_recall(vectors, linked)).cast("double"))
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

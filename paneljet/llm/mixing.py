@@ -5,12 +5,14 @@ own size; what a capped source can't take is shared out again. A document of a
 source whose target is 1.4 times its size is wanted 1.4 times: once for certain
 and once more with probability 0.4. The pivotal method settles these fractions:
 two documents are paired and one's fraction moves to the other at random, so
-that one of them becomes whole and both expectations stay as they were. Partners
-are neighbours by size, which keeps the words near the target as well.
-
-Groups of bounded size settle their documents at once and hand on at most one
-fraction each; those meet in the next level of a tree until one per source is
-left, which a last draw rounds. All draws follow from the seed and the ids, so a
+that one of them becomes whole and both expectations stay as they were.
+
+All documents of a source start with the same fraction. In groups of bounded size
+each document in turn, the longest first, has the rest of its group as the partner, and
+what moves is counted in words. So a long document that is taken leaves fewer words to
+the others, and the group's total stays on its target. A group hands on at most one
+fraction, usually of a short document. Those meet in pairs in the next level of a tree
+until one per source is left, which a last draw rounds. All draws follow from the seed and the ids, so a
 rerun gives the same mix.
 
 Null texts and texts without words have size 0, null sources form a source of
@@ -92,6 +94,35 @@ def settle(fractions: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, int]:
     return settled, open_at
 
 
+def settle_equals(fraction: float, sizes: np.ndarray, draws: np.ndarray) -> tuple[np.ndarray, int]:
+    """Settle documents that all have the same fraction, so that the words taken stay the same.
+
+    ``sizes`` are in falling order. Each document is paired with all that follow it. Returns
+    the settled values and the position of the one left over, or -1.
+    """
+    settled = np.zeros(len(sizes))
+    rest = float(sizes.sum())
+    for i, size in enumerate(sizes.tolist()):
+        if fraction < 1e-9 or fraction > 1 - 1e-9:
+            settled[i:] = round(fraction)
+            return settled, -1
+        rest -= size
+        if rest <= 0:
+            # Only documents without words follow, which each draw for themselves.
+            settled[i], settled[i + 1 :] = fraction, draws[i + 1 : len(sizes)] < fraction
+            return settled, i
+        gain = min((1 - fraction) * size, fraction * rest)
+        loss = min(fraction * size, (1 - fraction) * rest)
+        words = gain if draws[i] * (gain + loss) < loss else -loss
+        own, fraction = fraction + words / size, fraction - words / rest
+        settled[i] = own
+        if 1e-9 < own < 1 - 1e-9:
+            settled[i + 1 :] = round(fraction)
+            return settled, i
+        settled[i] = round(own)
+    return settled, -1
+
+
 def mix_documents(
     sizes: DataFrame,
     targets: DataFrame,
@@ -122,10 +153,14 @@ def mix_documents(
 
     def settle_group(last: bool, level: int):
         def run(group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values(["size", "id"], kind="stable", ignore_index=True)
+            # From large to small, so that the last draws, which nothing evens out, are about few words.
+            group = group.sort_values(["size", "id"], ascending=[False, True], kind="stable", ignore_index=True)
             name = f"{seed}/{level}/{group['source'].iloc[0]}/{group['branch'].iloc[0]}"
             draws = np.random.default_rng(zlib.crc32(name.encode())).random(len(group) + 1)
-            settled, open_at = settle(group["fraction"].to_numpy(), draws)
+            if level:
+                settled, open_at = settle(group["fraction"].to_numpy(), draws)
+            else:
+                settled, open_at = settle_equals(group["fraction"].iloc[0], group["size"].to_numpy(), draws)
             if last and open_at >= 0:
                 settled[open_at], open_at = float(draws[-1] < settled[open_at]), -1
             whole = np.arange(len(group)) != open_at
@@ -151,8 +186,6 @@ def mix_documents(
 def draw_mix(docs: DataFrame, mix: DataFrame, id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs``, each as often as the mix takes it (ids that repeat: as often as the most taken)."""
     copies = mix.groupBy(F.col(id_column).alias("_id")).agg(F.max("copies").alias("_copies")).where("_copies > 0")
-    return (
-        docs.join(copies, F.col(id_column) == F.col("_id"))
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int"))))
-        .select(*docs.columns)
-    )
+    every = F.struct(*(F.col(c) for c in docs.columns)).alias("row")
+    rows = docs.select(F.col(id_column).alias("_id"), every).join(copies, "_id")
+    return rows.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies").cast("int")))).select("row.*")

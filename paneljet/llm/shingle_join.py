@@ -173,7 +173,7 @@ def _sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
             byte = batch["bucket"].to_numpy() * size + batch["bit"].to_numpy() // 8
             batch = batch[(bits[byte] >> (batch["bit"].to_numpy() % 8)) & 1 == 1]
             sets = [shingles(text, similarity.words).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"], "tokens": sets})
+            yield pd.DataFrame({"id": batch["id"].to_numpy(), "tokens": pd.Series(sets, dtype=object)})
 
     texts = text_bytes(docs.where("id is not null"), "id").select(
         "id", "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
@@ -183,12 +183,12 @@ def _sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """``pairs`` (``a``, ``b``) with ``linked``, by comparing their sets."""
+    """``pairs`` (``a``, ``b`` and others) with ``linked``, by comparing their sets."""
     left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a"))
     right = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
     shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
     union = F.size("tokens_a") + F.size("tokens_b") - shared
-    return pairs.join(left, "a").join(right, "b").select("a", "b", (similarity.of * shared >= similarity.least * union).alias("linked"))
+    return pairs.join(left, "a").join(right, "b").select(*pairs.columns, (similarity.of * shared >= similarity.least * union).alias("linked"))
 
 
 def _compare_blocks(similarity: Similarity):
@@ -227,11 +227,11 @@ def _compare_blocks(similarity: Similarity):
     return compare
 
 
-def _cell_links(cells: DataFrame, sets: DataFrame, similarity: Similarity, block: int) -> DataFrame:
-    """Links among the documents of each cell (``centre``, ``id``), enough to connect what belongs together."""
-    stars = cells.where("centre <> id").select(F.col("centre").alias("a"), F.col("id").alias("b"))
-    stars = stored(_linked(stars, sets, similarity))
-    members = stars.select(F.col("a").alias("centre"), F.col("b").alias("id"), "linked")
+def _cell_links(members: DataFrame, sets: DataFrame, similarity: Similarity, block: int) -> DataFrame:
+    """Links that connect what belongs together among the documents of each cell.
+
+    ``members`` has ``centre``, ``id`` and whether the two are ``linked``.
+    """
     sizes = members.groupBy("centre").agg(F.ceil(F.count("*") / block).alias("blocks"))
     placed = members.join(sizes, "centre").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
     across = F.sequence(F.lit(0), F.col("blocks") - 1)
@@ -240,8 +240,7 @@ def _cell_links(cells: DataFrame, sets: DataFrame, similarity: Similarity, block
     theirs = placed.select("centre", "id", F.lit(1).alias("side"), F.explode(across).alias("i"), F.col("block").alias("j"))
     open_blocks = ours.select("centre", "i", "j").distinct()
     rows = ours.unionByName(theirs.join(open_blocks, ["centre", "i", "j"], "left_semi").select(ours.columns)).join(sets, "id")
-    rest = rows.groupBy("centre", "i", "j").applyInPandas(_compare_blocks(similarity), "a long, b long")
-    return stars.where("linked").select("a", "b").union(rest)
+    return rows.groupBy("centre", "i", "j").applyInPandas(_compare_blocks(similarity), "a long, b long")
 
 
 def link_documents(
@@ -263,9 +262,11 @@ def link_documents(
         signatures.join(classes.withColumnRenamed("print", "class_print"), (F.col("id") == F.col("class")) & (F.col("print") == F.col("class_print")))
         .select("id", "size", "copies", "prefix", "second", "third")
     )
-    postings = unique.select("id", "size", "copies", F.posexplode("prefix").alias("at", "token"))
+    postings = unique.select("id", F.posexplode("prefix").alias("at", "token"))
     tokens = postings.groupBy(F.col("token").alias("of_token")).agg(F.count("*").alias("documents")).where("documents > 1")
-    matched = stored(postings.join(tokens, F.col("token") == F.col("of_token")).drop("of_token"))
+    # Most prefix tokens occur once. Only what is left gets the documents' sizes and copies.
+    matched = postings.join(tokens, F.col("token") == F.col("of_token")).drop("of_token")
+    matched = stored(matched.join(unique.select("id", "size", "copies"), "id"))
 
     # Pairs of tokens with few documents: sizes and positions must leave room for enough shared tokens.
     group = matched.where(F.col("documents") <= few).groupBy("token").agg(F.collect_list(F.struct("id", "size", "at")).alias("group"))
@@ -292,10 +293,17 @@ def link_documents(
         common_tokens.join(centres.select("token", (-F.col("top.col2")).alias("centre")), "token").select("centre", "id").distinct()
     )
 
-    ids = candidates.select("a").union(candidates.select("b")).union(cells.select("id")).union(cells.select("centre")).distinct().toDF("id")
+    # Candidates and the members of cells with their centres are compared at once, each pair a single time.
+    centred = cells.where("centre <> id").select(F.greatest("centre", "id").alias("a"), F.least("centre", "id").alias("b"), "centre")
+    pairs = candidates.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(None).cast("long").alias("centre"))
+    pairs = pairs.union(centred).groupBy("a", "b").agg(F.collect_set("centre").alias("centres"))
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
     sets = _sets(docs, ids, similarity)
-    links = _linked(candidates, sets, similarity).where("linked").select("a", "b")
-    components = connected_components(links.union(_cell_links(cells, sets, similarity, block)))
+    compared = stored(_linked(pairs, sets, similarity))
+    members = compared.select(F.explode("centres").alias("centre"), "a", "b", "linked")
+    members = members.select("centre", F.when(F.col("centre") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("id"), "linked")
+    links = compared.where("linked").select("a", "b")
+    components = connected_components(links.union(_cell_links(members, sets, similarity, block)))
 
     return (
         rows.join(classes.select("print", "class"), "print", "left")

@@ -13,8 +13,10 @@
    visitors have so many members in range that the search would see most of the
    cell, all of them are compared instead.
 4. Cells are compared in blocks of bounded size, so no task holds a whole large one.
-   A pair counts once for each side, so counts are summed per vector and pairs are
-   never gathered; for the components, a forest of links is enough.
+   A pair is decided in one place and counts for both its vectors, so counts are summed
+   per vector and pairs are never gathered; for the components, a forest of links is enough.
+5. ``audit_recall`` compares a sample of vectors with all others to measure what share
+   of their links the graphs found.
 
 Null vectors, zero vectors and vectors with null or non-finite components link
 with nothing, and neither do vectors of different lengths. Extra columns are
@@ -25,7 +27,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneljet.llm.components import connected_components
@@ -180,14 +182,16 @@ def _search(least: float):
             return pd.DataFrame({"id": [], "near": [], "other": []})
         ids, others = visitors["id"].to_numpy(), members["id"].to_numpy()
         linked = in_range(unit_rows(members["vector"]), unit_rows(visitors["vector"]), least)
-        linked &= ids[:, None] != others
-        # A member that visits the visitor's own cell counts the pair there.
+        # If the member visits the visitor's cell too, the pair comes up twice. One place decides it for
+        # both sides: the cell with the smaller number or, within a cell, the smaller id's search.
         homes, home = np.unique(visitors["home"], return_inverse=True)
-        elsewhere = np.stack([np.isin(homes, visits) for visits in members["visits"]], axis=1)[home]
+        twice = np.stack([np.isin(homes, visits) for visits in members["visits"]], axis=1)[home]
+        of_visitor, of_member = visitors["home"].to_numpy()[:, None], members["home"].to_numpy()
+        linked &= ~twice | (of_member < of_visitor) | ((of_member == of_visitor) & (ids[:, None] < others))
         counts = pd.DataFrame(
             {
                 "id": np.concatenate([ids, others]),
-                "near": np.concatenate([linked @ members["copies"].to_numpy(), visitors["copies"].to_numpy() @ (linked & ~elsewhere)]),
+                "near": np.concatenate([linked @ members["copies"].to_numpy(), visitors["copies"].to_numpy() @ linked]),
                 "other": None,
             }
         )
@@ -226,18 +230,49 @@ def vector_links(
     return blocks.groupBy("cell", "i", "j").applyInPandas(_search(least), "id long, near long, other long")
 
 
+def audit_recall(
+    table: DataFrame, linked: DataFrame, least: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding", sample: int = 256
+) -> float | None:
+    """Share of the links of ``sample`` vectors, picked by a hash, that ``linked`` has.
+
+    ``linked`` is the result of :func:`link_vectors`. As it has no pair below ``least``, counting is
+    enough. Half of the sample has links there, the other half may have missed all of theirs.
+    None if the sample has no links at all.
+    """
+    rows = table.select(F.col(id_column).cast("long").alias("id"), F.when(usable(F.col(vector_column)), F.col(vector_column)).alias("vector"))
+    rows = rows.where("vector is not null")
+    found = rows.join(linked.select(F.col(id_column).alias("id"), "n_links"), "id")
+    halves = [found.where(side).orderBy(F.xxhash64("id"), "id").limit(sample // 2).collect() for side in ("n_links > 0", "n_links = 0")]
+    picked = [row for half in halves for row in half]
+    groups: dict[int, list] = {}
+    for row in picked:
+        groups.setdefault(len(row["vector"]), []).append(row["vector"])
+    shared = table.sparkSession.sparkContext.broadcast({size: unit_rows(v) for size, v in groups.items()})
+
+    def count(batches):
+        for batch in batches:
+            for size, part in batch.groupby(batch["vector"].map(len)):
+                if size in shared.value:
+                    yield pd.DataFrame({"links": [int((unit_rows(part["vector"]) @ shared.value[size].T >= least).sum())]})
+
+    total = rows.select("vector").mapInPandas(count, "links long").agg(F.coalesce(F.sum("links"), F.lit(0))).first()[0] - len(picked)
+    return sum(row["n_links"] for row in picked) / total if total > 0 else None
+
+
+def usable(vector: Column) -> Column:
+    """Whether a vector can be compared: not null, not zero, all components finite."""
+    finite = F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
+    return F.coalesce(finite, F.lit(False)) & F.exists(vector, lambda v: v != 0)
+
+
 def link_vectors(
     table: DataFrame, least: float = 0.95, id_column: str = "vec_id", vector_column: str = "embedding"
 ) -> DataFrame:
     """One row per row of ``table``: its id, ``n_links`` (other vectors linked directly),
     ``component_id`` (the smallest id reachable by links) and ``kept`` (whether that is its own)."""
     vector = F.col(vector_column)
-    usable = (
-        F.coalesce(F.forall(vector, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf"))), F.lit(False))
-        & F.exists(vector, lambda v: v != 0)
-    )
     rows = stored(
-        table.select(F.col(id_column).cast("long").alias("id"), F.when(usable, vector.cast("array<float>")).alias("vector"))
+        table.select(F.col(id_column).cast("long").alias("id"), F.when(usable(vector), vector.cast("array<float>")).alias("vector"))
     )
     classes = stored(
         rows.where("vector is not null and id is not null")

@@ -22,7 +22,7 @@ from paneljet.llm.jobs import tokenizer_file
 from paneljet.llm.shingle_join import Similarity, keep_one_of_each, link_documents
 from paneljet.llm.token_counts import COUNTS, CountTree, apply_edits, build_trees, count_edited
 from paneljet.llm.url_filter import judge_urls
-from paneljet.llm.vector_graph import link_vectors, vector_links
+from paneljet.llm.vector_graph import audit_recall, link_vectors, vector_links
 
 SCHEMA = "doc_id long, text string, lang string, source string, score string, id string, tokens string"
 
@@ -212,6 +212,58 @@ def test_no_matching_labels_drop_no_document(spark, tmp_path, first_id):
     labels.write.parquet(str(tmp_path / "labels.parquet"))
     docs = spark.createDataFrame([(i, sentences(i, 20)) for i in range(5)], "doc_id long, text string")
     assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 5
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 5
+
+
+def test_labels_of_one_class_drop_no_document(spark, tmp_path):
+    spark.range(50).selectExpr("id AS doc_id", "0 AS quality", "0 AS toxic").write.parquet(str(tmp_path / "labels.parquet"))
+    docs = spark.createDataFrame([(i, sentences(i, 20)) for i in range(50)], "doc_id long, text string")
+    assert corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).count() == 50
+    assert corpus_pipeline.keep_good(spark, docs, str(tmp_path)).count() == 50
+
+
+def test_pipeline_stages_take_effect(spark, tmp_path):
+    """Junk, toxic texts and near copies, all made up, go; the rest is mixed and encoded."""
+    good = [(i, sentences(i, 60 + i % 50) + ".", "web" if i % 3 else "books", 1, 0) for i in range(240)]
+    copies = [(1_000 + i, good[i][1] + " End.", "web", None, None) for i in range(20)]
+    junk = [(2_000 + i, "### " + " ".join(["WIN!!"] * (20 + i % 50)) + sentences(i, 5), "web", 0, 0) for i in range(120)]
+    toxic = [(3_000 + i, sentences(900 + i, 50) + " you vile worthless scum crawl away ", "web", 1, 1) for i in range(120)]
+    table = spark.createDataFrame(good + copies + junk + toxic, "doc_id long, text string, source string, quality int, toxic int")
+    table.select("doc_id", "quality", "toxic").where("quality is not null").write.parquet(str(tmp_path / "labels.parquet"))
+    table.select("doc_id", "text", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    ranges = {"toxic": (3_000, 4_000), "junk": (2_000, 3_000), "copies": (1_000, 2_000), "good": (0, 1_000)}
+
+    def left(df) -> dict:
+        ids = [r["doc_id"] for r in df.select("doc_id").distinct().collect()]
+        return {name: sum(low <= i < high for i in ids) for name, (low, high) in ranges.items()}
+
+    kept = corpus_pipeline.drop_toxic(spark, docs, str(tmp_path))
+    assert left(kept)["toxic"] <= 12 and left(kept)["good"] >= 235
+    kept = corpus_pipeline.keep_good(spark, docs, str(tmp_path))
+    assert left(kept)["junk"] <= 6 and left(kept)["good"] >= 235
+    kept = corpus_pipeline.drop_near_copies(spark, docs, str(tmp_path))
+    assert left(kept)["copies"] == 0 and left(kept)["good"] == 240
+    mixed = corpus_pipeline.mix_sources(spark, docs, str(tmp_path))
+    assert mixed.columns == docs.columns and mixed.count() > 0
+    tokens = corpus_pipeline.run(spark, str(tmp_path))
+    assert tokens.columns == ["doc_id", "tokens"] and 0 < left(tokens)["good"] and left(tokens)["copies"] == 0
+
+
+def test_mix_of_small_sources_comes_near_its_targets(spark):
+    rng = np.random.default_rng(8)
+    # Twenty sources of 50 documents, a few of which are very long.
+    sizes = [(i, f"s{i // 50:02}", int(rng.lognormal(5, 1.4)) + 1) for i in range(1_000)]
+    table = spark.createDataFrame(sizes, "doc_id long, source string, size long")
+    mix = mixing.mix_documents(table, mixing.source_targets(table)).toPandas()
+    taken = (mix["copies"] * mix["size"]).groupby(mix["source"]).sum() / mix.groupby("source")["target"].first()
+    assert (abs(taken - 1) < 0.1).mean() >= 0.95
+
+
+def test_drawing_a_mix_keeps_clashing_columns(spark):
+    docs = spark.createDataFrame([(1, "a", 7, 8), (2, "b", 9, 9)], "doc_id long, text string, _id int, _copies int")
+    mix = spark.createDataFrame([(1, 2), (2, 0)], "doc_id long, copies long")
+    assert [tuple(r) for r in mixing.draw_mix(docs, mix).collect()] == [(1, "a", 7, 8)] * 2
 
 
 def test_pivotal_method_keeps_totals_and_expectations():
@@ -226,6 +278,17 @@ def test_pivotal_method_keeps_totals_and_expectations():
     assert np.allclose(total / 4_000, fractions, atol=0.04)
 
 
+def test_settling_equal_fractions_keeps_words_and_expectations():
+    rng = np.random.default_rng(2)
+    sizes, total = np.array([900, 400, 390, 50, 20, 7, 1, 0]), np.zeros(8)
+    for _ in range(6_000):
+        settled, left = mixing.settle_equals(0.4, sizes, rng.random(9))
+        assert settled @ sizes == pytest.approx(0.4 * sizes.sum())
+        assert all(v in (0, 1) for i, v in enumerate(settled) if i != left)
+        total += settled
+    assert np.allclose(total / 6_000, 0.4, atol=0.03)
+
+
 def test_mix_meets_targets_across_tree_levels(spark):
     sizes = spark.range(4_000).selectExpr(
         "id AS doc_id", "CASE WHEN id % 10 < 6 THEN 'big' WHEN id % 10 < 9 THEN 'mid' END AS source", "50 + id % 100 AS size"
@@ -361,6 +424,24 @@ def test_vector_links_against_brute_force(spark):
     assert found.loc[2_000:, "kept"].all()
 
 
+def test_links_agree_on_both_sides(spark):
+    """Two hundred groups of 20 close vectors, made up, over many cells."""
+    rng = np.random.default_rng(7)
+    x = (np.repeat(rng.normal(size=(200, 64)), 20, axis=0) + 0.21 * rng.normal(size=(4_000, 64))).astype(np.float32)
+    rows = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>")
+    linked = link_vectors(rows, 0.95).cache()
+    found = linked.toPandas().set_index("vec_id").sort_index()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.95).sum(1) - 1
+    assert found["n_links"].sum() % 2 == 0
+    alone = found["n_links"] == 0
+    assert (found.loc[alone, "component_id"] == found.index[alone]).all()
+    assert not set(found.loc[~alone, "component_id"]) & set(found.index[alone])
+    assert found["n_links"].sum() >= 0.95 * links.sum()
+    assert audit_recall(rows, linked, sample=10_000) == pytest.approx(found["n_links"].sum() / links.sum(), abs=0.01)
+    assert audit_recall(rows.limit(0), linked) is None and link_vectors(rows.limit(0)).count() == 0
+
+
 def test_links_of_a_large_group_of_close_vectors(spark):
     rng = np.random.default_rng(4)
     x = (rng.normal(size=64) + 0.17 * rng.normal(size=(8_000, 64))).astype(np.float32)
