@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from paneljet.jobs.common import job_dir, kept_dir, tables, write_parquet
+from paneljet.jobs.common import input_version, job_dir, kept_dir, tables, write_parquet
 from paneljet.plans.incremental import CurrentSubmissionTable, arrival_year_batches
 from paneljet.streaming import doses as SD
 from paneljet.streaming import weather as SW
@@ -19,15 +19,22 @@ from paneljet.streaming.sources import table_stream
 
 def incremental_dose_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge dose reports, one calendar year of arrival after the other, into the
-    stored current-submission table and compact it."""
+    stored current-submission table and compact it.
+
+    Years that were applied from the same files are skipped. New files may hold reports of
+    any year, so they make all years due again.
+    """
     (raw,) = tables(spark, data_dir, "dose_reports")
     bounds = raw.agg(F.min(F.year("reported_at")).alias("lo"), F.max(F.year("reported_at")).alias("hi")).first()
     table = CurrentSubmissionTable(spark, kept_dir(spark, "current_submissions", data_dir, "dose_reports"))
     if bounds["lo"] is None:
         return spark.createDataFrame([], "facility_id bigint, year int, month int, report_id bigint, rota1 double, rota2 double, reported_at timestamp_ntz")
-    for _, batch in arrival_year_batches(raw, range(int(bounds["lo"]), int(bounds["hi"]) + 1)):
-        table.apply(batch)
-    table.compact()
+    source = input_version(spark, data_dir, ("dose_reports",))
+    due = sorted(set(range(bounds["lo"], bounds["hi"] + 1)) - table.applied(source))
+    for year, batch in arrival_year_batches(raw, due):
+        table.apply(batch, year, source)
+    if due:
+        table.compact()
     return table.read()
 
 

@@ -5,6 +5,10 @@ year, month) and appended to the stored table; readers take the row with the
 greatest (reported_at, report_id) of each key. So batches may come in any order
 and be applied again, and the table equals one full rebuild.
 
+A batch is recorded once its rows are stored, together with the state of the source it
+was read from. A later run skips what is recorded; if it stopped between the two steps, it
+applies the batch again, which changes nothing.
+
 ``compact`` writes the current rows as a new version, so that storage and reads
 don't grow with the number of batches. Versions are numbered upwards and listed
 in a small table; nothing is overwritten or deleted.
@@ -48,10 +52,18 @@ class CurrentSubmissionTable:
         rows = self._read(f"rows-{self.version():06d}")
         return None if rows is None else latest_submissions(rows).select(*CURRENT_COLUMNS)
 
-    def apply(self, batch: DataFrame) -> None:
-        """Append a batch of raw reports."""
+    def applied(self, source: str) -> set[int]:
+        """Numbers of the batches of ``source`` that are recorded."""
+        batches = self._read("batches")
+        return set() if batches is None else {r["batch"] for r in batches.where(F.col("source") == source).collect()}
+
+    def apply(self, batch: DataFrame, number: int | None = None, source: str = "") -> None:
+        """Append a batch of raw reports; with a ``number``, record it as applied from ``source``."""
         rows = latest_submissions(valid_reports(batch)).select(*CURRENT_COLUMNS)
         rows.write.mode("append").parquet(os.path.join(self.path, f"rows-{self.version():06d}"))
+        if number is not None:
+            entry = self.spark.range(1).select(F.lit(number).alias("batch"), F.lit(source).alias("source"), F.now().alias("applied_at"))
+            entry.write.mode("append").parquet(os.path.join(self.path, "batches"))
 
     def compact(self) -> None:
         """Write the current rows as the next version. No batch may be applied meanwhile."""

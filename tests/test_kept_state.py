@@ -6,6 +6,7 @@ import os
 import shutil
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
@@ -13,8 +14,10 @@ from paneljet.functions.arith import round_percent
 from paneljet.jobs import data as jd
 from paneljet.jobs.common import kept_dir
 from paneljet.jobs.models import overlap_shares, with_threshold_labels
+from paneljet.jobs.streams import incremental_dose_upsert
 from paneljet.models.learners import FULL_PROFILE
 from paneljet.models.stacking import StackedClassifier, StackedModel
+from paneljet.plans.incremental import CurrentSubmissionTable
 from paneljet.sources.csv import read_csv_table, write_csv_table
 
 
@@ -32,6 +35,36 @@ def test_appended_files_reach_stored_tables(spark, sf0001, tmp_path):
     assert kept_dir(spark, "x", str(tmp_path), "dose_reports") != place
 
 
+def test_applied_batches_are_skipped_until_files_are_added(spark, sf0001, tmp_path, monkeypatch):
+    folder = tmp_path / "dose_reports.parquet"
+    folder.mkdir()
+    table = pq.read_table(os.path.join(sf0001, "dose_reports.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), folder / "a.parquet")
+    applied, apply = [], CurrentSubmissionTable.apply
+
+    def counted(self, batch, number=None, source=""):
+        if len(applied) == 3:
+            raise RuntimeError("the run is stopped here")
+        applied.append(number)
+        apply(self, batch, number, source)
+
+    monkeypatch.setattr(CurrentSubmissionTable, "apply", counted)
+    with pytest.raises(RuntimeError):
+        incremental_dose_upsert(spark, str(tmp_path))
+    first = applied.copy()
+    monkeypatch.setattr(CurrentSubmissionTable, "apply", lambda *a: (applied.append(a[2]), apply(*a)))
+    applied.clear()
+    rows = incremental_dose_upsert(spark, str(tmp_path)).count()
+    assert applied and not set(applied) & set(first)
+    applied.clear()
+    assert incremental_dose_upsert(spark, str(tmp_path)).count() == rows and not applied
+    pq.write_table(table.slice(half), folder / "b.parquet")
+    found = incremental_dose_upsert(spark, str(tmp_path))
+    current = jd.dedupe_dose_reports(spark, sf0001).select(found.columns)
+    assert applied and found.exceptAll(current).count() == current.exceptAll(found).count() == 0
+
+
 def test_percent_keeps_ties(spark):
     row = spark.range(1).select(round_percent(F.lit(23), F.lit(160)), round_percent(F.lit(1), F.lit(0))).first()
     assert tuple(row) == (14.38, None)
