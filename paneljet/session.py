@@ -65,10 +65,14 @@ def state_dir(spark: SparkSession, name: str) -> str:
     """Where state called ``name`` outlives the process: stream progress, kept tables, fitted models.
 
     The folder is named by ``spark.paneljet.state.dir``; by default it lies below
-    ``spark.checkpoint.dir`` or, without that, below the warehouse folder.
+    ``spark.checkpoint.dir`` or, in local mode without that, below the warehouse folder.
     """
-    shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or _warehouse(spark)
-    base = spark.conf.get("spark.paneljet.state.dir", None) or os.path.join(shared, "paneljet-state")
+    base = spark.conf.get("spark.paneljet.state.dir", None)
+    if not base:
+        shared = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+        if not shared and not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.paneljet.state.dir or spark.checkpoint.dir to shared storage, where kept state can live")
+        base = os.path.join(shared or _warehouse(spark), "paneljet-state")
     return os.path.join(base, name)
 
 
