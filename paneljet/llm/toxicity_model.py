@@ -1,12 +1,17 @@
 """Toxicity by compression distance: two zstandard dictionaries, one per class.
 
 Text compresses better with a dictionary of text like it. From labelled
-documents come two dictionaries: one of the passages that mark toxic documents,
-one of as many bytes of ordinary text. Every short window of a text is
-compressed with each of them, and the bytes that the toxic dictionary saves over
+documents come two dictionaries: one of the beginnings of words that mark toxic
+documents, one of ordinary words that look like them. Every short window of a text
+is compressed with each of them, and the bytes that the toxic dictionary saves over
 the ordinary one are its evidence. A document's score is a logistic function,
 calibrated on the labelled sample, of how much and how often its windows save.
 
+Before that, each letter is replaced by a code of its word up to there. Equal codes
+mean equal beginnings, so a toxic word is never found in the middle of a longer one,
+as happens in languages that build words from common parts. In scripts
+without spaces, the letters between two punctuation marks count as a word.
+
 Windows are short enough for zstandard to store unmatched bytes as they are, and
 end in a run of line breaks that always compresses, so each matched byte shows
 in the length.
@@ -31,22 +36,35 @@ from pyspark.sql import functions as F
 
 from paneljet.llm.tables import stored, text_bytes
 
-GRAM = 5
-START = 9
-WINDOW = 60
+SHORTEST, LONGEST = 4, 12
+WINDOW = 40
 OVERLAP = 16
+EDGE, BREAK = b"\x02", b"\x00"
 _TAIL = b"\n" * 40
 
 
-def plain(text: bytes | None) -> bytes:
-    """Lower-case text with single spaces between and around its words."""
-    return b" " + b" ".join((text or b"").decode("utf-8", "replace").lower().encode().split()) + b" "
+def coded(text: bytes | None) -> bytes:
+    """The words of a text in lower case, an edge before each, every byte as a code of its word up to there."""
+    words = re.sub(r"\W+", " ", (text or b"").decode("utf-8", "replace").lower()).strip()
+    letters = np.frombuffer((" " + words).encode(), np.uint8)
+    at = np.arange(len(letters))
+    edge = letters == ord(" ")
+    start = np.maximum.accumulate(np.where(edge, at, 0))
+    powers = np.full(int((at - start).max()) + 1, 0x9E3779B97F4A7C15, np.uint64).cumprod()
+    sums = (letters * powers[at - start]).cumsum()
+    mixed = (sums - sums[start]) * np.uint64(0xD6E8FEB86659FD93)
+    return np.where(edge, EDGE[0], (mixed >> np.uint64(40)) % np.uint64(240) + np.uint64(16)).astype(np.uint8).tobytes()
 
 
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
-        3, min_match=GRAM, write_checksum=0, write_content_size=0, write_dict_id=0
+        3,
+        strategy=zstandard.STRATEGY_LAZY2,
+        min_match=len(EDGE) + SHORTEST,
+        write_checksum=0,
+        write_content_size=0,
+        write_dict_id=0,
     )
     return zstandard.ZstdCompressor(compression_params=parameters, dict_data=dictionary)
 
@@ -63,25 +81,15 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(6))
 
     def features(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        """Per text: 1, then mean, largest and summed savings and the shares of windows that save."""
+        """Per text: 1, then its savings in all, without the best window, in the best one and in the mean, and its length."""
         rows = []
         by_toxic, by_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
-        for text in texts:
-            text = plain(text)
+        for text in map(coded, texts):
             starts = range(0, max(1, len(text) - OVERLAP), WINDOW - OVERLAP)
-            windows = [text[i : i + WINDOW] + _TAIL for i in starts]
-            saved = np.array([len(by_ordinary.compress(w)) - len(by_toxic.compress(w)) for w in windows])
-            gain = np.maximum(saved, 0)
-            rows.append(
-                (
-                    1.0,
-                    np.sqrt(gain.mean()),
-                    np.log1p(gain.max()),
-                    np.log1p(np.maximum(gain - 1, 0).sum() / np.sqrt(len(gain))),
-                    np.sqrt((gain >= 1).mean()),
-                    np.sqrt((gain >= 3).mean()),
-                )
-            )
+            windows = (text[i : i + WINDOW] + _TAIL for i in starts)
+            gain = np.array([max(len(by_ordinary.compress(w)) - len(by_toxic.compress(w)), 0) for w in windows])
+            total, best = gain.sum(), gain.max()
+            rows.append((1.0, np.log1p(total), np.log1p(total - best), np.log1p(best), np.sqrt(gain.mean()), np.log(len(gain))))
         return np.array(rows, float).reshape(-1, 6)
 
     def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
@@ -109,22 +117,17 @@ def _calibrate(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
     return weights
 
 
-def _grams(word: bytes) -> set[bytes]:
-    """All short byte sequences of a word between spaces, and its longer beginning."""
-    return {word[i : i + GRAM] for i in range(len(word) - GRAM + 1)} | {word[:START]}
+def _words(text: bytes) -> set[bytes]:
+    return set(text.split(EDGE)[1:])
 
 
-def _words(text: bytes) -> set[bytes]:
-    return {b" " + word + b" " for word in text.split()}
+def _beginnings(word: bytes) -> set[bytes]:
+    return {word[:size] for size in range(SHORTEST, min(len(word), LONGEST) + 1)}
 
 
-def _marked_parts(word: bytes, marks: set[bytes]) -> list[bytes]:
-    """The stretches of a word that grams of ``marks`` cover."""
-    covered = bytearray(len(word))
-    for gram in _grams(word) & marks:
-        at = word.find(gram)
-        covered[at : at + len(gram)] = b"x" * len(gram)
-    return [word[m.start() : m.end()] for m in re.finditer(b"x+", covered)]
+def _dictionary(parts: list[bytes]) -> bytes:
+    """The parts as words of a dictionary, the first one last, where zstandard finds it cheapest."""
+    return b"".join(BREAK + EDGE + part for part in reversed(parts)) or BREAK
 
 
 def _class_counts(sample: DataFrame, items) -> DataFrame:
@@ -134,7 +137,7 @@ def _class_counts(sample: DataFrame, items) -> DataFrame:
         counts = Counter(), Counter()
         for batch in batches:
             for label, text in zip(batch["label"], batch["text"], strict=True):
-                counts[label].update(items(plain(text)))
+                counts[label].update(items(coded(text)))
         every = list(counts[0] | counts[1])
         yield pd.DataFrame({"item": every, "ordinary": [counts[0][i] for i in every], "toxic": [counts[1][i] for i in every]})
 
@@ -167,16 +170,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id
     return stored(text_bytes(docs, id_column).join(chosen, id_column).select("label", "text", "weight"))
 
 
-def fit_toxicity_model(
-    sample: DataFrame, min_evidence: float = 5.0, max_marks: int = 4_096, dictionary_bytes: int = 4_096
-) -> ToxicityModel:
+def fit_toxicity_model(sample: DataFrame, min_evidence: float = 5.0) -> ToxicityModel:
     """Train both dictionaries and the calibration on ``sample`` (``label``, ``text`` as bytes, ``weight``).
 
-    Byte sequences whose document counts differ between the classes with a
+    Beginnings of words whose document counts differ between the classes with a
     log-likelihood root above ``min_evidence`` mark toxic text. The limit is the same
-    for all, so the marks of a language with few documents count as well. The parts
-    of words that they cover, most frequent last, make up the toxic dictionary;
-    the ordinary one has as many bytes of frequent words without a mark.
+    for all, so the marks of a language with few documents count as well. All of them
+    make up the toxic dictionary. The ordinary one has up to as many
+    words, the most frequent of those that begin like a mark but have none.
     """
     sizes = {row["label"]: row for row in sample.groupBy("label").agg(F.count("*").alias("rows"), F.sum("weight").alias("all")).collect()}
     n0, n1 = (sizes[label]["rows"] if label in sizes else 0 for label in (0, 1))
@@ -192,29 +193,26 @@ def fit_toxicity_model(
         F.col("toxic") * F.log(F.col("toxic") / (total * share))
         + F.when(F.col("ordinary") > 0, F.col("ordinary") * F.log(F.col("ordinary") / (total * (1 - share)))).otherwise(0.0)
     )
-    typical = F.col("toxic") / n1 > 7 * F.col("ordinary") / n0
+    typical = F.col("toxic") / n1 > 2 * F.col("ordinary") / n0
     found = (
-        _class_counts(sample, lambda text: set().union(*map(_grams, _words(text))))
+        _class_counts(sample, lambda text: set().union(*map(_beginnings, _words(text))))
         .where((F.col("toxic") > 0) & typical & (surprise > min_evidence**2))
         .select("item", F.sqrt(surprise).alias("evidence"))
         .orderBy(F.desc("evidence"), "item")
-        .limit(max_marks)
         .collect()
     )
-    marks = {bytes(row["item"]) for row in found}
-
-    def parts(text: bytes) -> set[bytes]:
-        """Marked parts of the words, and the words that have none."""
-        return {part for word in _words(text) for part in _marked_parts(word, marks) or (word[:-1],)}
-
-    counted = stored(_class_counts(sample, parts))
-    marked = F.col("toxic") / n1 > F.col("ordinary") / n0
-    has_mark = F.pandas_udf(lambda items: items.map(lambda item: bool(_grams(bytes(item)) & marks)).astype(bool), "boolean")
-    toxic_parts = counted.where(marked).where(has_mark("item")).orderBy(F.desc("toxic"), "item").limit(1_000).collect()
-    ordinary_parts = counted.where(~marked).orderBy(F.desc("ordinary"), "item").limit(1_000).collect()
-    toxic = b"".join(bytes(r["item"]) for r in reversed(toxic_parts))[-dictionary_bytes:]
-    ordinary = b"".join(bytes(r["item"]) for r in reversed(ordinary_parts))[-max(len(toxic), 8) :]
-    model = ToxicityModel(toxic or b" ", ordinary or b" ", prior)
+    marks = [bytes(row["item"]) for row in found]
+    shorter = {mark[:size] for mark in marks for size in range(SHORTEST, len(mark))}
+    toxic = _dictionary([mark for mark in marks if mark not in shorter])
+    known, heads = set(marks), {mark[:SHORTEST] for mark in marks}
+
+    def alike(text: bytes) -> set[bytes]:
+        """The words that begin like a mark but have none."""
+        return {word[:LONGEST] for word in _words(text) if word[:SHORTEST] in heads and not _beginnings(word) & known}
+
+    usual = _class_counts(sample, alike).where(F.col("toxic") / n1 <= F.col("ordinary") / n0)
+    words = [bytes(row["item"]) for row in usual.orderBy(F.desc("ordinary"), "item").limit(len(marks)).collect()]
+    model = ToxicityModel(toxic, _dictionary(words), prior)
 
     def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

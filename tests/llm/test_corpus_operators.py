@@ -195,8 +195,30 @@ def test_toxic_words_of_a_small_language_are_learnt(spark):
         rows.append((i, " ".join(text), int(toxic)))
     docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
     model = toxicity_model.fit_toxicity_model(toxicity_model.training_sample(docs.drop("label"), docs.select("doc_id", "label")))
-    assert b"dreadfool" in model.toxic
-    assert b"maldrixo" in model.toxic
+    assert toxicity_model.coded(b"dreadfool") in model.toxic
+    assert toxicity_model.coded(b"maldrixo") in model.toxic
+
+
+def test_codes_of_equal_beginnings_are_equal():
+    first, longer, inside = (toxicity_model.coded(word) for word in (b"Dreadfool!", b"dreadfools", b"undreadfool"))
+    assert longer.startswith(first) and first[1:6] not in inside
+    assert toxicity_model.coded(b"so dreadfool") == toxicity_model.coded(b"so") + first
+    assert toxicity_model.coded(None) == toxicity_model.coded(b" ,") == toxicity_model.EDGE
+
+
+def test_words_built_from_common_parts_are_not_toxic(spark):
+    # Made-up words stand for toxic ones. Ordinary words of this language hold the same letters, but not at the front.
+    parts, draw = "keit lich bar haft sam tum".split(), random.Random(5)
+    rows = []
+    for i in range(1_200):
+        toxic = i % 6 == 0
+        text = [draw.choice(parts) + draw.choice(parts) for _ in range(40)]
+        text[i % 40] = ("" if toxic else draw.choice(parts)) + "grobian" + draw.choice(parts)
+        rows.append((i, " ".join(text), int(toxic)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    sample = toxicity_model.training_sample(docs.drop("label"), docs.where("doc_id % 5 <> 0").select("doc_id", "label"))
+    scored = toxicity_model.with_toxicity(docs, toxicity_model.fit_toxicity_model(sample)).where("doc_id % 5 = 0")
+    assert scored.where("(score >= 0.3) <> (label = 1)").count() == 0
 
 
 def test_toxic_documents_come_first_in_a_full_sample(spark):
