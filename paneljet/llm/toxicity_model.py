@@ -56,6 +56,13 @@ def coded(text: bytes | None) -> bytes:
     return np.where(edge, EDGE[0], (mixed >> np.uint64(40)) % np.uint64(240) + np.uint64(16)).astype(np.uint8).tobytes()
 
 
+def _heads(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a coded text have their edges, and the first letters of each as one number."""
+    codes = np.frombuffer(text + BREAK * SHORTEST, np.uint8)
+    at = np.flatnonzero(codes == EDGE[0])
+    return at, sum(codes[at + 1 + i].astype(np.int64) << 8 * i for i in range(SHORTEST))
+
+
 def _compressor(content: bytes) -> zstandard.ZstdCompressor:
     dictionary = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     parameters = zstandard.ZstdCompressionParameters.from_level(
@@ -81,15 +88,23 @@ class ToxicityModel:
     weights: np.ndarray = field(default_factory=lambda: np.zeros(6))
 
     def features(self, texts: Iterable[bytes | None]) -> np.ndarray:
-        """Per text: 1, then its savings in all, without the best window, in the best one and in the mean, and its length."""
+        """Per text: 1, its savings in all, away from the best window, in that window and in the mean, and its length."""
         rows = []
         by_toxic, by_ordinary = _compressor(self.toxic), _compressor(self.ordinary)
+        heads = np.unique(_heads(self.toxic)[1])
+        step = WINDOW - OVERLAP
         for text in map(coded, texts):
-            starts = range(0, max(1, len(text) - OVERLAP), WINDOW - OVERLAP)
-            windows = (text[i : i + WINDOW] + _TAIL for i in starts)
-            gain = np.array([max(len(by_ordinary.compress(w)) - len(by_toxic.compress(w)), 0) for w in windows])
-            total, best = gain.sum(), gain.max()
-            rows.append((1.0, np.log1p(total), np.log1p(total - best), np.log1p(best), np.sqrt(gain.mean()), np.log(len(gain))))
+            windows = -(-max(1, len(text) - OVERLAP) // step)
+            # Only windows with the first letters of a marked word can save anything.
+            at, found = _heads(text)
+            at = at[np.isin(found, heads)]
+            first = np.maximum(-((WINDOW - SHORTEST - 1 - at) // step), 0)
+            some = {i for a, b in zip(first, at // step, strict=True) for i in range(a, min(b + 1, windows))}
+            parts = [text[i * step : i * step + WINDOW] + _TAIL for i in some]
+            gain = [max(len(by_ordinary.compress(w)) - len(by_toxic.compress(w)), 0) for w in parts]
+            total, best, where = sum(gain), *max(zip(gain, some, strict=True), default=(0, 0))
+            apart = sum(g for g, i in zip(gain, some, strict=True) if abs(i - where) > 1)
+            rows.append((1.0, np.log1p(total), np.log1p(apart), np.log1p(best), np.sqrt(total / windows), np.log(windows)))
         return np.array(rows, float).reshape(-1, 6)
 
     def score(self, texts: Iterable[bytes | None]) -> np.ndarray:
