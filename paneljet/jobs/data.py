@@ -22,6 +22,7 @@ from paneljet.operators.aggregates import panel_summary
 from paneljet.operators.spec import PROVINCE_MONTH, PanelSpec
 from paneljet.plans import arrivals as Ar
 from paneljet.plans import doses as D
+from paneljet.plans import drop_causes
 from paneljet.plans import facilities as Fa
 from paneljet.plans import panel as P
 from paneljet.plans import weather as W
@@ -85,6 +86,12 @@ def province_dose_series(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.province_dose_series(raw)
 
 
+def province_drop_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each facility adds to the drops in its province's completion rate."""
+    (raw,) = tables(spark, data_dir, "dose_reports")
+    return drop_causes.province_drop_breakdown(raw)
+
+
 def month_number_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct month text with its month number (exact abbreviations only) and row count."""
     (raw,) = tables(spark, data_dir, "dose_reports")
