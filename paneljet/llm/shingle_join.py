@@ -16,7 +16,8 @@ The stages:
    of many documents sends them to the cell of one of them, the one with the most
    copies; only those that aren't linked with it are compared with the others of
    the cell, block by block.
-3. The sets of candidates are built from their texts and compared exactly.
+3. Candidates are compared exactly. Their texts travel compressed and become sets
+   where they are compared, as a set takes several times the room of its text.
 
 Texts without a word have an empty set and no links; texts with fewer words than
 a shingle have one token, their whole word sequence. Rows that repeat an id each
@@ -27,12 +28,13 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneljet.llm.components import connected_components
@@ -41,6 +43,7 @@ from paneljet.llm.tables import stored, text_bytes
 SKETCH_BITS = 22
 CHUNK_BITS = 16
 ID_BITS = 24
+BUCKET_BYTES = 4096
 _ORDERS = (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53, 0x9E3779B97F4A7C15)
 
 
@@ -123,13 +126,47 @@ def _commonness(described: DataFrame, fan_in: int = 256) -> np.ndarray:
     return np.where(more > 8 + 4 * np.sqrt(usual), 1 + np.log2(np.maximum(more, 1)), 0).astype(np.uint8)
 
 
-def _signatures(docs: DataFrame, common: np.ndarray, similarity: Similarity) -> DataFrame:
-    """Per row the prefix of its set under each order; those after the first as short hashes."""
-    shared = docs.sparkSession.sparkContext.broadcast(common)
+def _bitmap(rows: DataFrame, place: Column) -> np.ndarray:
+    """A bitmap of fixed size with the bits at ``place``, a number below ``1 << ID_BITS``."""
+    found = (
+        rows.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+        .collect()
+    )
+    bitmap = np.zeros(((1 << ID_BITS) // 8 // BUCKET_BYTES + 2) * BUCKET_BYTES, np.uint8)
+    for row in found:
+        bitmap[row["bucket"] * BUCKET_BYTES : (row["bucket"] + 1) * BUCKET_BYTES] = np.frombuffer(row["bits"], np.uint8)
+    return bitmap
+
+
+def _marked(bitmap: np.ndarray, rows: pd.DataFrame) -> np.ndarray:
+    """Whether the bitmap has the bits at the rows' ``bucket`` and ``bit``."""
+    bit = rows["bit"].to_numpy()
+    return (bitmap[rows["bucket"].to_numpy() * BUCKET_BYTES + bit // 8] >> (bit % 8)) & 1 == 1
+
+
+def _with_place(docs: DataFrame) -> tuple[DataFrame, Column]:
+    """Ids and texts with their place in a bitmap of ids, and the place of a column ``id``."""
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
+    texts = text_bytes(docs.where("id is not null"), "id").select(
+        "id", "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
+    )
+    return texts, place
+
+
+def _signatures(docs: DataFrame, classes: DataFrame, common: np.ndarray, similarity: Similarity) -> DataFrame:
+    """Per class of equal sets the prefix of its set under each order; those after the first as short hashes.
+
+    A bitmap of the classes' ids tells tasks which texts to skip, so that prefixes needn't
+    be shuffled to find the classes. It may let a few copies through.
+    """
+    texts, place = _with_place(docs)
+    shared = docs.sparkSession.sparkContext.broadcast((common, _bitmap(classes.select(F.col("class").alias("id")), place)))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rank = shared.value
+        rank, bits = shared.value
         for batch in batches:
+            batch = batch[_marked(bits, batch)]
             rows = []
             for id_, text in zip(batch["id"], batch["text"], strict=True):
                 tokens = shingles(text, similarity.words)
@@ -141,54 +178,46 @@ def _signatures(docs: DataFrame, common: np.ndarray, similarity: Similarity) ->
                 firsts = [np.argpartition(k, length - 1)[:length] if length < len(k) else np.arange(len(k)) for k in keys]
                 first = firsts[0][np.argsort(keys[0][firsts[0]])]
                 others = [tokens[f].astype(np.uint32).view(np.int32) for f in firsts[1:]]
-                digest = xxhash.xxh3_128_digest(tokens.tobytes())
-                rows.append((id_, digest, len(tokens), tokens[first].view(np.int64), *others))
-            yield pd.DataFrame(rows, columns=["id", "print", "size", "prefix", "second", "third"])
+                rows.append((id_, tokens[first].view(np.int64), *others))
+            yield pd.DataFrame(rows, columns=["id", "prefix", "second", "third"])
 
-    schema = "id long, print binary, size long, prefix array<long>, second array<int>, third array<int>"
-    return text_bytes(docs, "id").mapInPandas(sign, schema)
+    return texts.mapInPandas(sign, "id long, prefix array<long>, second array<int>, third array<int>")
 
 
-def _sets(docs: DataFrame, ids: DataFrame, similarity: Similarity) -> DataFrame:
-    """``id`` and ``tokens`` of the documents in ``ids``.
+def compared_texts(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``id`` and compressed ``text`` of the documents in ``ids``.
 
-    A bitmap of fixed size tells tasks which texts they can skip, so texts are
-    neither shuffled nor all turned into sets; the join drops what it lets through.
+    A bitmap tells tasks which texts they can skip; the join drops what it lets through.
     """
-    place = F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
-    rows = (
-        ids.groupBy(F.bitmap_bucket_number(place).alias("bucket"))
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
-        .collect()
-    )
-    size = 4096
-    bitmap = np.zeros(((1 << ID_BITS) // 8 // size + 2) * size, np.uint8)
-    for row in rows:
-        bitmap[row["bucket"] * size : (row["bucket"] + 1) * size] = np.frombuffer(row["bits"], np.uint8)
-    shared = docs.sparkSession.sparkContext.broadcast(bitmap)
-
-    def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        bits = shared.value
+    texts, place = _with_place(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(ids, place))
+
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            byte = batch["bucket"].to_numpy() * size + batch["bit"].to_numpy() // 8
-            batch = batch[(bits[byte] >> (batch["bit"].to_numpy() % 8)) & 1 == 1]
-            sets = [shingles(text, similarity.words).view(np.int64) for text in batch["text"]]
-            yield pd.DataFrame({"id": batch["id"].to_numpy(), "tokens": pd.Series(sets, dtype=object)})
+            batch = batch[_marked(shared.value, batch)]
+            yield pd.DataFrame({"id": batch["id"], "text": [zstandard.compress(text or b"", 3) for text in batch["text"]]})
 
-    texts = text_bytes(docs.where("id is not null"), "id").select(
-        "id", "text", F.bitmap_bucket_number(place).alias("bucket"), F.bitmap_bit_position(place).alias("bit")
-    )
-    found = texts.mapInPandas(build, "id long, tokens array<long>")
+    found = texts.mapInPandas(pack, "id long, text binary")
     return stored(found.join(ids, "id", "left_semi").dropDuplicates(["id"]))
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _linked(pairs: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """``pairs`` (``a``, ``b`` and others) with ``linked``, by comparing their sets."""
-    left = sets.select(F.col("id").alias("a"), F.col("tokens").alias("tokens_a"))
-    right = sets.select(F.col("id").alias("b"), F.col("tokens").alias("tokens_b"))
-    shared = F.size(F.array_intersect("tokens_a", "tokens_b"))
-    union = F.size("tokens_a") + F.size("tokens_b") - shared
-    return pairs.join(left, "a").join(right, "b").select(*pairs.columns, (similarity.of * shared >= similarity.least * union).alias("linked"))
+
+    @F.pandas_udf("boolean")
+    def similar(left: pd.Series, right: pd.Series) -> pd.Series:
+        # Pairs of one document follow each other.
+        tokens = lru_cache(maxsize=16)(lambda text: shingles(zstandard.decompress(text), similarity.words))
+        linked = []
+        for x, y in zip(left, right, strict=True):
+            x, y = tokens(x), tokens(y)
+            shared = len(np.intersect1d(x, y, assume_unique=True))
+            linked.append(similarity.of * shared >= similarity.least * (len(x) + len(y) - shared))
+        return pd.Series(linked, dtype=bool)
+
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    return pairs.join(left, "a").join(right, "b").select(*pairs.columns, similar("text_a", "text_b").alias("linked"))
 
 
 def _compare_blocks(similarity: Similarity):
@@ -196,6 +225,8 @@ def _compare_blocks(similarity: Similarity):
 
     def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates(["id", "side"])
+        tokens_of = {i: shingles(zstandard.decompress(t), similarity.words) for i, t in zip(rows["id"], rows["text"], strict=True)}
+        rows = rows.assign(tokens=rows["id"].map(tokens_of))
         ours, theirs = rows[rows["side"] == 0], rows[rows["side"] == 1]
         root = {i: i for i in rows["id"]}
 
@@ -227,7 +258,7 @@ def _compare_blocks(similarity: Similarity):
     return compare
 
 
-def _cell_links(members: DataFrame, sets: DataFrame, similarity: Similarity, block: int) -> DataFrame:
+def _cell_links(members: DataFrame, texts: DataFrame, similarity: Similarity, block: int) -> DataFrame:
     """Links that connect what belongs together among the documents of each cell.
 
     ``members`` has ``centre``, ``id`` and whether the two are ``linked``.
@@ -239,7 +270,7 @@ def _cell_links(members: DataFrame, sets: DataFrame, similarity: Similarity, blo
     ours = placed.where("not linked").select("centre", "id", F.lit(0).alias("side"), F.col("block").alias("i"), F.explode(across).alias("j"))
     theirs = placed.select("centre", "id", F.lit(1).alias("side"), F.explode(across).alias("i"), F.col("block").alias("j"))
     open_blocks = ours.select("centre", "i", "j").distinct()
-    rows = ours.unionByName(theirs.join(open_blocks, ["centre", "i", "j"], "left_semi").select(ours.columns)).join(sets, "id")
+    rows = ours.unionByName(theirs.join(open_blocks, ["centre", "i", "j"], "left_semi").select(ours.columns)).join(texts, "id")
     return rows.groupBy("centre", "i", "j").applyInPandas(_compare_blocks(similarity), "a long, b long")
 
 
@@ -255,18 +286,16 @@ def link_documents(
     docs = docs.select(F.col(id_column).cast("long").alias("id"), "text")
     described = _describe(docs, similarity)
     rows = described.where("chunk is null").select("id", "size", "print")
-    classes = rows.where("size > 0").groupBy("print").agg(F.min("id").alias("class"), F.count("*").alias("copies"))
-
-    signatures = _signatures(docs, _commonness(described), similarity)
-    unique = stored(
-        signatures.join(classes.withColumnRenamed("print", "class_print"), (F.col("id") == F.col("class")) & (F.col("print") == F.col("class_print")))
-        .select("id", "size", "copies", "prefix", "second", "third")
+    classes = stored(
+        rows.where("size > 0").groupBy("print").agg(F.min("id").alias("class"), F.max("size").alias("size"), F.count("*").alias("copies"))
     )
+
+    unique = stored(_signatures(docs, classes, _commonness(described), similarity))
     postings = unique.select("id", F.posexplode("prefix").alias("at", "token"))
     tokens = postings.groupBy(F.col("token").alias("of_token")).agg(F.count("*").alias("documents")).where("documents > 1")
-    # Most prefix tokens occur once. Only what is left gets the documents' sizes and copies.
+    # Most prefix tokens occur once. Only what is left gets the classes' sizes and copies, which drops other copies.
     matched = postings.join(tokens, F.col("token") == F.col("of_token")).drop("of_token")
-    matched = stored(matched.join(unique.select("id", "size", "copies"), "id"))
+    matched = stored(matched.join(classes.select(F.col("class").alias("id"), "size", "copies"), "id"))
 
     # Pairs of tokens with few documents: sizes and positions must leave room for enough shared tokens.
     group = matched.where(F.col("documents") <= few).groupBy("token").agg(F.collect_list(F.struct("id", "size", "at")).alias("group"))
@@ -298,12 +327,12 @@ def link_documents(
     pairs = candidates.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"), F.lit(None).cast("long").alias("centre"))
     pairs = pairs.union(centred).groupBy("a", "b").agg(F.collect_set("centre").alias("centres"))
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = _sets(docs, ids, similarity)
-    compared = stored(_linked(pairs, sets, similarity))
+    texts = compared_texts(docs, ids)
+    compared = stored(_linked(pairs, texts, similarity))
     members = compared.select(F.explode("centres").alias("centre"), "a", "b", "linked")
     members = members.select("centre", F.when(F.col("centre") == F.col("a"), F.col("b")).otherwise(F.col("a")).alias("id"), "linked")
     links = compared.where("linked").select("a", "b")
-    components = connected_components(links.union(_cell_links(members, sets, similarity, block)))
+    components = connected_components(links.union(_cell_links(members, texts, similarity, block)))
 
     return (
         rows.join(classes.select("print", "class"), "print", "left")

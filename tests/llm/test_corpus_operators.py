@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from paneljet.llm import bpe, compression_rules, language_model, mixing, quality_model, toxicity_model
 from paneljet.llm.components import connected_components
 from paneljet.llm.jobs import tokenizer_file
-from paneljet.llm.shingle_join import Similarity, keep_one_of_each, link_documents
+from paneljet.llm.shingle_join import Similarity, compared_texts, keep_one_of_each, link_documents
 from paneljet.llm.token_counts import COUNTS, CountTree, apply_edits, build_trees, count_edited
 from paneljet.llm.url_filter import judge_urls
 from paneljet.llm.vector_graph import audit_recall, link_vectors, vector_links
@@ -484,3 +484,14 @@ def test_blocks_of_a_large_cell_meet_once(spark):
     copies = 1 + np.arange(700) % 3
     assert (found.groupby("id")["near"].sum().sort_index().to_numpy() == copies.sum() - copies).all()
     assert found["other"].notna().sum() < 700 * 2 * 8
+
+
+def test_candidates_are_compared_by_texts_that_take_less_room_than_their_shingles(spark):
+    texts = [sentences(seed, 1_500) for seed in range(20)]
+    rows = [(2 * i + copy, text + " end" * copy) for i, text in enumerate(texts) for copy in (0, 1)]
+    docs = spark.createDataFrame(rows, "id long, text string").cache()
+    packed = compared_texts(docs, docs.select("id").where("id < 30"))
+    assert packed.count() == 30
+    assert packed.agg(F.sum(F.octet_length("text"))).first()[0] < 30 * 1_500 * 8 / 2
+    found = link_documents(docs, id_column="id").collect()
+    assert {(r["id"], r["component_id"]) for r in found} == {(i, i - i % 2) for i, _ in rows}
