@@ -8,17 +8,17 @@ was trained on all rows of the years before it.
 from __future__ import annotations
 
 import math
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paneljet.functions.arith import finite_or_zero, is_finite
 from paneljet.functions.names import with_canonical_province
 from paneljet.models.features import LABEL, training_frame
-from paneljet.models.learners import logistic_learner
 from paneljet.operators.columns import any_null
 from paneljet.operators.joins import attach_exposure, calendar_spine
 from paneljet.operators.spec import FACILITY_MONTH, PROVINCE_MONTH
@@ -86,27 +86,87 @@ def features_before(series: DataFrame, facilities: DataFrame, weather: DataFrame
     return series_before(series).join(places, "facility_id", "left").join(around, ["province", "year", "month"], "left")
 
 
+def _sums(rows: DataFrame, years: list[int], weights: np.ndarray) -> np.ndarray:
+    """Per test year the log-loss of its earlier rows under its weights, with gradient and Hessian, as one flat row.
+
+    One pass over the rows serves all years; only sums leave the tasks.
+    """
+    size = weights.shape[1]
+
+    def add(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros((len(years), 1 + size + size * size))
+        for batch in batches:
+            x = np.column_stack([batch[list(FEATURES)].to_numpy(float), np.ones(len(batch))])
+            y, year = batch["label"].to_numpy(float), batch["year"].to_numpy()
+            for i, test_year in enumerate(years):
+                known = year < test_year
+                xs, ys = x[known], y[known]
+                odds = xs @ weights[i]
+                p = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
+                hessian = (xs * (p * (1 - p))[:, None]).T @ xs
+                total[i] += np.concatenate([[np.sum(np.logaddexp(0, odds) - ys * odds)], xs.T @ (p - ys), hessian.ravel()])
+        yield pd.DataFrame({"i": range(len(years)), "sums": list(total)})
+
+    parts = rows.select("year", "label", *FEATURES).mapInPandas(add, "i int, sums array<double>")
+    out = np.zeros((len(years), 1 + size + size * size))
+    for row in parts.select("i", F.posexplode("sums").alias("at", "value")).groupBy("i", "at").agg(F.sum("value").alias("value")).collect():
+        out[row["i"], row["at"]] = row["value"]
+    return out
+
+
+def fit_years(rows: DataFrame, years: list[int], spread: np.ndarray, tolerance: float = 1e-8, passes: int = 100) -> np.ndarray:
+    """Logistic regression for each year on all rows of earlier years: its weights, the intercept last.
+
+    The penalty is half the sum of squared weights, each times its feature's ``spread``
+    (standard deviation, one row per year). Newton's method needs few passes over the
+    rows, and every pass serves all years. A step that makes a fit worse is halved.
+    """
+    size = len(FEATURES) + 1
+    # A constant feature says nothing: its weight goes to 0.
+    penalty = np.column_stack([np.where(spread > 0, spread, 1.0) ** 2, np.zeros(len(years))])
+    best, loss = np.zeros((len(years), size)), np.full(len(years), np.inf)
+    step, tried = np.zeros_like(best), np.zeros_like(best)
+    for _ in range(passes):
+        sums = _sums(rows, years, tried)
+        for i in range(len(years)):
+            new_loss = sums[i, 0] + 0.5 * penalty[i] @ tried[i] ** 2
+            if new_loss <= loss[i] + 1e-12 * abs(new_loss):
+                best[i], loss[i] = tried[i], new_loss
+                gradient = sums[i, 1 : 1 + size] + penalty[i] * tried[i]
+                hessian = sums[i, 1 + size :].reshape(size, size) + np.diag(penalty[i])
+                step[i] = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
+            else:
+                step[i] /= 2
+        if np.abs(step * np.sqrt(np.maximum(penalty, penalty == 0))).max() < tolerance:
+            return best
+        tried = best + step
+    return best
+
+
 def forecast_by_year(features: DataFrame, first_year: int = 2018, last_year: int = LAST_YEAR) -> DataFrame:
     """``actual`` and ``proba`` for every row from ``first_year`` on, each year by a model of the years before.
 
-    ``proba`` is null for a year whose earlier rows lack either class. The fits are
-    independent and run at once.
+    ``proba`` is null for a year whose earlier rows lack either class.
     """
-    rows = training_frame(features, FEATURES, keys=FACILITY_KEY).select(*FACILITY_KEY, "label", "features").persist()
+    rows = training_frame(features, FEATURES, keys=FACILITY_KEY).select(*FACILITY_KEY, "label", *FEATURES).persist()
     try:
-        counts = {r["year"]: (r["n"], r["drops"]) for r in rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("label").alias("drops")).collect()}
-
-        def scored(year: int) -> DataFrame:
-            test = rows.where(F.col("year") == year)
-            n, drops = (sum(c[i] for y, c in counts.items() if y < year) for i in (0, 1))
-            proba = F.lit(None).cast("double")
-            if 0 < drops < n:
-                test = logistic_learner(n).setStandardization(True).setTol(1e-7).fit(rows.where(F.col("year") < year)).transform(test)
-                proba = vector_to_array("probability")[1]
-            return test.select(*FACILITY_KEY, F.col("label").cast("int").alias("actual"), proba.alias("proba"))
-
-        with ThreadPoolExecutor(max_workers=last_year - first_year + 1) as pool:
-            parts = list(pool.map(scored, range(first_year, last_year + 1)))
-        return reduce(DataFrame.unionByName, parts).checkpoint()
+        moments = [f(c).alias(f"{name}_{c}") for c in FEATURES for name, f in (("mean", F.avg), ("variance", F.var_pop))]
+        found = rows.groupBy("year").agg(F.count("*").alias("n"), F.sum("label").alias("drops"), *moments).collect()
+        years, spread = [], []
+        for year in range(first_year, last_year + 1):
+            before = [r for r in found if r["year"] < year]
+            n = np.array([r["n"] for r in before], float)
+            if 0 < sum(r["drops"] for r in before) < n.sum():
+                mean, variance = (np.array([[r[f"{m}_{c}"] for c in FEATURES] for r in before]) for m in ("mean", "variance"))
+                centre = n @ mean / n.sum()
+                years.append(year)
+                spread.append(np.sqrt(n @ (variance + (mean - centre) ** 2) / (n.sum() - 1)))
+        proba = F.lit(None).cast("double")
+        if years:
+            for year, weights in zip(years, fit_years(rows, years, np.array(spread)).tolist(), strict=True):
+                odds = reduce(Column.__add__, (F.col(c) * w for c, w in zip(FEATURES, weights[:-1], strict=True)), F.lit(weights[-1]))
+                proba = F.when(F.col("year") == year, 1 / (1 + F.exp(-odds))).otherwise(proba)
+        tested = rows.where(F.col("year").between(first_year, last_year))
+        return tested.select(*FACILITY_KEY, F.col("label").cast("int").alias("actual"), proba.alias("proba")).checkpoint()
     finally:
         rows.unpersist()

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from paneljet.models.features import LABEL
-from paneljet.models.forecast import FACILITY_KEY, FEATURES, features_before, forecast_by_year
+from paneljet.models.features import LABEL, training_frame
+from paneljet.models.forecast import FACILITY_KEY, FEATURES, features_before, fit_years, forecast_by_year
+from paneljet.models.learners import logistic_learner
 from paneljet.models.metrics import roc_auc
 from paneljet.plans.doses import clean_dose_series
 from paneljet.plans.panel import canonical_weather_monthly
@@ -55,3 +57,13 @@ def test_forecast_beats_the_last_rate_and_needs_both_classes(spark, inputs):
     assert roc_auc(found, "actual", "proba").first()["auc"] > roc_auc(last, "actual", "last_rate").first()["auc"]
     none = forecast_by_year(features.withColumn(LABEL, F.lit(0)), 2020, 2020)
     assert none.where("proba IS NOT NULL").count() == 0 < none.count()
+
+
+def test_years_fitted_together_match_fits_of_their_own(spark, inputs):
+    rows = training_frame(features_before(*inputs), FEATURES, keys=FACILITY_KEY).cache()
+    years = [2018, 2020]
+    earlier = [rows.where(F.col("year") < year) for year in years]
+    spread = np.array([list(part.agg(*(F.stddev(c) for c in FEATURES)).first()) for part in earlier])
+    for weights, part in zip(fit_years(rows, years, spread), earlier, strict=True):
+        alone = logistic_learner(part.count()).setStandardization(True).fit(part)
+        assert weights == pytest.approx([*alone.coefficients, alone.intercept], abs=1e-4)
