@@ -13,10 +13,10 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from paneljet.models import attributions as A
+from paneljet.models import attributions as A, splits
 from paneljet.models.learners import FULL_PROFILE, bayes_learner, boosted_learner, logistic_learner
 from paneljet.models.metrics import roc_auc
-from paneljet.models.splits import stratified_kfold, stratified_split
+from paneljet.models.splits import ready_to_fit, stratified_kfold, stratified_split
 from paneljet.models.stacking import StackedClassifier
 
 
@@ -197,3 +197,16 @@ def test_repeated_cv_many_shape_and_means(labelled):
         expected = per_fold.groupby(["seed", "metric"])["value"].mean().groupby("metric").mean()
         assert np.allclose(means.sort_index(), expected.sort_index())
         assert means["roc_auc"] > 0.8
+
+
+def test_rows_to_fit_have_as_many_partitions_as_they_need(labelled, monkeypatch):
+    rows = ready_to_fit(labelled.repartition(40), ["id"])
+    assert rows.rdd.getNumPartitions() == 1
+    assert [r.id for r in rows.collect()] == sorted(r.id for r in labelled.collect())
+    monkeypatch.setattr(splits, "ROWS_PER_PARTITION", 50)
+    assert ready_to_fit(labelled, ["id"]).rdd.getNumPartitions() == 5
+    # A fit with scattered rows reads them together.
+    profile = FULL_PROFILE.lighter(forest_trees=2, forest_depth=2, boost_rounds=1, boost_depth=2)
+    monkeypatch.undo()
+    model = StackedClassifier(1, 2, profile, keys=["id"]).fit(labelled.repartition(40), ["x1", "x2", "x3"])
+    assert model.oof.rdd.getNumPartitions() == 2
