@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from paneljet.plans.doses import dedupe_dose_reports, province_dose_series
+from paneljet.plans.doses import data_quality_profile, dedupe_dose_reports, province_dose_series
 from paneljet.sources.tables import read_table
 
 
@@ -35,3 +35,7 @@ def test_dedupe_combines_before_the_shuffle(spark, sf001):
     first_exchange = max(i for i, line in enumerate(lines) if "Exchange hashpartitioning" in line)
     assert any("partial_max" in line for line in lines[first_exchange:])
     assert "notes" not in next(line for line in lines if "FileScan parquet" in line or "Scan parquet" in line)
+
+
+def test_profile_counts_distinct_values_without_copies_of_the_rows(spark, sf001):
+    assert "Expand" not in _plan(data_quality_profile(read_table(spark, sf001, "dose_reports")))
