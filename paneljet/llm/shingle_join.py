@@ -34,7 +34,7 @@ import numpy as np
 import pandas as pd
 import xxhash
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from paneljet.llm.components import connected_components
@@ -292,9 +292,8 @@ def link_documents(
 
     unique = stored(_signatures(docs, classes, _commonness(described), similarity))
     postings = unique.select("id", F.posexplode("prefix").alias("at", "token"))
-    tokens = postings.groupBy(F.col("token").alias("of_token")).agg(F.count("*").alias("documents")).where("documents > 1")
     # Most prefix tokens occur once. Only what is left gets the classes' sizes and copies, which drops other copies.
-    matched = postings.join(tokens, F.col("token") == F.col("of_token")).drop("of_token")
+    matched = postings.withColumn("documents", F.count("*").over(Window.partitionBy("token"))).where("documents > 1")
     matched = stored(matched.join(classes.select(F.col("class").alias("id"), "size", "copies"), "id"))
 
     # Pairs of tokens with few documents: sizes and positions must leave room for enough shared tokens.
@@ -346,6 +345,22 @@ def link_documents(
 
 
 def keep_one_of_each(docs: DataFrame, linked: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its component."""
-    kept = linked.where(F.col(id_column) == F.col("component_id")).select(id_column).distinct()
-    return docs.join(kept, id_column, "left_semi")
+    """The rows of ``docs`` whose id is the smallest of its component.
+
+    ``linked`` has a row for every row of ``docs``. A bitmap of the ids that may have to go
+    lets all other documents stay where they are; only the rest are joined.
+    """
+    linked = stored(linked.select(F.col(id_column).cast("long").alias("id"), "component_id"))
+    id_ = F.col(id_column).cast("long")
+    place = F.pmod(F.xxhash64("id"), F.lit(1 << ID_BITS))
+    shared = docs.sparkSession.sparkContext.broadcast(_bitmap(linked.where("id <> component_id"), place))
+
+    @F.pandas_udf("boolean")
+    def may_go(bucket: pd.Series, bit: pd.Series) -> pd.Series:
+        return pd.Series(_marked(shared.value, pd.DataFrame({"bucket": bucket, "bit": bit})))
+
+    place = F.pmod(F.xxhash64(id_), F.lit(1 << ID_BITS))
+    doubtful = may_go(F.bitmap_bucket_number(place), F.bitmap_bit_position(place))
+    kept = linked.where("id = component_id").select(F.col("id").alias(id_column)).distinct()
+    docs = docs.where(id_.isNotNull())
+    return docs.where(~doubtful).union(docs.where(doubtful).join(kept, id_column, "left_semi").select(*docs.columns))

@@ -163,6 +163,16 @@ def test_links_against_brute_force(spark, words, least, few):
     assert keep_one_of_each(docs, linked).count() == len(set(brute_components(texts, words, least).values()))
 
 
+def test_documents_without_copies_stay_in_their_partitions(spark):
+    rows = [(i % 40 if i < 60 else None, sentences(i, 5)) for i in range(62)]
+    docs = spark.createDataFrame(rows, "doc_id int, text string").repartition(6).withColumn("part", F.spark_partition_id()).localCheckpoint()
+    linked = docs.select("doc_id", F.when(F.col("doc_id").between(1, 5), 0).otherwise(F.col("doc_id")).alias("component_id"))
+    kept = keep_one_of_each(docs, linked).withColumn("now", F.spark_partition_id()).collect()
+    wanted = [(i, text) for i, text in rows if i == 0 or i and i > 5]
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == sorted(wanted)
+    assert all(r["now"] == r["part"] for r in kept)
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (7, 7)], "a long, b long")
     found = {r["id"]: r["component"] for r in connected_components(links).collect()}
