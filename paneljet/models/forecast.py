@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from paneljet.functions.arith import finite_or_zero, is_finite
 from paneljet.functions.names import with_canonical_province
 from paneljet.models.features import LABEL, training_frame
+from paneljet.models.logistic import added_up, loss_sums, minimise
 from paneljet.operators.columns import any_null
 from paneljet.operators.joins import attach_exposure, calendar_spine
 from paneljet.operators.spec import FACILITY_MONTH, PROVINCE_MONTH
@@ -100,47 +101,22 @@ def _sums(rows: DataFrame, years: list[int], weights: np.ndarray) -> np.ndarray:
             y, year = batch["label"].to_numpy(float), batch["year"].to_numpy()
             for i, test_year in enumerate(years):
                 known = year < test_year
-                xs, ys = x[known], y[known]
-                odds = xs @ weights[i]
-                p = 1 / (1 + np.exp(-np.clip(odds, -700, 700)))
-                hessian = (xs * (p * (1 - p))[:, None]).T @ xs
-                total[i] += np.concatenate([[np.sum(np.logaddexp(0, odds) - ys * odds)], xs.T @ (p - ys), hessian.ravel()])
+                total[i] += loss_sums(x[known], y[known], weights[i])
         yield pd.DataFrame({"i": range(len(years)), "sums": list(total)})
 
     parts = rows.select("year", "label", *FEATURES).mapInPandas(add, "i int, sums array<double>")
-    out = np.zeros((len(years), 1 + size + size * size))
-    for row in parts.select("i", F.posexplode("sums").alias("at", "value")).groupBy("i", "at").agg(F.sum("value").alias("value")).collect():
-        out[row["i"], row["at"]] = row["value"]
-    return out
+    return added_up(parts, len(years), size)
 
 
 def fit_years(rows: DataFrame, years: list[int], spread: np.ndarray, tolerance: float = 1e-8, passes: int = 100) -> np.ndarray:
     """Logistic regression for each year on all rows of earlier years: its weights, the intercept last.
 
     The penalty is half the sum of squared weights, each times its feature's ``spread``
-    (standard deviation, one row per year). Newton's method needs few passes over the
-    rows, and every pass serves all years. A step that makes a fit worse is halved.
+    (standard deviation, one row per year). Every pass over the rows serves all years.
     """
-    size = len(FEATURES) + 1
     # A constant feature says nothing: its weight goes to 0.
     penalty = np.column_stack([np.where(spread > 0, spread, 1.0) ** 2, np.zeros(len(years))])
-    best, loss = np.zeros((len(years), size)), np.full(len(years), np.inf)
-    step, tried = np.zeros_like(best), np.zeros_like(best)
-    for _ in range(passes):
-        sums = _sums(rows, years, tried)
-        for i in range(len(years)):
-            new_loss = sums[i, 0] + 0.5 * penalty[i] @ tried[i] ** 2
-            if new_loss <= loss[i] + 1e-12 * abs(new_loss):
-                best[i], loss[i] = tried[i], new_loss
-                gradient = sums[i, 1 : 1 + size] + penalty[i] * tried[i]
-                hessian = sums[i, 1 + size :].reshape(size, size) + np.diag(penalty[i])
-                step[i] = -np.linalg.lstsq(hessian, gradient, rcond=None)[0]
-            else:
-                step[i] /= 2
-        if np.abs(step * np.sqrt(np.maximum(penalty, penalty == 0))).max() < tolerance:
-            return best
-        tried = best + step
-    return best
+    return minimise(lambda weights: _sums(rows, years, weights), penalty, tolerance, passes)
 
 
 def forecast_by_year(features: DataFrame, first_year: int = 2018, last_year: int = LAST_YEAR) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from paneljet.models import attributions as A, splits
 from paneljet.models.learners import FULL_PROFILE, bayes_learner, boosted_learner, logistic_learner
+from paneljet.models.logistic import score_folds
 from paneljet.models.metrics import roc_auc
 from paneljet.models.splits import ready_to_fit, stratified_kfold, stratified_split
 from paneljet.models.stacking import StackedClassifier
@@ -105,6 +106,20 @@ def test_logistic_reaches_the_penalised_optimum(labelled):
     assert np.all((np.abs(got - w) <= 1e-4) | (np.abs(got - w) <= 1e-3 * np.abs(w)))
 
 
+def test_folds_fitted_together_equal_single_fits(labelled):
+    few = VectorAssembler(inputCols=["x2"], outputCol="features").transform(labelled.drop("features"))
+    one_class = labelled.withColumn("label", F.lit(1.0))
+    scored = score_folds([labelled, few, one_class], seeds=(3, 4), k=3, keys=["id"]).toPandas()
+    assert len(scored) == 3 * 2 * 240 and set(scored[scored["table"] == 2]["proba"]) == {1.0}
+    for table, train in enumerate((labelled, few)):
+        folds = stratified_kfold(train, "label", ["id"], 3, 4).cache()
+        for fold in range(3):
+            known = folds.where(F.col("fold") != fold)
+            alone = logistic_learner(known.count()).fit(known).transform(folds.where(F.col("fold") == fold)).toPandas()
+            together = scored.query("table == @table and seed == 4 and fold == @fold")
+            assert np.allclose(sorted(p[1] for p in alone["probability"]), sorted(together["proba"]), atol=1e-5)
+
+
 def _path_value(nodes, node_id, x, subset):
     """Cover-weighted expected prediction given the features in ``subset``."""
     node = nodes[node_id]
