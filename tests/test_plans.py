@@ -5,6 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
+from paneljet.plans import doses
 from paneljet.plans.doses import data_quality_profile, dedupe_dose_reports, province_dose_series
 from paneljet.sources.tables import read_table
 
@@ -39,3 +40,11 @@ def test_dedupe_combines_before_the_shuffle(spark, sf001):
 
 def test_profile_counts_distinct_values_without_copies_of_the_rows(spark, sf001):
     assert "Expand" not in _plan(data_quality_profile(read_table(spark, sf001, "dose_reports")))
+
+
+def test_profile_deals_many_distinct_values_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(doses, "VALUES_PER_TASK", 100)
+    raw = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, NULL, CAST(id % 7 AS STRING)) AS text")
+    profile = data_quality_profile(raw)
+    assert {r.column_name: (r.rows, r.nulls, r.distinct_values) for r in profile.collect()} == {"id": (3000, 0, 3000), "text": (3000, 1000, 7)}
+    assert doses.distinct_values(raw, "id", 3000).rdd.getNumPartitions() == 30
