@@ -81,14 +81,16 @@ def score_folds(trains: Sequence[DataFrame], seeds: Sequence[int], k: int = 5, k
     ``fold``, ``label`` and ``proba``. The penalty is half the sum of squared weights.
     """
     parts = [
-        stratified_kfold(train.select(*keys, "label", vector_to_array("features").alias("features")), "label", keys, k, seed)
-        .withColumns({"table": F.lit(t), "seed": F.lit(int(seed)), "run": F.lit(t * len(seeds) + s)})
+        train.select(*keys, "label", vector_to_array("features").alias("features"), F.lit(t).alias("table"))
         for t, train in enumerate(trains)
-        for s, seed in enumerate(seeds)
     ]
-    rows = ready_to_fit(reduce(DataFrame.unionByName, parts), ["run", *keys]).select("table", "seed", "run", "fold", "label", "features")
+    # One plan deals the folds of all tables and seeds.
+    each_seed = F.posexplode(F.array(*(F.lit(int(seed)) for seed in seeds))).alias("at", "seed")
+    runs = reduce(DataFrame.unionByName, parts).select("*", each_seed).withColumn("run", F.col("table") * len(seeds) + F.col("at"))
+    folded = stratified_kfold(runs, "label", keys, k, F.col("seed"), by=["run"])
+    rows = ready_to_fit(folded, ["run", *keys]).select("table", "seed", "run", "fold", "label", "features")
     width = rows.agg(F.max(F.size("features"))).first()[0] or 0
-    fits = len(parts) * k
+    fits = len(trains) * len(seeds) * k
 
     def matrix(batch: pd.DataFrame) -> np.ndarray:
         """Features with zeros where a table has fewer than others, and a last column of ones."""

@@ -13,7 +13,7 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
-from paneljet.models import attributions as A, splits
+from paneljet.models import attributions as A, logistic, splits
 from paneljet.models.learners import FULL_PROFILE, bayes_learner, boosted_learner, logistic_learner
 from paneljet.models.logistic import score_folds
 from paneljet.models.metrics import roc_auc
@@ -120,6 +120,27 @@ def test_folds_fitted_together_equal_single_fits(labelled):
             assert np.allclose(sorted(p[1] for p in alone["probability"]), sorted(together["proba"]), atol=1e-5)
 
 
+def test_folds_of_several_tables_and_seeds_are_dealt_in_one_plan(labelled, monkeypatch):
+    dealt = []
+
+    def counted(*args, **kwargs):
+        dealt.append(stratified_kfold(*args, **kwargs))
+        return dealt[-1]
+
+    monkeypatch.setattr(logistic, "stratified_kfold", counted)
+    few = labelled.where("id < 100")
+    score_folds([labelled, few], seeds=(3, 4), k=3, keys=["id"])
+    assert len(dealt) == 1
+    together = {(r.table, r.seed, r.id): r.fold for r in dealt[0].collect()}
+    alone = {
+        (table, seed, r.id): r.fold
+        for table, train in enumerate((labelled, few))
+        for seed in (3, 4)
+        for r in stratified_kfold(train, "label", ["id"], 3, seed).collect()
+    }
+    assert together == alone
+
+
 def _path_value(nodes, node_id, x, subset):
     """Cover-weighted expected prediction given the features in ``subset``."""
     node = nodes[node_id]
